@@ -1,0 +1,31 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return.
+
+Each ``<name>.sql`` file beside this module is one query over the raw tables
+registered as views under their own names. ``star.sql`` holds the shared
+definitions (staging, keys, dimensions, fact, sales view) that the others
+start from.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def _read(name: str) -> str:
+    return resources.files(__package__).joinpath(name).read_text()
+
+
+def oracle_queries() -> dict[str, str]:
+    """Query name -> complete DuckDB SQL."""
+    prelude = _read("star.sql").rstrip().rstrip(",")
+    out = {}
+    for entry in resources.files(__package__).iterdir():
+        name = entry.name
+        if not name.endswith(".sql") or name == "star.sql":
+            continue
+        body = entry.read_text()
+        if body.lstrip().upper().startswith("WITH") or "-- standalone" in body:
+            out[name[:-4]] = body
+        else:
+            out[name[:-4]] = prelude + "\n" + body
+    return out
