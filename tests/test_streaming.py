@@ -90,9 +90,9 @@ def test_dedupe_emits_first_copy_once(spark, scratch):
         [dict(base, source_row_id=6, customer_email="")],
     ]
     landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
-    deliver(spark, landing, deliveries, lambda: sinks.start_append_files(
-        dedupe.first_copies(sources.raw_sales_stream(spark, landing)), out, ckpt))
-    assert sorted(r[0] for r in spark.read.parquet(out).collect()) == [1, 3, 5]
+    deliver(spark, landing, deliveries, lambda: dedupe.start_first_copies(
+        sources.raw_sales_stream(spark, landing), out, ckpt))
+    assert sorted(r[0] for r in dedupe.first_copies(spark, out).collect()) == [1, 3, 5]
 
 
 LINE_SCHEMA = T.StructType([
