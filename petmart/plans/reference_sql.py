@@ -4,7 +4,8 @@ Each ``.sql`` file beside this module reads the input tables as views under
 their own names (``mock_data``, ``landing_lines``, ``load_attempts``). A file
 whose first line is ``-- on staged sales`` continues ``staged_sales.sql``,
 which defines the cleaned and typed rows (``staged``) and the same rows with
-their natural keys (``keyed``).
+their natural keys (``keyed``); one whose first line is ``-- on product
+dimension`` continues ``product_dimension.sql``, which adds ``dim_products``.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 from importlib import resources
 
 ON_STAGED = "-- on staged sales"
+ON_PRODUCTS = "-- on product dimension"
 
 # Job name -> the file that states its result.
 FILES: dict[str, str] = {
@@ -21,12 +23,18 @@ FILES: dict[str, str] = {
     "late_rows": "late_rows.sql",
     "raw_duplicate_rows": "raw_duplicate_rows.sql",
     "ingest_resume": "files_to_load.sql",
+    "dim_products": "dim_products.sql",
+    "report_product_sales": "product_sales_report.sql",
 }
 
 
 def read_sql(package: str, file_name: str) -> str:
     """A complete query from ``file_name`` in ``package``, the staged-sales prelude prepended if asked for."""
     body = resources.files(package).joinpath(file_name).read_text()
+    if body.startswith(ON_PRODUCTS):
+        rest = body[len(ON_PRODUCTS):].lstrip("\n")
+        products = read_sql(__package__, "product_dimension.sql").rstrip()
+        return products + "\n" + rest
     if not body.startswith(ON_STAGED):
         return body
     prelude = resources.files(__package__).joinpath("staged_sales.sql").read_text().rstrip()
@@ -41,4 +49,17 @@ def reference_sql() -> dict[str, str]:
         "SELECT calendar_year, calendar_month, total_revenue, avg_order_amount, revenue_delta\n"
         f"FROM ({report}) AS report")
     out["yearly_trend"] = f"SELECT DISTINCT calendar_year, calendar_year_revenue\nFROM ({report}) AS report"
+    products = out["report_product_sales"]
+    out["category_revenue"] = (
+        "SELECT DISTINCT product_category, category_revenue\n"
+        f"FROM ({products}) AS report")
+    out["product_ratings"] = (
+        f"SELECT product_key, product_name, avg_rating, total_reviews\nFROM ({products}) AS report")
+    out["top_products"] = (
+        "SELECT CAST(ROW_NUMBER() OVER (ORDER BY product_rank_by_units, total_revenue DESC, product_key)"
+        " AS INTEGER) AS position,\n"
+        "       product_key, product_name, product_category, product_brand, total_units_sold, total_revenue,"
+        " product_rank_by_units\n"
+        f"FROM ({products}) AS report\n"
+        "ORDER BY position\nLIMIT 10")
     return out
