@@ -5,7 +5,9 @@ their own names (``mock_data``, ``landing_lines``, ``load_attempts``). A file
 whose first line is ``-- on staged sales`` continues ``staged_sales.sql``,
 which defines the cleaned and typed rows (``staged``) and the same rows with
 their natural keys (``keyed``); one whose first line is ``-- on product
-dimension`` continues ``product_dimension.sql``, which adds ``dim_products``.
+dimension`` (or ``-- on customer dimension``) continues
+``product_dimension.sql`` (``customer_dimension.sql``), which adds
+``dim_products`` (``dim_customers``).
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from importlib import resources
 
 ON_STAGED = "-- on staged sales"
 ON_PRODUCTS = "-- on product dimension"
+ON_CUSTOMERS = "-- on customer dimension"
 
 # Job name -> the file that states its result.
 FILES: dict[str, str] = {
@@ -25,16 +28,17 @@ FILES: dict[str, str] = {
     "ingest_resume": "files_to_load.sql",
     "dim_products": "dim_products.sql",
     "report_product_sales": "product_sales_report.sql",
+    "dim_customers": "dim_customers.sql",
+    "report_customer_sales": "customer_sales_report.sql",
 }
 
 
 def read_sql(package: str, file_name: str) -> str:
     """A complete query from ``file_name`` in ``package``, the staged-sales prelude prepended if asked for."""
     body = resources.files(package).joinpath(file_name).read_text()
-    if body.startswith(ON_PRODUCTS):
-        rest = body[len(ON_PRODUCTS):].lstrip("\n")
-        products = read_sql(__package__, "product_dimension.sql").rstrip()
-        return products + "\n" + rest
+    for marker, base in ((ON_PRODUCTS, "product_dimension.sql"), (ON_CUSTOMERS, "customer_dimension.sql")):
+        if body.startswith(marker):
+            return read_sql(__package__, base).rstrip() + "\n" + body[len(marker):].lstrip("\n")
     if not body.startswith(ON_STAGED):
         return body
     prelude = resources.files(__package__).joinpath("staged_sales.sql").read_text().rstrip()
@@ -62,4 +66,14 @@ def reference_sql() -> dict[str, str]:
         " product_rank_by_units\n"
         f"FROM ({products}) AS report\n"
         "ORDER BY position\nLIMIT 10")
+    customers = out["report_customer_sales"]
+    out["top_customers"] = (
+        "SELECT CAST(ROW_NUMBER() OVER (ORDER BY customer_rank_by_spend, customer_key) AS INTEGER) AS position,\n"
+        "       customer_key, customer_full_name, customer_country, total_spent, avg_check,"
+        " customer_rank_by_spend\n"
+        f"FROM ({customers}) AS report\n"
+        "ORDER BY position\nLIMIT 10")
+    out["customer_avg_check"] = f"SELECT customer_key, customer_full_name, avg_check\nFROM ({customers}) AS report"
+    out["customers_by_country"] = (
+        f"SELECT DISTINCT customer_country, country_customer_count\nFROM ({customers}) AS report")
     return out
