@@ -1,4 +1,3 @@
--- on staged sales
 -- One row per customer natural key, its attributes taken together from the
 -- member row with the smallest row id.
 , customer_members AS (

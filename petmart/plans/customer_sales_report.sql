@@ -1,4 +1,4 @@
--- on customer dimension
+-- on staged sales with customer_dimension
 -- Per customer with dated sales: exact spend in cents, orders, average
 -- ticket (rounded half up with integer arithmetic), buying customers of the
 -- same country and a dense rank by spend then orders.

@@ -1,2 +1,2 @@
--- on customer dimension
+-- on staged sales with customer_dimension
 SELECT * FROM dim_customers

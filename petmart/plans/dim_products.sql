@@ -1,2 +1,2 @@
--- on product dimension
+-- on staged sales with product_dimension
 SELECT * FROM dim_products

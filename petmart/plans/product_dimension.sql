@@ -1,4 +1,3 @@
--- on staged sales
 -- One row per product natural key. Means are exact over micro-units and
 -- rounded half up to cents with integer arithmetic; each "first" attribute
 -- comes from the smallest row id where it is present.

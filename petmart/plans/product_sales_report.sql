@@ -1,4 +1,4 @@
--- on product dimension
+-- on staged sales with product_dimension
 -- Per product with dated sales: exact revenue in cents, units, orders, the
 -- product's rating and reviews, its category's revenue and a dense rank by
 -- units then revenue.

@@ -4,10 +4,9 @@ Each ``.sql`` file beside this module reads the input tables as views under
 their own names (``mock_data``, ``landing_lines``, ``load_attempts``). A file
 whose first line is ``-- on staged sales`` continues ``staged_sales.sql``,
 which defines the cleaned and typed rows (``staged``) and the same rows with
-their natural keys (``keyed``); one whose first line is ``-- on product
-dimension`` (or ``-- on customer dimension``) continues
-``product_dimension.sql`` (``customer_dimension.sql``), which adds
-``dim_products`` (``dim_customers``).
+their natural keys (``keyed``). ``-- on staged sales with a, b`` also takes
+the fragments ``a.sql`` and ``b.sql`` first, e.g. ``product_dimension``,
+which add dimension tables such as ``dim_products``.
 """
 
 from __future__ import annotations
@@ -15,8 +14,6 @@ from __future__ import annotations
 from importlib import resources
 
 ON_STAGED = "-- on staged sales"
-ON_PRODUCTS = "-- on product dimension"
-ON_CUSTOMERS = "-- on customer dimension"
 
 # Job name -> the file that states its result.
 FILES: dict[str, str] = {
@@ -27,53 +24,81 @@ FILES: dict[str, str] = {
     "raw_duplicate_rows": "raw_duplicate_rows.sql",
     "ingest_resume": "files_to_load.sql",
     "dim_products": "dim_products.sql",
-    "report_product_sales": "product_sales_report.sql",
     "dim_customers": "dim_customers.sql",
+    "dim_stores": "dim_stores.sql",
+    "dim_suppliers": "dim_suppliers.sql",
+    "dim_sellers": "dim_sellers.sql",
+    "report_product_sales": "product_sales_report.sql",
     "report_customer_sales": "customer_sales_report.sql",
+    "report_store_sales": "store_sales_report.sql",
+    "report_supplier_sales": "supplier_sales_report.sql",
+    "seller_sales": "seller_sales.sql",
 }
 
 
+def _text(package: str, file_name: str) -> str:
+    return resources.files(package).joinpath(file_name).read_text()
+
+
 def read_sql(package: str, file_name: str) -> str:
-    """A complete query from ``file_name`` in ``package``, the staged-sales prelude prepended if asked for."""
-    body = resources.files(package).joinpath(file_name).read_text()
-    for marker, base in ((ON_PRODUCTS, "product_dimension.sql"), (ON_CUSTOMERS, "customer_dimension.sql")):
-        if body.startswith(marker):
-            return read_sql(__package__, base).rstrip() + "\n" + body[len(marker):].lstrip("\n")
+    """A complete query from ``file_name`` in ``package``, with the prelude and fragments it asks for."""
+    body = _text(package, file_name)
     if not body.startswith(ON_STAGED):
         return body
-    prelude = resources.files(__package__).joinpath("staged_sales.sql").read_text().rstrip()
-    return prelude + "\n" + body[len(ON_STAGED):].lstrip("\n")
+    first, _, rest = body.partition("\n")
+    parts = [_text(__package__, "staged_sales.sql").rstrip()]
+    uses = first[len(ON_STAGED):].strip()
+    if uses.startswith("with "):
+        parts += [_text(__package__, f"{name.strip()}.sql").rstrip() for name in uses[5:].split(",")]
+    return "\n".join(parts + [rest])
+
+
+def _top(report: str, order: str, cols: str, k: int) -> str:
+    return (f"SELECT CAST(ROW_NUMBER() OVER (ORDER BY {order}) AS INTEGER) AS position, {cols}\n"
+            f"FROM ({report}) AS report\nORDER BY position\nLIMIT {k}")
+
+
+def _project(report: str, cols: str, distinct: bool = False) -> str:
+    return f"SELECT {'DISTINCT ' if distinct else ''}{cols}\nFROM ({report}) AS report"
 
 
 def reference_sql() -> dict[str, str]:
     """Job name -> complete DuckDB SQL."""
     out = {name: read_sql(__package__, file_name) for name, file_name in FILES.items()}
-    report = out["report_time_sales"]
-    out["monthly_trend"] = (
-        "SELECT calendar_year, calendar_month, total_revenue, avg_order_amount, revenue_delta\n"
-        f"FROM ({report}) AS report")
-    out["yearly_trend"] = f"SELECT DISTINCT calendar_year, calendar_year_revenue\nFROM ({report}) AS report"
+    months = out["report_time_sales"]
+    out["monthly_trend"] = _project(
+        months, "calendar_year, calendar_month, total_revenue, avg_order_amount, revenue_delta")
+    out["yearly_trend"] = _project(months, "calendar_year, calendar_year_revenue", distinct=True)
+
     products = out["report_product_sales"]
-    out["category_revenue"] = (
-        "SELECT DISTINCT product_category, category_revenue\n"
-        f"FROM ({products}) AS report")
-    out["product_ratings"] = (
-        f"SELECT product_key, product_name, avg_rating, total_reviews\nFROM ({products}) AS report")
-    out["top_products"] = (
-        "SELECT CAST(ROW_NUMBER() OVER (ORDER BY product_rank_by_units, total_revenue DESC, product_key)"
-        " AS INTEGER) AS position,\n"
-        "       product_key, product_name, product_category, product_brand, total_units_sold, total_revenue,"
-        " product_rank_by_units\n"
-        f"FROM ({products}) AS report\n"
-        "ORDER BY position\nLIMIT 10")
+    out["category_revenue"] = _project(products, "product_category, category_revenue", distinct=True)
+    out["product_ratings"] = _project(products, "product_key, product_name, avg_rating, total_reviews")
+    out["top_products"] = _top(
+        products, "product_rank_by_units, total_revenue DESC, product_key",
+        "product_key, product_name, product_category, product_brand, total_units_sold, total_revenue, "
+        "product_rank_by_units", 10)
+
     customers = out["report_customer_sales"]
-    out["top_customers"] = (
-        "SELECT CAST(ROW_NUMBER() OVER (ORDER BY customer_rank_by_spend, customer_key) AS INTEGER) AS position,\n"
-        "       customer_key, customer_full_name, customer_country, total_spent, avg_check,"
-        " customer_rank_by_spend\n"
-        f"FROM ({customers}) AS report\n"
-        "ORDER BY position\nLIMIT 10")
-    out["customer_avg_check"] = f"SELECT customer_key, customer_full_name, avg_check\nFROM ({customers}) AS report"
-    out["customers_by_country"] = (
-        f"SELECT DISTINCT customer_country, country_customer_count\nFROM ({customers}) AS report")
+    out["top_customers"] = _top(
+        customers, "customer_rank_by_spend, customer_key",
+        "customer_key, customer_full_name, customer_country, total_spent, avg_check, customer_rank_by_spend", 10)
+    out["customer_avg_check"] = _project(customers, "customer_key, customer_full_name, avg_check")
+    out["customers_by_country"] = _project(customers, "customer_country, country_customer_count", distinct=True)
+
+    stores = out["report_store_sales"]
+    out["top_stores"] = _top(
+        stores, "store_rank_by_revenue, store_key",
+        "store_key, store_name, store_city, store_country, total_revenue, total_orders, avg_check, "
+        "store_rank_by_revenue", 5)
+    out["sales_by_city"] = _project(stores, "store_city, store_country, city_country_revenue", distinct=True)
+    out["store_avg_check"] = _project(stores, "store_key, store_name, avg_check")
+
+    suppliers = out["report_supplier_sales"]
+    out["top_suppliers"] = _top(
+        suppliers, "supplier_rank_by_revenue, supplier_key",
+        "supplier_key, supplier_name, supplier_country, total_revenue, total_units_sold, total_orders, "
+        "avg_product_price, supplier_rank_by_revenue", 5)
+    out["sales_by_supplier_country"] = _project(
+        suppliers, "supplier_country, supplier_country_revenue", distinct=True)
+    out["supplier_avg_price"] = _project(suppliers, "supplier_key, avg_product_price")
     return out
