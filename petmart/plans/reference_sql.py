@@ -33,6 +33,12 @@ FILES: dict[str, str] = {
     "report_store_sales": "store_sales_report.sql",
     "report_supplier_sales": "supplier_sales_report.sql",
     "seller_sales": "seller_sales.sql",
+    "dim_dates": "dim_dates.sql",
+    "fact_sales": "fact_sales.sql",
+    "product_monthly_sales": "product_monthly_sales.sql",
+    "pet_category_sales": "pet_category_sales.sql",
+    "category_share_by_month": "category_share_by_month.sql",
+    "total_mismatch": "total_mismatch.sql",
 }
 
 
@@ -69,6 +75,28 @@ def reference_sql() -> dict[str, str]:
     out["monthly_trend"] = _project(
         months, "calendar_year, calendar_month, total_revenue, avg_order_amount, revenue_delta")
     out["yearly_trend"] = _project(months, "calendar_year, calendar_year_revenue", distinct=True)
+    cents = f"SELECT *, CAST(ROUND(total_revenue * 100) AS HUGEINT) AS rev_c FROM ({months}) AS report"
+    out["running_revenue"] = (
+        "SELECT calendar_year, calendar_month, total_revenue,\n"
+        "       CAST(SUM(rev_c) OVER (PARTITION BY calendar_year ORDER BY month_start) AS DOUBLE) / 100"
+        " AS ytd_revenue,\n"
+        "       CAST(SUM(rev_c) OVER (ORDER BY month_start) AS DOUBLE) / 100 AS cumulative_revenue\n"
+        f"FROM ({cents}) AS m")
+    out["moving_average_revenue"] = (
+        "SELECT m.month_start, m.total_revenue,\n"
+        "       CAST(sign(SUM(w.rev_c)) * ((2 * abs(SUM(w.rev_c)) + 3) // 6) AS DOUBLE) / 100 AS avg_3_months\n"
+        f"FROM ({cents}) AS m\n"
+        f"JOIN ({cents}) AS w ON w.month_start BETWEEN m.month_start - INTERVAL 2 MONTH AND m.month_start\n"
+        "GROUP BY m.month_start, m.total_revenue")
+    out["year_over_year"] = (
+        "SELECT m.calendar_year, m.calendar_month, m.total_revenue,\n"
+        "       CAST(p.rev_c AS DOUBLE) / 100 AS last_year_revenue,\n"
+        "       CASE WHEN p.rev_c <> 0 THEN CAST(sign(m.rev_c - p.rev_c) * sign(p.rev_c)\n"
+        "            * ((2 * abs(m.rev_c - p.rev_c) * 10000 + abs(p.rev_c)) // (2 * abs(p.rev_c)))"
+        " AS DOUBLE) / 100 END AS yoy_pct\n"
+        f"FROM ({cents}) AS m\n"
+        f"LEFT JOIN ({cents}) AS p\n"
+        "  ON p.calendar_year = m.calendar_year - 1 AND p.calendar_month = m.calendar_month")
 
     products = out["report_product_sales"]
     out["category_revenue"] = _project(products, "product_category, category_revenue", distinct=True)
