@@ -39,6 +39,9 @@ FILES: dict[str, str] = {
     "pet_category_sales": "pet_category_sales.sql",
     "category_share_by_month": "category_share_by_month.sql",
     "total_mismatch": "total_mismatch.sql",
+    "sales_rollup": "sales_rollup.sql",
+    "customer_rfm": "customer_rfm.sql",
+    "customer_cohorts": "customer_cohorts.sql",
 }
 
 
@@ -105,6 +108,46 @@ def reference_sql() -> dict[str, str]:
         products, "product_rank_by_units, total_revenue DESC, product_key",
         "product_key, product_name, product_category, product_brand, total_units_sold, total_revenue, "
         "product_rank_by_units", 10)
+    out["top_products_per_category"] = (
+        "SELECT product_category, position, product_key, product_name, total_units_sold, total_revenue\n"
+        "FROM (SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY product_category\n"
+        "                 ORDER BY total_units_sold DESC, total_revenue DESC, product_key) AS INTEGER) AS position\n"
+        f"      FROM ({products}) AS report) AS ranked\n"
+        "WHERE position <= 3")
+    pairs = f"SELECT * FROM ({products}) AS report WHERE avg_rating IS NOT NULL AND total_units_sold IS NOT NULL"
+    correlation = (
+        "SELECT CASE WHEN COUNT(*) < 2 OR var_pop(avg_rating) = 0 OR var_pop(total_units_sold) = 0 THEN 0.0\n"
+        "            ELSE ROUND(corr(avg_rating, total_units_sold), 6) END AS rating_sales_correlation,\n"
+        "       COUNT(*) AS products_used\n"
+        f"FROM ({pairs}) AS pairs")
+    out["rating_sales_correlation"] = correlation
+    quality = (
+        "SELECT product_key, product_name, product_category, product_brand, avg_rating, total_reviews,\n"
+        "       total_units_sold, total_revenue,\n"
+        "       CAST(DENSE_RANK() OVER (ORDER BY avg_rating DESC NULLS LAST, total_units_sold DESC) AS INTEGER)"
+        " AS rating_rank_desc,\n"
+        "       CAST(DENSE_RANK() OVER (ORDER BY avg_rating ASC NULLS FIRST, total_units_sold DESC) AS INTEGER)"
+        " AS rating_rank_asc,\n"
+        "       CAST(DENSE_RANK() OVER (ORDER BY total_reviews DESC NULLS LAST, total_units_sold DESC) AS INTEGER)"
+        " AS reviews_rank,\n"
+        "       (SELECT rating_sales_correlation FROM (" + correlation + ")) AS rating_sales_correlation\n"
+        f"FROM ({products}) AS report")
+    out["report_product_quality"] = quality
+    rated = f"SELECT * FROM ({quality}) AS q WHERE avg_rating IS NOT NULL"
+    out["rating_extremes"] = (
+        "SELECT side, position, product_key, product_name, avg_rating, total_units_sold FROM (\n"
+        "  SELECT 'best' AS side, CAST(ROW_NUMBER() OVER (ORDER BY avg_rating DESC, total_units_sold DESC,"
+        " product_key) AS INTEGER) AS position, *\n"
+        f"  FROM ({rated}) AS r\n"
+        "  UNION ALL BY NAME\n"
+        "  SELECT 'worst' AS side, CAST(ROW_NUMBER() OVER (ORDER BY avg_rating ASC, total_units_sold DESC,"
+        " product_key) AS INTEGER) AS position, *\n"
+        f"  FROM ({rated}) AS r) AS sides\n"
+        "WHERE position <= 10")
+    out["most_reviewed"] = _top(
+        f"SELECT * FROM ({quality}) AS q WHERE total_reviews IS NOT NULL",
+        "total_reviews DESC, total_units_sold DESC, product_key",
+        "product_key, product_name, total_reviews, total_units_sold, reviews_rank", 10)
 
     customers = out["report_customer_sales"]
     out["top_customers"] = _top(
