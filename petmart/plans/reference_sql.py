@@ -42,6 +42,10 @@ FILES: dict[str, str] = {
     "sales_rollup": "sales_rollup.sql",
     "customer_rfm": "customer_rfm.sql",
     "customer_cohorts": "customer_cohorts.sql",
+    "key_conflicts": "key_conflicts.sql",
+    "raw_profile": "raw_profile.sql",
+    "email_case_variants": "email_case_variants.sql",
+    "sales_view": "sales_view.sql",
 }
 
 
