@@ -14,6 +14,8 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from petmart.session import checkpoint_dir
+
 
 def customer_segments(rfm: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """K-means segments of customers by recency, frequency and spend.
@@ -28,7 +30,10 @@ def customer_segments(rfm: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
         F.col("recency_days").cast("double").alias("_r"),
         F.log1p(F.col("frequency").cast("double")).alias("_f"),
         F.log1p(F.greatest(F.col("monetary"), F.lit(0.0))).alias("_m"))
-    features = features.na.fill(0.0, subset=["_r", "_f", "_m"])
+    # Fitting the scaler and k-means, assigning and renumbering all read the
+    # features: checkpoint them once so the star behind them is built once.
+    checkpoint_dir(rfm.sparkSession)
+    features = features.na.fill(0.0, subset=["_r", "_f", "_m"]).checkpoint()
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=["_r", "_f", "_m"], outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
@@ -62,20 +67,24 @@ def _fit_effects(train: DataFrame, base: F.Column, features: tuple[str, ...]) ->
     effects = []
     current = train.withColumn("_fit", base)
     for feat in features:
+        # Each step reads the previous one twice (effects and residuals), so
+        # both are checkpointed: the plan stays one step deep.
         eff = (current.groupBy(feat)
                .agg((F.sum(F.col("product_rating") - F.col("_fit")) / (F.count(F.lit(1)) + F.lit(SHRINK)))
-                    .alias(f"_e_{feat}")))
+                    .alias(f"_e_{feat}"))
+               .checkpoint())
         effects.append((feat, eff))
-        current = (current.join(F.broadcast(eff), feat, "left")
+        current = (current.join(eff, feat, "left")
                    .withColumn("_fit", F.col("_fit") + F.coalesce(F.col(f"_e_{feat}"), F.lit(0.0)))
-                   .drop(f"_e_{feat}"))
+                   .drop(f"_e_{feat}")
+                   .checkpoint())
     return effects
 
 
 def _predict(products: DataFrame, base: F.Column, effects: list[tuple[str, DataFrame]]) -> DataFrame:
     scored = products.withColumn("_pred", base)
     for feat, eff in effects:
-        scored = (scored.join(F.broadcast(eff), feat, "left")
+        scored = (scored.join(eff, feat, "left")
                   .withColumn("_pred", F.col("_pred") + F.coalesce(F.col(f"_e_{feat}"), F.lit(0.0)))
                   .drop(f"_e_{feat}"))
     return scored.withColumn("_pred", F.least(F.greatest(F.col("_pred"), F.lit(1.0)), F.lit(5.0)))
@@ -92,9 +101,14 @@ def rating_prediction(products: DataFrame) -> DataFrame:
     all training rows and scores every product.
 
     The effect tables hold one row per category, brand, animal group or
-    band: bounded by the catalogue's vocabularies, not by its size, which is
-    why they are broadcast.
+    band. They are joined plainly: adaptive execution broadcasts one when
+    its measured size is under the broadcast threshold and shuffles it
+    otherwise, so a catalogue with very many brands still works.
     """
+    # Cut points, fits, validation and scoring all read the catalogue:
+    # checkpoint it once so the dimension behind it is built once.
+    checkpoint_dir(products.sparkSession)
+    products = products.checkpoint()
     nk = F.col("product_nk")
     rated = products.where(F.col("product_rating").isNotNull() & ~_holdout(nk))
     cuts = rated.agg(F.percentile_approx("product_price", [i / PRICE_BANDS for i in range(1, PRICE_BANDS)], 1000)
