@@ -1,14 +1,15 @@
 """Connected components over an edge list, and the two groupings built on it.
 
-Components are found by minimum-label propagation with pointer jumping:
-every node starts labelled by its own id; each round a node takes the
-smallest label among itself and its neighbours, then the label of its label.
-Labels only fall and always name a node of the same component, so at the
-fixed point every node carries its component's smallest id. Pointer jumping
-halves label chains each round, so long paths settle in a logarithmic number
-of rounds rather than one round per hop.
-
-Each round is two joins and one grouped minimum; the minimum is combined
+Components are found by hooking and pointer jumping: every node starts
+labelled by its own id. In each round a node takes the smallest label among
+itself and its neighbours and also passes that label on to the node its old
+label names, so a whole chain learns of a smaller label at once; then every
+node takes the label of its label. Labels only fall and always name a node of
+the same component, so at the fixed point every node carries its component's
+smallest id. Long paths settle in a logarithmic number of rounds whatever the
+order of their ids.
+
+Each round is a few joins and two grouped minimums; the minimums are combined
 map-side, so a node with millions of neighbours (a best-selling product, a
 shared e-mail) ships one partial minimum per partition, and adaptive
 skew-join splitting spreads the edge side of such a node. Every round's
@@ -23,11 +24,6 @@ from pyspark.sql import functions as F
 
 from petmart.session import checkpoint_dir
 
-# A safety stop: with pointer jumping the rounds grow with the logarithm of
-# the longest path, so this bound is only reached by a broken input.
-MAX_ROUNDS = 64
-
-
 def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """(node, component) for every node, component = the smallest node id in its component.
 
@@ -46,23 +42,26 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
         ends = ends.unionByName(nodes.select("node").where(F.col("node").isNotNull()))
     labels = ends.distinct().select("node", F.col("node").alias("label")).checkpoint()
 
-    for _ in range(MAX_ROUNDS):
+    while True:
         # Smallest label among each node's neighbours, combined map-side.
         offered = (both.join(labels.withColumnRenamed("node", "src"), "src")
                    .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offered")))
         stepped = (labels.join(offered, "node", "left")
-                   .select("node", F.least("label", F.coalesce("offered", "label")).alias("label")))
-        # Pointer jumping: adopt the label of the node named by the label.
-        jumped = (stepped.join(stepped.select(F.col("node").alias("label"), F.col("label").alias("_via")),
-                               "label", "left")
-                  .select("node", F.least("label", F.coalesce("_via", "label")).alias("label")))
-        nxt = (jumped.join(labels.withColumnRenamed("label", "_before"), "node")
-               .select("node", "label", (F.col("label") != F.col("_before")).alias("_changed"))
-               .checkpoint())
-        labels = nxt.select("node", "label")
-        if nxt.where("_changed").limit(1).count() == 0:
+                   .select("node", F.col("label").alias("_before"),
+                           F.least("label", F.coalesce("offered", "label")).alias("label"))
+                   .checkpoint())
+        if stepped.where(F.col("label") != F.col("_before")).isEmpty():
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not settle in {MAX_ROUNDS} rounds")
+        # Hooking: the node named by an old label learns of the smaller one.
+        hooks = (stepped.where(F.col("label") != F.col("_before"))
+                 .groupBy(F.col("_before").alias("node")).agg(F.min("label").alias("_hook")))
+        hooked = (stepped.join(hooks, "node", "left")
+                  .select("node", F.least("label", F.coalesce("_hook", "label")).alias("label")))
+        # Pointer jumping: adopt the label of the node named by the label.
+        labels = (hooked.join(hooked.select(F.col("node").alias("label"), F.col("label").alias("_via")),
+                              "label", "left")
+                  .select("node", F.least("label", F.coalesce("_via", "label")).alias("label"))
+                  .checkpoint())
 
 
 # Node ids are prefixed by their kind. Customers take the prefix that sorts

@@ -142,6 +142,15 @@ def test_components_on_a_long_chain(spark):
     assert comps["lonely"] == "lonely"
 
 
+def test_components_on_a_long_chain_with_falling_ids(spark):
+    # Smaller labels must travel along whole chains, not one hop a round.
+    edges = spark.createDataFrame([(f"n{1000 - i:04d}", f"n{999 - i:04d}") for i in range(1000)],
+                                  "src string, dst string")
+    comps = graph.connected_components(edges).collect()
+    assert len(comps) == 1001
+    assert {r["component"] for r in comps} == {"n0000"}
+
+
 def test_full_sample_is_exact(spark, sf_dir):
     star = warehouse.star_from_source(spark, sf_dir)
     got = estimates.sampled_category_revenue(star.dated_fact(), star.dim_products, fraction=1.0).collect()
