@@ -7,10 +7,16 @@ Long outputs such as whole texts are reported as SHA-256 digests.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petmart.llm import exact_dedup, line_dedup, lm_scoring, simhash, substring_dedup
+from petmart.llm import (
+    bpe, decontamination, exact_dedup, language_id, line_dedup, lm_scoring, quality, simhash, substring_dedup, warc,
+)
+from petmart.llm.common import stored
+from petmart.session import new_run_dir
 from petmart.sources.tables import read_table
 
 
@@ -51,3 +57,51 @@ def text_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = _documents(spark, source_dir).withColumn("held_out", _held_out(5, 1))
     model = lm_scoring.train(docs.where(~F.col("held_out")))
     return lm_scoring.score(docs, model)
+
+
+def text_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: how likely its text is of good quality, learned from three quarters of the labels."""
+    described = stored(quality.describe(_documents(spark, source_dir)), "text-features")
+    model = quality.train(described.where(~_held_out(4, 2)), read_table(spark, source_dir, "labels"))
+    return quality.score(described, model).select(
+        "doc_id", _held_out(4, 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def text_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: the language of its text, learned from three quarters of the documents."""
+    labelled = read_table(spark, source_dir, "documents").select("doc_id", "text", "lang").where(~_held_out(4, 2))
+    network = language_id.train(labelled)
+    found = language_id.identify(_documents(spark, source_dir), network)
+    return found.select("doc_id", _held_out(4, 2).alias("held_out"), "lang_pred", "score")
+
+
+def page_archives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per page: what WARC archives of all pages hold of it, as read back from them."""
+    pages = read_table(spark, source_dir, "pages").select("page_id", "url", "html")
+    path = new_run_dir(spark, "archives")
+    warc.write_archives(warc.with_revisits(pages), path)
+    id_type = pages.schema["page_id"].dataType
+    return warc.read_records(spark, path).select(
+        F.col("page_id").cast(id_type).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast(id_type).alias("refers_to"))
+
+
+def read_tokenizer(folder: str | None = None) -> str:
+    """The byte-level tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
+def token_round_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: its number of tokens, and digests of its token ids and of the text decoded from them."""
+    tokenizer = read_tokenizer()
+    decoded = bpe.decode_texts(bpe.encode_texts(_documents(spark, source_dir), tokenizer), tokenizer)
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, with the overlaps that prove it."""
+    return decontamination.find_leaks(_documents(spark, source_dir), read_table(spark, source_dir, "benchmark"))

@@ -193,3 +193,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
 def hex_fingerprint(fp):
     """The column of a fingerprint as 16 lower-case hex digits."""
     return F.lower(F.lpad(F.hex(fp), 16, "0"))
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """``docs`` with one document, that of the smallest ``doc_id``, of each near-duplicate group.
+
+    Rows that repeat a kept doc_id stay, and so do rows without doc_id.
+    """
+    found = near_duplicates(docs, shingle_words, max_bits)
+    kept = found.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("kept_id")).distinct()
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(kept, F.col("doc_id") == F.col("kept_id"), "left")
+    return rows.where(F.col("doc_id").isNull() | F.col("kept_id").isNotNull()).select("row.*")

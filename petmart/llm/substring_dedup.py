@@ -86,10 +86,11 @@ def _hash_windows(window: int, bits: int):
             inside[max(0, start - window + 1):start] = False
         at = np.flatnonzero(inside)
         hashes = hashes[at]
-        yield chunk % (1 << bits), chunk, PLACES, places.tobytes(), b""
+        desk = (chunk + (chunk >> 32)) % (1 << bits)  # chunks of all tasks spread over the buckets
+        yield desk, chunk, PLACES, places.tobytes(), b""
         twice = np.flatnonzero(_member(hashes, _repeated(hashes)))
         if len(twice):
-            yield chunk % (1 << bits), chunk, ANSWER, at[twice].astype(np.uint32).tobytes(), b""
+            yield desk, chunk, ANSWER, at[twice].astype(np.uint32).tobytes(), b""
             _, first = np.unique(hashes[twice], return_index=True)
             once = np.ones(len(hashes), dtype=bool)
             once[twice] = False
