@@ -23,7 +23,7 @@ def _col(c: Column | str) -> Column:
 
 def to_money(c: Column | str) -> Column:
     """A staged double as exact cents, rounded half up (NULL stays NULL)."""
-    return F.round(_col(c).cast(FINE_TYPE), 2).cast(MONEY_TYPE)
+    return F.round(_col(c).cast("decimal(38,18)"), 2).cast(MONEY_TYPE)
 
 
 def to_fine(c: Column | str) -> Column:

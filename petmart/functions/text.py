@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from petmart.model import DATE, DOUBLE, INT, TEXT
 
 # Accepted raw formats: base-10 integers, finite decimal numbers with an
-# optional exponent, and month/day/four-digit-year dates.
-INT_PATTERN = r"^[+-]?[0-9]+$"
-DOUBLE_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+# optional exponent, and month/day/four-digit-year dates. They stand in SQL
+# literals, so \\z (the very end, where $ would allow a line feed) is escaped.
+INT_PATTERN = r"^[+-]?[0-9]+\\z"
+DOUBLE_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\\z"
+DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\\z"
 DATE_FORMAT = "M/d/yyyy"
 
 

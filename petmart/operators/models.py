@@ -133,13 +133,13 @@ def rating_prediction(products: DataFrame) -> DataFrame:
     return _predict(banded, median, final).select("product_nk", F.col("_pred").cast("double").alias("predicted_rating"))
 
 
-def demand_forecast(monthly: DataFrame, history_months: int = 12) -> DataFrame:
+def demand_forecast(monthly: DataFrame, history_months: int | None = None) -> DataFrame:
     """Next month's units per product category from a linear trend.
 
     ``monthly`` holds product_category, month_start and units. Every category
     is given the full calendar from the first to the last month with sales
     (months without sales are zero), and a least-squares line over its last
-    ``history_months`` months is extended one month ahead, floored at zero.
+    ``history_months`` months (by default all) is extended one month ahead, floored at zero.
     The series are one row per category and month, so each window and
     regression reads a bounded number of rows.
     """
@@ -153,7 +153,7 @@ def demand_forecast(monthly: DataFrame, history_months: int = 12) -> DataFrame:
               .withColumn("units", F.coalesce(F.col("units"), F.lit(0)).cast("double")))
     latest = Window.partitionBy("product_category").orderBy(F.col("month_start").desc())
     recent = (series.withColumn("_age", F.row_number().over(latest) - 1)
-              .where(F.col("_age") < history_months)
+              .where(F.lit(history_months is None) | (F.col("_age") < F.lit(history_months)))
               .withColumn("_t", -F.col("_age").cast("double")))
     fit = recent.groupBy("product_category").agg(
         F.max("month_start").alias("_last"),

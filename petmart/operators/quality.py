@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from petmart.functions.money import money_sum, out, round_money, to_fine
 from petmart.functions.text import malformed_sql, q
 from petmart.model import RAW_COLUMNS, RAW_KIND, ROW_ID
+from petmart.session import checkpoint_dir
 
 
 def total_mismatch(staged: DataFrame) -> DataFrame:
@@ -133,28 +134,24 @@ def raw_duplicate_rows(raw: DataFrame) -> DataFrame:
     return groups.where(F.col("copies") >= 2).select("first_row_id", "copies", "row_ids")
 
 
-def running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
-                       buckets: int = 256) -> DataFrame:
-    """Add ``out_col`` = max of ``value_col`` over rows with a smaller ``order_col`` (a long).
+def running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col`` = max of ``value_col`` over rows with a smaller ``order_col``.
 
-    The order range is cut into equal-width buckets from its min and max (one
-    small aggregate). Each bucket computes its running max in parallel; the
-    max of all earlier buckets comes from a table of at most ``buckets`` rows.
+    Rows are range-sorted into partitions of similar row counts and
+    checkpointed, which fixes the sampled bounds. Each partition computes its
+    running max; the max of all earlier ones comes from a table of one row per
+    partition.
     """
-    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).collect()[0]
-    if stats["lo"] is None:
-        return df.withColumn(out_col, F.lit(None).cast(df.schema[value_col].dataType))
-    lo, hi = int(stats["lo"]), int(stats["hi"])
-    width = max(1, -(-(hi - lo + 1) // buckets))
-    with_bucket = df.withColumn("_bucket", ((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long"))
-    inside = Window.partitionBy("_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    with_bucket = with_bucket.withColumn("_inside", F.max(value_col).over(inside))
-    per_bucket = with_bucket.groupBy("_bucket").agg(F.max(value_col).alias("_bmax"))
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_bucket.select("_bucket", F.max("_bmax").over(earlier).alias("_before"))
-    return (with_bucket.join(F.broadcast(prefix), "_bucket", "left")
+    checkpoint_dir(df.sparkSession)
+    parts = df.orderBy(order_col).checkpoint().withColumn("_part", F.spark_partition_id())
+    inside = Window.partitionBy("_part").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    per_part = parts.groupBy("_part").agg(F.max(value_col).alias("_max"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = per_part.select("_part", F.max("_max").over(earlier).alias("_before"))
+    return (parts.withColumn("_inside", F.max(value_col).over(inside))
+            .join(F.broadcast(before), "_part")
             .withColumn(out_col, F.greatest("_inside", "_before"))
-            .drop("_bucket", "_inside", "_before"))
+            .drop("_part", "_inside", "_before"))
 
 
 def late_rows(staged: DataFrame, lateness_days: int = 30) -> DataFrame:

@@ -27,10 +27,10 @@ from pyspark.sql import functions as F
 from petmart.model import RAW_COLUMNS, ROW_ID
 from petmart.operators.ordering import prefix_sum
 
-# One CSV field after its separator: a quoted field with doubled quotes
-# inside, or an unquoted run without commas or quotes. Possessive
+# One CSV field and the comma before it (a record gets one more in front, so that
+# an empty first field is matched too): a quoted field with doubled quotes inside, or an unquoted run without commas or quotes. Possessive
 # quantifiers keep the matcher linear on fields of many kilobytes.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"|[^,"]*+)'
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,"]*+)'
 FIELD_COUNT = len(RAW_COLUMNS)
 
 
@@ -66,8 +66,9 @@ def tokenise(recs: DataFrame) -> DataFrame:
     """Add ``fields`` (array of raw values, NULL for unquoted empty) and ``field_count``
     (-1 when the text is not a well-formed CSV record)."""
     pattern = F.lit(FIELD_PATTERN)
-    tokens = F.regexp_extract_all("text", pattern, 1)
-    whole = F.length(F.array_join(F.regexp_extract_all("text", pattern, 0), "")) == F.length("text")
+    text = F.concat(F.lit(","), F.col("text"))
+    tokens = F.regexp_extract_all(text, pattern, 1)
+    whole = F.length(F.array_join(F.regexp_extract_all(text, pattern, 0), "")) == F.length(text)
     fields = F.transform(tokens, lambda t: (
         F.when(t.startswith('"'), F.regexp_replace(t.substr(F.lit(2), F.length(t) - 2), '""', '"'))
         .when(t == "", F.lit(None).cast("string"))

@@ -3,15 +3,17 @@
 Delivered lines land in a folder; each micro-batch takes the newly landed
 deliveries and
 
-1. drops file names already committed by an earlier batch (the ledger),
-2. parses the rest exactly as the batch ingest does: each name's earliest
-   delivery in the batch, CSV records found across lines, malformed records
-   set aside,
-3. writes the batch's records, quarantined records and committed names,
+1. drops later deliveries of file names that an earlier batch took (the ledger),
+2. stores the lines of the rest: each name's earliest delivery in the batch.
+   Lines of one delivery may land in several batches; its earlier lines are
+   then taken from the store, and the whole delivery is parsed again,
+3. parses as the batch ingest does: CSV records found across lines, malformed
+   records set aside,
+4. writes the batch's records, quarantined records and committed names,
    each under its own ``batch_id=N`` folder, the ledger last.
 
 A batch that is replayed after a crash overwrites its own folders and reads
-only the ledger of earlier batches, so a restart at any point neither loses
+only what earlier batches stored, so a restart at any point neither loses
 nor repeats a record. Spark's checkpoint keeps which landed files each batch
 took, so a restart resumes after the last committed batch.
 """
@@ -36,6 +38,10 @@ class IngestFolders:
 
     root: str
 
+    @property
+    def lines(self) -> str:
+        return f"{self.root}/lines"
+
     @property
     def records(self) -> str:
         return f"{self.root}/records"
@@ -57,16 +63,20 @@ LEDGER_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()),
                               T.StructField("arrived_at", T.TimestampType())])
 
 
-def _committed_before(spark: SparkSession, ledger: str, batch_id: int) -> DataFrame:
-    return spark.read.parquet(ledger).where(F.col(BATCH) < batch_id).select("file_name")
-
-
 def ingest_batch(lines: DataFrame, batch_id: int, folders: IngestFolders) -> None:
     """Load one micro-batch of delivered lines (idempotent per ``batch_id``)."""
     spark = lines.sparkSession
-    committed = _committed_before(spark, folders.ledger, batch_id)
-    fresh = lines.join(committed, "file_name", "left_anti")
-    parsed = landing.parsed_records(fresh).persist(StorageLevel.MEMORY_AND_DISK)
+    taken = (spark.read.parquet(folders.ledger).where(F.col(BATCH) < batch_id)
+             .groupBy("file_name").agg(F.min("arrived_at").alias("_taken_at"), F.lit(True).alias("_taken")))
+    fresh = (lines.join(taken, "file_name", "left")
+             .where(F.col("_taken").isNull() | F.col("arrived_at").eqNullSafe(F.col("_taken_at"))).select(*lines.columns))
+    landing.first_deliveries(fresh).write.mode("overwrite").parquet(batch_folder(folders.lines, batch_id))
+
+    landed = spark.read.parquet(folders.lines)
+    new = landed.where(F.col(BATCH) == batch_id).drop(BATCH)
+    names = new.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
+    earlier_parts = landed.where(F.col(BATCH) < batch_id).drop(BATCH).join(names, "file_name", "left_semi")
+    parsed = landing.parsed_records(new.unionByName(earlier_parts)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         good = parsed.where(F.col("well_formed"))
         good.select("file_name", "record_no", *landing.as_raw_columns(good)).write.mode("overwrite").parquet(
@@ -76,7 +86,6 @@ def ingest_batch(lines: DataFrame, batch_id: int, folders: IngestFolders) -> Non
         ).write.mode("overwrite").parquet(batch_folder(folders.quarantine, batch_id))
     finally:
         parsed.unpersist()
-    names = landing.first_deliveries(fresh).groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
     names.write.mode("overwrite").parquet(batch_folder(folders.ledger, batch_id))
 
 
@@ -93,11 +102,17 @@ def start_file_ingest(lines: DataFrame, folders: IngestFolders, trigger: dict |
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def _latest(spark: SparkSession, folders: IngestFolders, rows: str) -> DataFrame:
+    """Each file's rows from the last committed batch that parsed it."""
+    last = spark.read.parquet(folders.ledger).groupBy("file_name").agg(F.max(BATCH).alias(BATCH))
+    return spark.read.parquet(rows).join(last, ["file_name", BATCH], "left_semi").drop(BATCH)
+
+
 def ingested_records(spark: SparkSession, folders: IngestFolders) -> DataFrame:
     """All committed records: file_name, record_no and the 50 raw text columns."""
-    return spark.read.parquet(folders.records).drop(BATCH)
+    return _latest(spark, folders, folders.records)
 
 
 def quarantined_records(spark: SparkSession, folders: IngestFolders) -> DataFrame:
     """Malformed records set aside: file_name, first_line, record_no, field_count, raw_text."""
-    return spark.read.parquet(folders.quarantine).drop(BATCH)
+    return _latest(spark, folders, folders.quarantine)

@@ -40,6 +40,12 @@ def test_records_numbered_by_file_then_record(spark):
     assert bad.count() == 0
 
 
+def test_an_empty_first_field_is_null(spark):
+    raw, bad = load_landing(spark, lines(spark, [("in/a.csv", T1, [HEADER, ",Ann,Lee" + REST])]), strict=True, store=False)
+    assert [(r["id"], r["customer_first_name"]) for r in raw.collect()] == [(None, "Ann")]
+    assert bad.count() == 0
+
+
 def test_strict_load_reports_first_malformed_record(spark):
     deliveries = good_deliveries() + [
         ("in/d.csv", T1, [HEADER, "d1,too,few", "d2,x,y" + REST]),

@@ -136,6 +136,19 @@ def test_file_ingest_takes_each_name_once(spark, scratch):
     assert bad == [("in/a.csv", 3, 2)]
 
 
+def test_a_delivery_split_over_batches_loses_no_record(spark, scratch):
+    when = dt.datetime(2025, 1, 1, 8)
+    rows = delivery("in/a.csv", when, [HEADER, record("", "Ann"), '2,"Bo', 'b"' + "," * (len(RAW_COLUMNS) - 2), record("3", "Cy")])
+    landing, folders = f"{scratch}/landing", ingest.IngestFolders(f"{scratch}/ingest")
+    for part in (rows[:3], rows[3:]):  # the cut lies inside a quoted field
+        spark.createDataFrame(part, LINE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    lines = sources.landed_lines_stream(spark, landing, files_per_batch=1)
+    ingest.start_file_ingest(lines, folders).awaitTermination()
+    got = sorted((r["record_no"], r["id"], r["customer_first_name"]) for r in ingest.ingested_records(spark, folders).collect())
+    assert got == [(1, None, "Ann"), (2, "2", "Bo\nb"), (3, "3", "Cy")]
+    assert ingest.quarantined_records(spark, folders).count() == 0
+
+
 @pytest.mark.parametrize("lateness", [0, 7])
 def test_late_drop_never_drops_in_order_rows(spark, scratch, lateness):
     deliveries = [[sale(i, f"1/{i}/2021", "1")] for i in range(1, 4)]
