@@ -100,21 +100,46 @@ class Index:
             # Terms by their place in the vocabulary; the last place is for all other words.
             place = np.full(len(self.vocabulary) + 1, len(terms))
             place[terms] = np.arange(len(terms))
-            self.blocks.append(Block(own, weights, weights.max(axis=1)[place], place, len(own[-1].words)))
+            self.blocks.append(Block(own, weights, weights.max(axis=1), place, len(own[-1].words)))
 
     def search(self, words: list[bytes]) -> Iterator[tuple[Item, float, list[bytes]]]:
-        """Items that score above the threshold for some passage, with score and passage."""
+        """Items that score above the threshold for some passage, with score and passage.
+
+        A text is cut into slots of the longest item's length. Every two
+        neighbouring slots are a passage, so each item lies whole in one.
+        """
         found = np.fromiter(map(self.vocabulary.get, words, repeat(len(self.vocabulary))), np.int64, len(words))
         for block in self.blocks:
-            # Passages of twice the longest item's length, half overlapping, hold every item whole.
-            sums = np.concatenate([[0.0], np.cumsum(block.largest[found], dtype=np.float64)])
-            starts = np.arange(0, max(1, len(words) - block.span), block.span)
-            ends = np.minimum(starts + 2 * block.span, len(words))
-            for p in np.flatnonzero(sums[ends] - sums[starts] >= CANDIDATE_SHARE - 1e-6):
-                a, b = int(starts[p]), int(ends[p])
-                scores = block.weights[np.unique(block.terms[found[a:b]])].sum(axis=0)
-                for i in np.flatnonzero(scores >= CANDIDATE_SHARE):
-                    yield block.items[i], float(scores[i]), words[a:b]
+            span, n_terms = block.span, len(block.largest)
+            terms = block.terms[found]
+            known = np.flatnonzero(terms < n_terms - 1)
+            # Each slot's distinct terms. A term of both slots counts twice, which keeps the sums upper bounds.
+            slots, distinct = np.divmod(np.unique(known // span * n_terms + terms[known]), n_terms)
+            n_slots = -(-len(words) // span)
+            most = np.bincount(slots, block.largest[distinct], n_slots + 1)
+            passages = np.flatnonzero((most[:-1] + most[1:])[: max(1, n_slots - 1)] >= CANDIDATE_SHARE - 1e-6)
+            if not len(passages):
+                continue
+            wanted = np.zeros(n_slots + 1, dtype=bool)
+            wanted[passages] = wanted[passages + 1] = True
+            scores = self._slot_scores(block, slots[wanted[slots]], distinct[wanted[slots]], n_slots + 1)
+            likely = (scores[passages] + scores[passages + 1]).max(axis=1) >= CANDIDATE_SHARE - 1e-4
+            for start in (passages[likely] * span).tolist():
+                exact = block.weights[np.unique(terms[start:start + 2 * span])].sum(axis=0)
+                for i in np.flatnonzero(exact >= CANDIDATE_SHARE):
+                    yield block.items[i], float(exact[i]), words[start:start + 2 * span]
+
+    @staticmethod
+    def _slot_scores(block: Block, slots: np.ndarray, terms: np.ndarray, n_slots: int) -> np.ndarray:
+        """Every item's score for each slot, from the slots' distinct terms; a bounded number of slots at a time."""
+        scores = np.zeros((n_slots, len(block.items)), dtype=np.float32)
+        filled, starts = np.unique(slots, return_index=True)
+        ends = np.append(starts, len(slots))
+        for i in range(0, len(filled), 1000):
+            part = starts[i:i + 1000]
+            scores[filled[i:i + 1000]] = np.add.reduceat(
+                block.weights[terms[part[0]:ends[i + len(part)]]], part - part[0])
+        return scores
 
 
 def leaks_in(index: Index, text: str | None) -> list[tuple[float, float, float, object]]:
