@@ -44,9 +44,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 def encode_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Add token ids; ``text`` becomes what they decode to, which is what a model will see."""
-    tokenizer = read_tokenizer()
-    decoded = bpe.decode_texts(bpe.encode_texts(docs, tokenizer), tokenizer)
-    return decoded.withColumn("text", F.col("decoded")).select(*docs.columns, "ids", F.size("ids").alias("n_tokens"))
+    encoded = bpe.encode_texts(docs, read_tokenizer(), decode=True)
+    return encoded.select(*docs.columns, "ids", F.size("ids").alias("n_tokens"))
 
 
 STAGES = [

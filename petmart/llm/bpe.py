@@ -95,9 +95,12 @@ class Codec:
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
 
 
-def encode_texts(docs: DataFrame, tokenizer_json: str) -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer_json: str, decode: bool = False) -> DataFrame:
     """``docs`` plus ``ids``: the token ids of each whole ``text``.
 
+    With ``decode``, ``text`` becomes what the ids decode to. That takes one
+    Python worker per task where ``decode_texts`` afterwards takes a second.
+
     ``tokenizer_json`` is the content of a byte-level tokenizer file. Special
     tokens written out in a text become their ids; none are added. NULL and
     empty texts have no ids. An earlier ``ids`` column is replaced, other
@@ -114,8 +117,9 @@ def encode_texts(docs: DataFrame, tokenizer_json: str) -> DataFrame:
                 ids = [codec.encode(t.as_py() or "") for t in part.column("text")]
                 offsets = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
                 values = pa.array(np.concatenate(ids), pa.int32())
+                texts = pa.array([codec.decode(i.tolist()) for i in ids], pa.string()) if decode else part.column("text")
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("row"), part.column("text"), pa.ListArray.from_arrays(pa.array(offsets), values)],
+                    [part.column("row"), texts, pa.ListArray.from_arrays(pa.array(offsets), values)],
                     ["row", "text", "ids"])
 
     rows = docs.select(others(docs, "text").alias("row"), "text")
