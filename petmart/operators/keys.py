@@ -73,7 +73,7 @@ def asc(column: str, nulls_first: bool = True) -> Order:
     return Order(column, False, nulls_first)
 
 
-def dense_rank(df: DataFrame, order: Sequence[Order], out: str) -> DataFrame:
+def dense_rank(df: DataFrame, order: Sequence[Order], out: str, base: DataFrame | None = None) -> DataFrame:
     """Add ``out``: the global dense rank of each row under ``order`` (ties share, NULLs equal).
 
     The distinct sort tuples are range-sorted across all partitions and
@@ -81,10 +81,14 @@ def dense_rank(df: DataFrame, order: Sequence[Order], out: str) -> DataFrame:
     its position inside its partition plus the tuple count of the earlier
     partitions (one small row per partition). The ranks are then joined back
     null-safely. No step gathers the rows into one task.
+
+    When ``df`` already carries other ranks, ``base`` can name the table
+    without them: the sort tuples are then read from it, not through the
+    joins of the earlier ranks.
     """
     checkpoint_dir(df.sparkSession)
     names = [o.column for o in order]
-    tuples = df.select(*names).distinct().orderBy(*[o.expr() for o in order])
+    tuples = (df if base is None else base).select(*names).distinct().orderBy(*[o.expr() for o in order])
     tuples = tuples.checkpoint(eager=True)
     positioned = tuples.select(
         *names, F.spark_partition_id().alias("_part"),

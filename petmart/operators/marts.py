@@ -157,9 +157,9 @@ def report_product_quality(product_sales: DataFrame) -> DataFrame:
     ranked = dense_rank(base, [desc("avg_rating", nulls_first=False), desc("total_units_sold")],
                         "rating_rank_desc")
     ranked = dense_rank(ranked, [asc("avg_rating", nulls_first=True), desc("total_units_sold")],
-                        "rating_rank_asc")
+                        "rating_rank_asc", base)
     ranked = dense_rank(ranked, [desc("total_reviews", nulls_first=False), desc("total_units_sold")],
-                        "reviews_rank")
+                        "reviews_rank", base)
     corr = rating_sales_correlation(base).select("rating_sales_correlation")
     return ranked.crossJoin(F.broadcast(corr)).select(
         "product_key", "product_name", "product_category", "product_brand", "avg_rating",

@@ -207,3 +207,11 @@ def sales_view(star: Star) -> DataFrame:
         "store_city", "store_country", "supplier_key", "supplier_name", "supplier_country",
         F.year("sale_date").alias("calendar_year"), F.month("sale_date").alias("calendar_month"),
         F.trunc("sale_date", "month").alias("month_start"))
+
+
+def category_sales(star: Star) -> DataFrame:
+    """Each dated sale with its month and product category: the sales view of jobs that need no more."""
+    return (star.dated_fact()
+            .join(star.dim_products.select("product_key", "product_category"), "product_key")
+            .select("product_category", F.trunc("sale_date", "month").alias("month_start"),
+                    "sale_quantity", "sale_total_price"))

@@ -13,7 +13,6 @@ Each source folder gets its own store under the session's work folder.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,10 +26,9 @@ from petmart.operators import star as star_ops
 from petmart.operators.keys import add_natural_keys
 from petmart.operators.staging import stage
 from petmart.operators.star import STAR_TABLES, Star
-from petmart.plans.ingest import landing_lines, load_landing
-from petmart.session import work_dir
-from petmart.sinks.store import TableStore, new_version
-from petmart.sources.tables import read_raw_sales
+from petmart.plans.ingest import RAW_TABLE, landing_lines, load_landing
+from petmart.sinks.store import TableStore, new_version, store_for
+from petmart.sources.tables import read_raw_sales, table_version
 
 MART_TABLES = tuple(mart_ops.MART_SORT_KEYS)
 
@@ -47,12 +45,6 @@ class InvariantViolation(AssertionError):
     """A finished build broke one of the laws a correct build keeps."""
 
 
-def store_for(spark: SparkSession, source_dir: str, kind: str) -> TableStore:
-    """The table store of one source folder: ``<work dir>/<kind>-<digest of the folder>``."""
-    digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    return TableStore(spark, f"{work_dir(spark)}/{kind}-{digest}")
-
-
 def _counts(spark: SparkSession, tables: Mapping[str, DataFrame], name_col: str = "table_name",
             count_col: str = "row_count") -> DataFrame:
     # One small aggregate per table, unioned; over stored Parquet each count reads footers only.
@@ -66,7 +58,7 @@ def _counts(spark: SparkSession, tables: Mapping[str, DataFrame], name_col: str
 
 # The first job: the star schema.
 
-def write_star(store: TableStore, keyed: DataFrame) -> dict[str, str]:
+def write_star(store: TableStore, keyed: DataFrame, built_from: str | None = None) -> dict[str, str]:
     """Store the keyed staging table, then the five entity dimensions, calendar and fact.
 
     Dimensions and the fact are built from the stored staging table, and the
@@ -87,28 +79,30 @@ def write_star(store: TableStore, keyed: DataFrame) -> dict[str, str]:
         stored_dims[entity] = spark.read.parquet(paths[name])
     paths["dim_dates"] = store.write("dim_dates", star_ops.dim_dates(staged), version=version)
     paths["fact_sales"] = store.write("fact_sales", star_ops.fact_sales(staged, stored_dims), version=version)
-    store.commit(paths)
+    store.commit(paths, built_from=built_from)
     return paths
 
 
 def published_star(store: TableStore) -> Star:
-    return Star(*[store.read(name) for name in STAR_TABLES])
+    return Star(*store.read_all(STAR_TABLES))
 
 
 def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and publish the seven star tables; one row count per table plus the raw table."""
     store = store_for(spark, source_dir, "warehouse")
+    built_from = table_version(spark, source_dir, "mock_data")
     raw = read_raw_sales(spark, source_dir)
-    write_star(store, add_natural_keys(stage(raw)))
+    write_star(store, add_natural_keys(stage(raw)), built_from)
     star = published_star(store)
     return _counts(spark, {"mock_data": raw, **star.tables()})
 
 
 def ensure_star(spark: SparkSession, source_dir: str) -> Star:
-    """The published star of ``source_dir``, building it first when none is published."""
+    """The published star of ``source_dir``, built anew if there is none or its raw table has changed."""
     store = store_for(spark, source_dir, "warehouse")
-    if not store.has(STAR_TABLES):
-        write_star(store, add_natural_keys(stage(read_raw_sales(spark, source_dir))))
+    built_from = table_version(spark, source_dir, "mock_data")
+    if not store.has(STAR_TABLES, built_from):
+        write_star(store, add_natural_keys(stage(read_raw_sales(spark, source_dir))), built_from)
     return published_star(store)
 
 
@@ -146,7 +140,7 @@ def check_contract(tables: Mapping[str, DataFrame], sort_keys: Mapping[str, Sequ
 
 
 def publish_sorted_tables(store: TableStore, tables: Mapping[str, DataFrame],
-                          sort_keys: Mapping[str, Sequence[str]]) -> dict[str, str]:
+                          sort_keys: Mapping[str, Sequence[str]], built_from: str | None = None) -> dict[str, str]:
     """Write each table sorted by its key, check it, then commit them all together.
 
     Column types are checked from the schemas before anything is written. The
@@ -163,28 +157,40 @@ def publish_sorted_tables(store: TableStore, tables: Mapping[str, DataFrame],
     paths = {name: store.write(name, df, sort_key=sort_keys[name], version=version)
              for name, df in tables.items()}
     check_contract({name: store.spark.read.parquet(path) for name, path in paths.items()}, sort_keys)
-    store.commit(paths, sort_keys)
+    store.commit(paths, sort_keys, built_from=built_from)
     return paths
 
 
+def _star_version(spark: SparkSession, source_dir: str) -> str:
+    return store_for(spark, source_dir, "warehouse").published()["fact_sales"].paths[0]
+
+
 def write_marts(spark: SparkSession, source_dir: str) -> TableStore:
     star = ensure_star(spark, source_dir)
     store = store_for(spark, source_dir, "marts")
-    publish_sorted_tables(store, mart_ops.build_marts(star), mart_ops.MART_SORT_KEYS)
+    publish_sorted_tables(store, mart_ops.build_marts(star), mart_ops.MART_SORT_KEYS,
+                          built_from=_star_version(spark, source_dir))
     return store
 
 
 def mart_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the six marts from the published star and publish them sorted; their row counts."""
     store = write_marts(spark, source_dir)
-    return _counts(spark, {name: store.read(name) for name in MART_TABLES})
+    return _counts(spark, dict(zip(MART_TABLES, store.read_all(MART_TABLES))))
 
 
-def ensure_marts(spark: SparkSession, source_dir: str) -> TableStore:
+def published_marts(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The six marts as stored.
+
+    They are built first if none was ever published or the star has changed
+    since. A mart missing from a published set is an error.
+    """
+    ensure_star(spark, source_dir)
     store = store_for(spark, source_dir, "marts")
-    if not store.has(MART_TABLES):
-        store = write_marts(spark, source_dir)
-    return store
+    versions = {mart.built_from for mart in store.published().values()}
+    if versions != {_star_version(spark, source_dir)}:
+        write_marts(spark, source_dir)
+    return dict(zip(MART_TABLES, store.read_all(MART_TABLES)))
 
 
 def publish_sorted(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -205,16 +211,14 @@ def publish_contract(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def audit_published(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each published mart with the row total read back from storage."""
-    store = ensure_marts(spark, source_dir)
-    return _counts(spark, {name: store.read(name) for name in MART_TABLES}, count_col="total_rows")
+    return _counts(spark, published_marts(spark, source_dir), count_col="total_rows")
 
 
 def audit_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows of the raw table, the seven star tables and the six marts."""
     star = ensure_star(spark, source_dir)
-    marts = ensure_marts(spark, source_dir)
     return _counts(spark, {"mock_data": read_raw_sales(spark, source_dir), **star.tables(),
-                           **{name: marts.read(name) for name in MART_TABLES}})
+                           **published_marts(spark, source_dir)})
 
 
 # Audits of a finished build.
@@ -249,13 +253,13 @@ def invariant_checks(star: Star, marts: Mapping[str, DataFrame], raw: DataFrame)
     unresolved = (fact.where(F.col("date_key").isNotNull()).select("date_key")
                   .join(star.dim_dates.select("date_key"), "date_key", "left_anti"))
     checks.append(_scalar_check("dates_resolve", unresolved, F.count(F.lit(1)) == 0))
-    revenue = dated.agg(money_sum("sale_total_price").alias("fact_revenue"),
+    revenue = dated.agg(F.coalesce(money_sum("sale_total_price"), F.lit(0)).alias("fact_revenue"),
                         F.sum("sale_quantity").cast("bigint").alias("fact_units"))
     gaps = None
     for name, column in (("report_product_sales", "total_revenue"), ("report_customer_sales", "total_spent"),
                          ("report_store_sales", "total_revenue"), ("report_supplier_sales", "total_revenue"),
-                         ("report_time_sales", "total_revenue")):
-        m = marts[name].agg(F.sum(F.col(column).cast("decimal(18,2)")).alias("mart_revenue"),
+                         ("report_time_sales", "total_revenue"), ("report_product_quality", "total_revenue")):
+        m = marts[name].agg(F.coalesce(F.sum(F.col(column).cast("decimal(18,2)")), F.lit(0)).alias("mart_revenue"),
                             F.count(F.lit(1)).alias("mart_rows"))
         ok = m.crossJoin(revenue).select(
             (F.abs(F.col("mart_revenue") - F.col("fact_revenue")) <= F.col("mart_rows") * F.lit(0.01)).alias("ok"))
@@ -274,9 +278,8 @@ def invariant_checks(star: Star, marts: Mapping[str, DataFrame], raw: DataFrame)
 def star_invariants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Audit the published star and marts; fails the run when a law is broken."""
     star = ensure_star(spark, source_dir)
-    marts = ensure_marts(spark, source_dir)
     raw = read_raw_sales(spark, source_dir)
-    rows = invariant_checks(star, {name: marts.read(name) for name in MART_TABLES}, raw).collect()
+    rows = invariant_checks(star, published_marts(spark, source_dir), raw).collect()
     broken = sorted(r["check_name"] for r in rows if not r["passed"])
     if broken:
         raise InvariantViolation(f"broken build laws: {', '.join(broken)}")
@@ -295,7 +298,8 @@ def combined_raw_keyed(spark: SparkSession, source_dir: str) -> tuple[DataFrame,
     quarantine). Existing rows are staged strictly, as in the first job.
     """
     raw = read_raw_sales(spark, source_dir)
-    landed, _ = load_landing(spark, landing_lines(spark, source_dir), strict=False)
+    landed, _ = load_landing(landing_lines(spark, source_dir), strict=False,
+                             store=store_for(spark, source_dir, "landing"))
     top = raw.agg(F.coalesce(F.max(ROW_ID), F.lit(0)).alias("_top"))
     shifted = (landed.crossJoin(F.broadcast(top))
                .withColumn(ROW_ID, (F.col(ROW_ID) + F.col("_top")).cast("bigint")).drop("_top")
@@ -314,6 +318,48 @@ def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return _counts(spark, {"raw_rows": raw_rows, **star.tables()})
 
 
+# From delivered files to marts.
+
+def build_landed_star(spark: SparkSession, source_dir: str) -> Star:
+    """Build and publish the star of the stored raw table of landed sales; values that do not parse become NULL."""
+    landed = store_for(spark, source_dir, "landing").read(RAW_TABLE)
+    store = store_for(spark, source_dir, "landed-warehouse")
+    write_star(store, add_natural_keys(stage(landed, strict=False)))
+    return published_star(store)
+
+
+def build_landed_marts(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """Build and publish the six marts of the stored star of landed sales."""
+    star = published_star(store_for(spark, source_dir, "landed-warehouse"))
+    store = store_for(spark, source_dir, "landed-marts")
+    publish_sorted_tables(store, mart_ops.build_marts(star), mart_ops.MART_SORT_KEYS)
+    return dict(zip(MART_TABLES, store.read_all(MART_TABLES)))
+
+
+def landing_to_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the delivered files, build the star, then the marts; rows and revenue of each stored table.
+
+    Each of the three steps reads only what the one before it published, so
+    they can also run as applications of their own, and a failed step leaves
+    every earlier table readable.
+    """
+    raw, _ = load_landing(landing_lines(spark, source_dir), strict=False,
+                          store=store_for(spark, source_dir, "landing"))
+    star = build_landed_star(spark, source_dir)
+    marts = build_landed_marts(spark, source_dir)
+    revenue_columns = {"fact_sales": "sale_total_price", **dict.fromkeys(MART_TABLES, "total_revenue"),
+                       "report_customer_sales": "total_spent"}
+    result = None
+    for name, df in {RAW_TABLE: raw, **star.tables(), **marts}.items():
+        revenue = F.lit(None)
+        if name in revenue_columns:
+            revenue = F.coalesce(F.sum(F.col(revenue_columns[name]).cast("decimal(18,2)")), F.lit(0))
+        row = df.agg(F.count(F.lit(1)).alias("row_count"), revenue.cast("double").alias("revenue")).select(
+            F.lit(name).alias("table_name"), "row_count", "revenue")
+        result = row if result is None else result.unionByName(row)
+    return result
+
+
 # Physical layout of the fact.
 
 def fact_by_year_layout(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petmart.operators import analytics, estimates, graph, models
+from petmart.operators import analytics, estimates, graph, history, models
 from petmart.operators import star as star_ops
 from petmart.operators.keys import add_natural_keys
 from petmart.operators.staging import staged_columns_sql
@@ -14,11 +14,13 @@ from petmart.sources.tables import read_raw_sales
 
 
 def approx_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return estimates.approx_customers_by_month(star_ops.sales_view(star_from_source(spark, source_dir)))
+    fact = star_from_source(spark, source_dir).dated_fact()
+    return estimates.approx_customers_by_month(
+        fact.select("customer_key", F.trunc("sale_date", "month").alias("month_start")))
 
 
 def approx_sale_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return estimates.approx_sale_quantiles(star_ops.sales_view(star_from_source(spark, source_dir)))
+    return estimates.approx_sale_quantiles(star_ops.category_sales(star_from_source(spark, source_dir)))
 
 
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -52,7 +54,11 @@ def rating_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
-    view = star_ops.sales_view(star_from_source(spark, source_dir))
+    view = star_ops.category_sales(star_from_source(spark, source_dir))
     monthly = view.groupBy("product_category", "month_start").agg(
         F.sum(F.coalesce(F.col("sale_quantity"), F.lit(0))).alias("units"))
     return models.demand_forecast(monthly)
+
+
+def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.customer_history(keyed_sales(spark, source_dir))

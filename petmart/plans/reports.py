@@ -118,7 +118,7 @@ def sales_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def category_share_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.category_share_by_month(star_ops.sales_view(star_from_source(spark, source_dir)))
+    return analytics.category_share_by_month(star_ops.category_sales(star_from_source(spark, source_dir)))
 
 
 def customer_rfm(spark: SparkSession, source_dir: str) -> DataFrame:

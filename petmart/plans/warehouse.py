@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from petmart.operators import star as star_ops
 from petmart.operators.keys import add_natural_keys
 from petmart.operators.staging import stage
-from petmart.operators.star import Star, build_star
+from petmart.operators.star import Star
+from petmart.plans.build import ensure_star
 from petmart.sources.tables import read_raw_sales
 
 
@@ -17,8 +18,8 @@ def keyed_sales(spark: SparkSession, source_dir: str, strict: bool = True) -> Da
 
 
 def star_from_source(spark: SparkSession, source_dir: str) -> Star:
-    """The star schema defined over the raw sales of ``source_dir`` (lazy)."""
-    return build_star(keyed_sales(spark, source_dir))
+    """The stored star schema of the raw sales of ``source_dir``, up to date with them."""
+    return ensure_star(spark, source_dir)
 
 
 def stage_sales(spark: SparkSession, source_dir: str) -> DataFrame:

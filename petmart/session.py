@@ -57,11 +57,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession) -> str:
-    """Root folder for stored tables: ``petmart.work.dir`` or a folder beside the checkpoints."""
+    """Root folder for stored tables: ``petmart.work.dir`` or a folder beside the checkpoints.
+
+    Both settings name a lasting folder, so one application finds the tables
+    that an earlier one published. (The context's own checkpoint folder is a
+    new one in each application.)
+    """
     configured = spark.conf.get(WORK_CONF, None)
     if configured:
         return configured.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/petmart-work"
+    shared = spark.conf.get(CHECKPOINT_CONF, None) or checkpoint_dir(spark)
+    return shared.rstrip("/") + "/petmart-work"
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:

@@ -9,6 +9,10 @@ set readable and complete, and a rerun writes a new set instead of patching
 the old one. Spark's output committer moves files into place only when a
 write job succeeds, so a failed write leaves no visible rows.
 
+A commit can also append: its folders then join those already current. A
+commit may record the version of the data its tables were built from, by which
+a later run tells whether they are still up to date.
+
 Old versions are left in place; pruning them is a retention decision for
 whoever owns the storage.
 """
@@ -16,19 +20,25 @@ whoever owns the storage.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import uuid
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from petmart.session import work_dir
+
 COMMITS = "_commits"
 
 _COMMIT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType(), False),
     T.StructField("path", T.StringType(), False),
     T.StructField("sort_key", T.ArrayType(T.StringType()), True),
+    T.StructField("built_from", T.StringType(), True),
+    T.StructField("appended", T.BooleanType(), False),
 ])
 
 
@@ -36,6 +46,14 @@ class NotPublished(LookupError):
     """A table was asked for that no commit of the store names."""
 
 
+@dataclass(frozen=True)
+class Published:
+    """The current folders of a table and the version of the data they were built from."""
+
+    paths: tuple[str, ...]
+    built_from: str | None
+
+
 def new_version() -> str:
     """A version id that sorts in creation order."""
     now = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
@@ -68,11 +86,13 @@ class TableStore:
         return path
 
     def commit(self, paths: Mapping[str, str], sort_keys: Mapping[str, Sequence[str]] | None = None,
-               version: str | None = None) -> str:
-        """Make the written folders the current version of their tables, all at once."""
+               version: str | None = None, built_from: str | None = None, append: bool = False) -> str:
+        """Make the written folders current, all at once: in place of their tables' earlier
+        folders or, with ``append``, beside them."""
         sort_keys = sort_keys or {}
         version = version or new_version()
-        rows = [(name, path, list(sort_keys.get(name, ())) or None) for name, path in paths.items()]
+        rows = [(name, path, list(sort_keys.get(name, ())) or None, built_from, append)
+                for name, path in paths.items()]
         (self.spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1)
          .write.mode("errorifexists").parquet(f"{self.root}/{COMMITS}/commit={version}"))
         return version
@@ -85,27 +105,34 @@ class TableStore:
                 return None
             raise
 
-    def current_paths(self) -> dict[str, str]:
-        """Table name -> folder of its latest committed version (one small row per table)."""
+    def published(self) -> dict[str, Published]:
+        """What is current of each table (a few short rows per commit)."""
         commits = self._commits()
         if commits is None:
             return {}
-        latest = (commits.groupBy("table_name")
-                  .agg(F.max_by("path", F.col("commit")).alias("path")))
-        return {r["table_name"]: r["path"] for r in latest.collect()}
-
-    def has(self, names: Sequence[str]) -> bool:
-        current = self.current_paths()
-        return all(n in current for n in names)
-
-    def path(self, name: str) -> str:
-        current = self.current_paths()
-        if name not in current:
-            raise NotPublished(f"no committed version of {name} under {self.root}")
-        return current[name]
+        replaced = F.max(F.when(~F.col("appended"), F.col("commit"))).over(Window.partitionBy("table_name"))
+        current = (commits.withColumn("_replaced", replaced)
+                   .where(F.col("_replaced").isNull() | (F.col("commit") >= F.col("_replaced")))
+                   .groupBy("table_name")
+                   .agg(F.sort_array(F.collect_list("path")).alias("paths"),
+                        F.max_by("built_from", "commit").alias("built_from")))
+        return {r["table_name"]: Published(tuple(r["paths"]), r["built_from"]) for r in current.collect()}
+
+    def has(self, names: Sequence[str], built_from: str | None = None) -> bool:
+        """Whether all tables are published and, if a version is given, were built from it."""
+        current = self.published()
+        return all(n in current and built_from in (None, current[n].built_from) for n in names)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return self.read_all([name])[0]
+
+    def read_all(self, names: Sequence[str]) -> list[DataFrame]:
+        """Several tables as of one moment; a table that is not published is an error."""
+        current = self.published()
+        missing = sorted(set(names) - set(current))
+        if missing:
+            raise NotPublished(f"no committed version of {', '.join(missing)} under {self.root}")
+        return [self.spark.read.parquet(*current[n].paths) for n in names]
 
     def read_in_stored_order(self, name: str) -> DataFrame:
         """The table's rows with ``position`` = 1-based place in stored order.
@@ -124,3 +151,9 @@ class TableStore:
         offsets = counts.select("_file", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
         return (located.join(F.broadcast(offsets), "_file")
                 .select((F.col("_offset") + F.col("_row") + 1).cast("bigint").alias("position"), *cols))
+
+
+def store_for(spark: SparkSession, source_dir: str, kind: str) -> TableStore:
+    """The table store of one source folder: ``<work dir>/<kind>-<digest of the folder>``."""
+    digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    return TableStore(spark, f"{work_dir(spark)}/{kind}-{digest}")

@@ -109,13 +109,12 @@ def number_records(loaded: DataFrame) -> DataFrame:
             .drop("_local", "_offset"))
 
 
-def load_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(raw table of well-formed records, quarantined records).
+def split_records(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parsed records as (raw table of the well-formed, quarantine of the others).
 
     The raw table has source_row_id and the 50 raw text columns; the
-    quarantine has file_name, first_line, field_count and the raw text.
+    quarantine has file_name, first_line, record_no, field_count and the raw text.
     """
-    parsed = parsed_records(lines)
     good = number_records(parsed.where(F.col("well_formed")))
     raw = good.select(ROW_ID, *as_raw_columns(good))
     bad = parsed.where(~F.col("well_formed")).select(

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import types as T
 
 from petmart.model import RAW_COLUMNS
-from petmart.plans.ingest import MalformedRecord, files_to_load, load_landing
+from petmart.plans.ingest import MalformedRecord, files_to_load, load_landing, load_remaining
+from petmart.sinks.store import TableStore
 
 LINES = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("arrived_at", T.TimestampType()),
@@ -31,7 +32,7 @@ def good_deliveries():
 
 
 def test_records_numbered_by_file_then_record(spark):
-    raw, bad = load_landing(spark, lines(spark, good_deliveries()), strict=True, store=False)
+    raw, bad = load_landing(lines(spark, good_deliveries()), strict=True)
     got = [(r["source_row_id"], r["id"], r["customer_first_name"], r["customer_last_name"])
            for r in raw.orderBy("source_row_id").collect()]
     assert got == [(1, "a1", None, "Ann"),          # unquoted empty field is NULL
@@ -41,7 +42,7 @@ def test_records_numbered_by_file_then_record(spark):
 
 
 def test_an_empty_first_field_is_null(spark):
-    raw, bad = load_landing(spark, lines(spark, [("in/a.csv", T1, [HEADER, ",Ann,Lee" + REST])]), strict=True, store=False)
+    raw, bad = load_landing(lines(spark, [("in/a.csv", T1, [HEADER, ",Ann,Lee" + REST])]), strict=True)
     assert [(r["id"], r["customer_first_name"]) for r in raw.collect()] == [(None, "Ann")]
     assert bad.count() == 0
 
@@ -52,17 +53,51 @@ def test_strict_load_reports_first_malformed_record(spark):
         ("in/e.csv", T1, [HEADER, "e1"]),
     ]
     with pytest.raises(MalformedRecord, match="in/d.csv at line 2"):
-        load_landing(spark, lines(spark, deliveries), strict=True, store=False)
+        load_landing(lines(spark, deliveries), strict=True)
 
 
 def test_lenient_load_quarantines_malformed_records(spark):
     deliveries = good_deliveries() + [("in/d.csv", T1, [HEADER, "d1,too,few", "d2,x,y" + REST])]
-    raw, bad = load_landing(spark, lines(spark, deliveries), strict=False, store=False)
+    raw, bad = load_landing(lines(spark, deliveries), strict=False)
     assert sorted(r["id"] for r in raw.collect()) == ["a1", "d2", "x1", "x2"]
     assert [(r["file_name"], r["first_line"], r["record_no"], r["field_count"]) for r in bad.collect()] == [
         ("in/d.csv", 2, 1, 3)]
 
 
+ATTEMPTS = ("attempt_id long, file_name string, started_at timestamp, finished_at timestamp, status string, "
+            "records_loaded long, message string")
+
+
+def test_remaining_files_load_once_each(spark, scratch):
+    store = TableStore(spark, scratch)
+    attempts = spark.createDataFrame([
+        (1, "in/a.csv", T1, T1, "loaded", 1, None), (2, "in/b.csv", T1, None, "running", None, None)], ATTEMPTS)
+    delivered = good_deliveries() + [("in/d.csv", T1, [HEADER, "d1,too,few", "d2,x,y" + REST])]
+    files, log = load_remaining(store, lines(spark, delivered), attempts)
+    assert sorted(r["file_name"] for r in files.collect()) == ["in/b.csv", "in/c.csv", "in/d.csv"]
+    assert sorted(tuple(r) for r in log.collect()) == [
+        ("in/b.csv", 2, "loaded", 2, 0), ("in/c.csv", 1, "loaded", 0, 0), ("in/d.csv", 1, "loaded", 1, 1)]
+    assert load_remaining(store, lines(spark, delivered), attempts)[1].count() == 0
+
+    later = delivered + [("in/e.csv", T2, [HEADER, "e1,x,y" + REST])]
+    _, log = load_remaining(store, lines(spark, later), attempts)
+    assert [tuple(r) for r in log.collect()] == [("in/e.csv", 1, "loaded", 1, 0)]
+    stored = store.read("raw_sales").orderBy("source_row_id").collect()
+    assert [(r["source_row_id"], r["id"]) for r in stored] == [(1, "x1"), (2, "x2"), (3, "d2"), (4, "e1")]
+
+
+def test_a_stopped_load_leaves_nothing_and_is_repeated(spark, scratch, monkeypatch):
+    store = TableStore(spark, scratch)
+    none = spark.createDataFrame([], ATTEMPTS)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(TableStore, "commit", lambda *a, **k: (_ for _ in ()).throw(KeyboardInterrupt()))
+        with pytest.raises(KeyboardInterrupt):
+            load_remaining(store, lines(spark, good_deliveries()), none)
+    assert store.published() == {}
+    assert load_remaining(store, lines(spark, good_deliveries()), none)[1].count() == 3
+    assert store.read("raw_sales").count() == 3
+
+
 def test_files_to_load_after_failed_and_stopped_attempts(spark):
     delivered = lines(spark, good_deliveries())
     attempts = spark.createDataFrame([
