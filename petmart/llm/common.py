@@ -45,6 +45,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def random_share(df: DataFrame, rows: int) -> DataFrame:
+    """About ``rows`` random rows of ``df``, or all if it has no more.
+
+    Every task draws its own share, so what is drawn in total stays the same
+    however many tasks there are; sorting for the first ``rows`` would gather
+    that many from each task.
+    """
+    total = df.count()
+    return df if total <= rows else df.sample(rows / total, seed=7)
+
+
 class WordIds(dict):
     """Numbers words (bytes) in the order of first sight and keeps their 64-bit hashes.
 

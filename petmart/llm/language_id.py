@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from petmart.llm.common import others, unpacked
+from petmart.llm.common import others, random_share, unpacked
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -123,14 +123,15 @@ def softmax(scores: np.ndarray) -> np.ndarray:
 
 
 def train(docs: DataFrame, sample_docs: int = 4000, windows_per_doc: int = 4, epochs: int = 4) -> Network | None:
-    """A network trained on ``text`` and ``lang`` of at most ``sample_docs`` rows of ``docs``.
+    """A network trained on ``text`` and ``lang`` of about ``sample_docs`` rows of ``docs``.
 
-    The sample is picked by a hash of the text, up to ``windows_per_doc``
-    windows spread over each. Rows without text or language are not used; None
-    if no rows are left.
+    The rows are a random share of all labelled ones, all of them if there are
+    no more than ``sample_docs``, with up to ``windows_per_doc`` windows spread
+    over each text. Only these windows leave the tasks. Rows without text or
+    language are not used; None if no rows are left.
     """
     labelled = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select("text", "lang")
-    chosen = labelled.orderBy(F.xxhash64("text"), "lang").limit(sample_docs)
+    chosen = random_share(labelled, sample_docs)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
