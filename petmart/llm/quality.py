@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from petmart.llm.common import random_share
+
 FEATURES = ("words", "word_length", "upper", "digit", "punctuation", "symbol", "space", "distinct_words",
             "repeated_next", "top_word", "distinct_lines", "line_words")
 BINS, PAIR_BINS = 32, 8
@@ -136,14 +138,18 @@ class AdditiveModel:
 
 
 def train(described: DataFrame, labels: DataFrame, sample_docs: int = 20_000) -> AdditiveModel | None:
-    """A model of ``labels`` (doc_id, quality 0 or 1) from at most ``sample_docs`` described texts.
+    """A model of ``labels`` (doc_id, quality 0 or 1), trained on about ``sample_docs`` of them.
 
-    The sample is picked by a hash of the id. Labels that are neither 0 nor 1
-    are not used; None if no labelled text is left.
+    The labels are a random share, all of them if there are no more than
+    ``sample_docs``. A document drawn more than once counts once, with the mean
+    of its labels; of several texts under one doc_id, one is used. Labels that
+    are neither 0 nor 1 are not used; None if no labelled text is left.
     """
-    known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("double").alias("target"))
-    sample = (described.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "target").limit(sample_docs)
-              .select("features", "target").toPandas())
+    usable = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "quality")
+    known = random_share(usable, sample_docs).groupBy("doc_id").agg(F.avg("quality").alias("target"))
+    sample = (described.join(known, "doc_id")
+              .groupBy("doc_id").agg(F.min("features").alias("features"), F.first("target").alias("target"))
+              .orderBy("doc_id").toPandas())
     if sample.empty:
         return None
     return AdditiveModel.fit(np.stack(sample["features"]), sample["target"].to_numpy())

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from petmart.llm import language_id, lm_scoring, quality
+from petmart.llm.common import random_share
 from tests.llm.texts import documents, random_rows
 
 SYLLABLES = {"aa": "ka no mi ra to shi", "bb": "der ung sch lich ein zen", "cc": "ción que los ado ña mente"}
@@ -49,6 +50,25 @@ def test_quality_of_unseen_texts(spark):
     assert {r.score for r in quality.score(described, None).collect()} == {0.5}
 
 
+def test_models_learn_from_a_share_of_many_rows_and_from_repeated_labels(spark):
+    rows = [(text, lang) for lang in SYLLABLES for text in sentences(lang, 200, 4)]
+    network = language_id.train(spark.createDataFrame(rows, "text string, lang string"), sample_docs=300)
+    found = language_id.identify(documents(spark, list(enumerate(sentences("bb", 40, 5)))), network).collect()
+    assert sum(r.lang_pred == "bb" for r in found) >= 38
+
+    texts = [(i, "plain words of a text" if i % 2 else "$$$ !!! $$$") for i in range(600)]
+    described = quality.describe(documents(spark, [*texts, texts[1], texts[1]]))
+    labels = spark.createDataFrame([*[(i, i % 2) for i in range(600)], *[(1, 1)] * 200], "doc_id long, quality long")
+    model = quality.train(described, labels, sample_docs=400)
+    assert all((r.score >= 0.5) == bool(r.doc_id % 2) for r in quality.score(described, model).collect())
+
+
+def test_a_random_share_is_about_as_large_as_asked_for_or_everything(spark):
+    rows = spark.range(0, 20_000, 1, 50)
+    assert 800 < random_share(rows, 1000).count() < 1200
+    assert random_share(rows, 20_000).count() == 20_000
+
+
 def split(text: str | None) -> list[str]:
     return [w.decode() for w in (text or "").encode().lower().split()] + ["<end>"]
 
