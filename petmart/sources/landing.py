@@ -14,9 +14,8 @@ Everything runs as Spark built-ins:
   tokens do not cover its whole text, or whose field count is not 50, is
   malformed.
 
-Windows here are per file, which the CSV format itself requires (quote state
-runs through a file); files are bounded in size, and different files run in
-parallel.
+Running sums are taken inside blocks of lines and carried from block to block
+in a small table, so one large file is read by many tasks.
 """
 
 from __future__ import annotations
@@ -28,10 +27,13 @@ from petmart.model import RAW_COLUMNS, ROW_ID
 from petmart.operators.ordering import prefix_sum
 
 # One CSV field and the comma before it (a record gets one more in front, so that
-# an empty first field is matched too): a quoted field with doubled quotes inside, or an unquoted run without commas or quotes. Possessive
-# quantifiers keep the matcher linear on fields of many kilobytes.
+# an empty first field is matched too): a quoted field with doubled quotes inside,
+# or an unquoted run without commas or quotes. Possessive quantifiers keep the
+# matcher linear on fields of many kilobytes.
 FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,"]*+)'
 FIELD_COUNT = len(RAW_COLUMNS)
+#: Lines, or records, of a file that one task counts through.
+BLOCK_LINES = 100_000
 
 
 def first_deliveries(lines: DataFrame) -> DataFrame:
@@ -45,16 +47,28 @@ def first_deliveries(lines: DataFrame) -> DataFrame:
     return lines.join(first, ["file_name", "arrived_at"], "left_semi")
 
 
-def records(lines: DataFrame) -> DataFrame:
+def records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """One row per CSV record of each file: file_name, arrived_at, record_index (0 = header),
     first_line, text."""
-    per_file = Window.partitionBy("file_name", "arrived_at").orderBy("line_no")
-    quotes = F.length("line") - F.length(F.regexp_replace("line", '"', ""))
-    marked = (lines
-              .withColumn("_q", F.sum(quotes).over(per_file.rowsBetween(Window.unboundedPreceding, 0)))
-              .withColumn("_end", (F.col("_q") % 2 == 0).cast("int"))
-              .withColumn("record_index", F.coalesce(
-                  F.sum("_end").over(per_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
+    file, block = ["file_name", "arrived_at"], ["file_name", "arrived_at", "_block"]
+    in_block = Window.partitionBy(*block).orderBy("line_no")
+    quotes = F.coalesce(F.length("line") - F.length(F.regexp_replace("line", '"', "")), F.lit(0))
+    counted = (lines.withColumn("_block", F.floor(F.col("line_no") / block_lines))
+               .withColumn("_quotes", F.sum(quotes).over(in_block.rowsBetween(Window.unboundedPreceding, 0))))
+
+    # How many records end in a block depends on whether it starts inside quotes.
+    earlier = Window.partitionBy(*file).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (counted.groupBy(*block)
+              .agg(F.max("_quotes").alias("_total"), F.count_if(F.col("_quotes") % 2 == 0).alias("_even"),
+                   F.count_if(F.col("_quotes") % 2 == 1).alias("_odd"))
+              .withColumn("_open", F.coalesce(F.sum("_total").over(earlier), F.lit(0)) % 2)
+              .withColumn("_ends", F.when(F.col("_open") == 0, F.col("_even")).otherwise(F.col("_odd")))
+              .withColumn("_before", F.coalesce(F.sum("_ends").over(earlier), F.lit(0)))
+              .select(*block, "_open", "_before"))
+    marked = (counted.join(starts, block)
+              .withColumn("_end", ((F.col("_quotes") + F.col("_open")) % 2 == 0).cast("int"))
+              .withColumn("record_index", F.col("_before") + F.coalesce(
+                  F.sum("_end").over(in_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
     grouped = marked.groupBy("file_name", "arrived_at", "record_index").agg(
         F.min("line_no").alias("first_line"),
         F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("_lines"))
@@ -95,18 +109,20 @@ def as_raw_columns(parsed: DataFrame) -> list:
     return [F.col("fields")[i].alias(c) for i, c in enumerate(RAW_COLUMNS)]
 
 
-def number_records(loaded: DataFrame) -> DataFrame:
+def number_records(loaded: DataFrame, block_records: int = BLOCK_LINES) -> DataFrame:
     """Add source_row_id = 1..N by file_name (binary order), then record order.
 
-    Per-file counts are prefix-summed in file order without a global
-    window; each file then numbers its own records.
+    Each block of a file's records is numbered by itself and shifted by the
+    number of records in earlier blocks and files.
     """
-    counts = loaded.groupBy("file_name").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = prefix_sum(counts, ["file_name"], "_n", "_offset").select("file_name", "_offset")
-    local = F.row_number().over(Window.partitionBy("file_name").orderBy("record_no"))
-    return (loaded.withColumn("_local", local).join(offsets, "file_name")
+    block = ["file_name", "_block"]
+    loaded = loaded.withColumn("_block", F.floor(F.col("record_no") / block_records))
+    counts = loaded.groupBy(*block).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = prefix_sum(counts, block, "_n", "_offset").select(*block, "_offset")
+    local = F.row_number().over(Window.partitionBy(*block).orderBy("record_no"))
+    return (loaded.withColumn("_local", local).join(offsets, block)
             .withColumn(ROW_ID, (F.col("_offset") + F.col("_local")).cast("bigint"))
-            .drop("_local", "_offset"))
+            .drop("_local", "_offset", "_block"))
 
 
 def split_records(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,6 +1,7 @@
 """Batch ingest of delivered CSV lines: parsing, numbering, quarantine and the strict stop."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import types as T
@@ -8,6 +9,7 @@ from pyspark.sql import types as T
 from petmart.model import RAW_COLUMNS
 from petmart.plans.ingest import MalformedRecord, files_to_load, load_landing, load_remaining
 from petmart.sinks.store import TableStore
+from petmart.sources import landing
 
 LINES = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("arrived_at", T.TimestampType()),
@@ -47,6 +49,33 @@ def test_an_empty_first_field_is_null(spark):
     assert bad.count() == 0
 
 
+def test_records_are_the_same_however_a_file_is_cut_into_blocks(spark):
+    # Made-up text: quotes open and close at random, so blocks start inside and outside of them.
+    rng = random.Random(5)
+    texts = ["".join(rng.choices('ab,"', weights=[4, 4, 2, 1], k=rng.randint(0, 12))) for _ in range(300)]
+    delivered = lines(spark, [("in/a.csv", T1, texts), ("in/b.csv", T1, texts[::-1])])
+    want = set()
+    for name, own in (("in/a.csv", texts), ("in/b.csv", texts[::-1])):
+        held, first, index = [], 1, 0
+        for n, text in enumerate(own, start=1):
+            held.append(text)
+            if "".join(held).count('"') % 2 == 0 or n == len(own):
+                want.add((name, index, first, "\n".join(held)))
+                held, first, index = [], n + 1, index + 1
+    for block_lines in (1, 7, 1000):
+        found = landing.records(delivered, block_lines).drop("arrived_at").collect()
+        assert len(found) == len(want)
+        assert {tuple(r) for r in found} == want
+
+
+def test_row_ids_have_no_gaps_however_a_file_is_cut_into_blocks(spark):
+    records = [(name, n) for name in ("b", "a") for n in range(1, 40) if n % 4]
+    loaded = spark.createDataFrame(records, "file_name string, record_no long")
+    numbered = landing.number_records(loaded, block_records=5).orderBy("source_row_id").collect()
+    assert [(r.file_name, r.record_no) for r in numbered] == sorted(records)
+    assert [r.source_row_id for r in numbered] == list(range(1, len(records) + 1))
+
+
 def test_strict_load_reports_first_malformed_record(spark):
     deliveries = good_deliveries() + [
         ("in/d.csv", T1, [HEADER, "d1,too,few", "d2,x,y" + REST]),
