@@ -3,19 +3,20 @@
 Training counts the words and word pairs of the corpus. Counts are quantised
 to levels on a logarithmic scale, and an n-gram of level q is entered into a
 Bloom filter q times, once per level. Probing level 1, 2, ... until one is
-missing gives the level back; a false hit can only raise it. The filter is
-broadcast, and a text's probability comes from such probes alone: a pair's
-share of its first word's count, smoothed by the share of the second word.
+missing gives the level back; a false hit can only raise it. A text's
+probability comes from such probes: a pair's share of its first word's count,
+smoothed by the share of the second word.
 
 Tasks count n-grams in chunks of words and ship them packed, dealt into buckets
 by the leading bits of their hashes. The owner of a bucket adds up the counts
-and builds the bucket's own segment of the filter. The filter is as large as
-the n-grams need; beyond ``max_filter_bytes`` each segment is folded in half
-until it fits, which keeps every n-gram and makes false hits likelier.
-
-The unigram baseline uses exact counts. Words that make up a large enough
-share of the corpus are broadcast (there can only be a bounded number of
-these); the other words of each text are joined with the word counts.
+and builds the bucket's own segment of the filter, as large as its n-grams
+need. The filter grows with the corpus, so no worker holds all of it: texts are
+scored in chunks that send each distinct n-gram once to the owner of its
+bucket, which probes its segment and sends the levels back.
+
+The unigram baseline uses exact counts, which the owners send along. Words that
+make up a large enough share of the corpus are broadcast instead (there can
+only be a bounded number of these).
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,42 +80,19 @@ def _segment(hashes: np.ndarray, levels: np.ndarray) -> np.ndarray:
     return np.packbits(held, bitorder="little")
 
 
-@dataclass
-class CountFilter:
-    """The filter of one kind of n-gram: all segments joined, with each one's start and size in bits."""
-
-    bits: np.ndarray
-    starts: np.ndarray
-    sizes: np.ndarray
-    bucket_bits: int
-    least: int
-
-    @classmethod
-    def join(cls, segments: dict[int, bytes], n_bits: int, least: int, max_bytes: int) -> CountFilter:
-        parts = {b: np.frombuffer(s, dtype=np.uint8) for b, s in segments.items()}
-        while sum(map(len, parts.values())) > max_bytes and any(len(p) > 8 for p in parts.values()):
-            parts = {b: p[: len(p) // 2] | p[len(p) // 2:] if len(p) > 8 else p for b, p in parts.items()}
-        empty = np.zeros(8, dtype=np.uint8)
-        every = [parts.get(b, empty) for b in range(1 << n_bits)]
-        sizes = np.array([len(p) * 8 for p in every], dtype=np.uint64)
-        return cls(np.concatenate(every), np.concatenate([[0], np.cumsum(sizes)[:-1]]).astype(np.uint64),
-                   sizes, n_bits, least)
-
-    def counts(self, hashes: np.ndarray) -> np.ndarray:
-        """Each n-gram's quantised count, by probing one level after the other."""
-        bucket = (hashes >> np.uint64(64 - self.bucket_bits)).astype(np.int64)
-        found, left, level = np.zeros(len(hashes), dtype=np.int64), np.arange(len(hashes)), 1
-        while len(left):
-            place, step = _probes(hashes[left], level)
-            start, mask = self.starts[bucket[left]], self.sizes[bucket[left]] - np.uint64(1)
-            for _ in range(PROBES):
-                at = (place & mask) + start
-                hit = np.flatnonzero(self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1)
-                left, step, start, mask = left[hit], step[hit], start[hit], mask[hit]
-                place = place[hit] + step
-            found[left] = level
-            level += 1
-        return _count_of(found, self.least)
+def _held_levels(segment: bytes, top: int, hashes: np.ndarray) -> np.ndarray:
+    """The level of each n-gram in a segment, by probing levels 1..``top``, the highest one entered."""
+    held = np.frombuffer(segment, dtype=np.uint8)
+    mask = np.uint64(len(held) * 8 - 1)
+    found, left = np.zeros(len(hashes), dtype=np.uint8), np.arange(len(hashes))
+    for level in range(1, top + 1):
+        place, step = _probes(hashes[left], level)
+        for _ in range(PROBES):
+            at = place & mask
+            hit = np.flatnonzero(held[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1)
+            left, step, place = left[hit], step[hit], place[hit] + step[hit]
+        found[left] = level
+    return found
 
 
 # Counting ------------------------------------------------------------------
@@ -179,117 +158,187 @@ def _total(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return hashes[first], np.add.reduceat(counts, first)
 
 
+COUNTED = ("bucket int, kind tinyint, segment binary, top int, total bigint, "
+           "hashes binary, counts binary, levels binary")
+
+
 def _sum_bucket(rows: pd.DataFrame) -> pd.DataFrame:
-    """One bucket's filter segment and, for words, its exact counts."""
+    """One bucket's filter segment with its highest level and, for words, their exact counts and levels."""
     kind, bucket = int(rows["kind"].iloc[0]), int(rows["bucket"].iloc[0])
     hashes, counts = _total(rows)
     least = LEAST_PAIR if kind == PAIR else 1
     enough = counts >= least
-    segment = _segment(hashes[enough], _level(counts[enough], least)).tobytes()
-    exact = (hashes.tobytes(), counts.tobytes()) if kind == WORD else (b"", b"")
-    return pd.DataFrame([(bucket, kind, segment, *exact)], columns=["bucket", "kind", "segment", "hashes", "counts"])
+    levels = _level(counts[enough], least)
+    segment, top = _segment(hashes[enough], levels).tobytes(), int(levels.max(initial=0))
+    exact = (b"", b"", b"")
+    if kind == WORD:
+        exact = hashes.tobytes(), counts.tobytes(), _held_levels(segment, top, hashes).tobytes()
+    return pd.DataFrame([(bucket, kind, segment, top, counts.sum(), *exact)],
+                        columns=["bucket", "kind", "segment", "top", "total", "hashes", "counts", "levels"])
 
 
-def _unpack_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for hashes, counts in zip(batch.column(0), batch.column(1), strict=True):
-            yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(hashes.as_py(), np.int64)),
-                                              pa.array(np.frombuffer(counts.as_py(), np.int64))], ["word", "count"])
+def _frequent(total: int, max_common: int):
+    """Packed word counts to the words that each make up 1/``max_common`` of all tokens."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in zip(*batch.columns, strict=True):
+                hashes, counts, levels = (np.frombuffer(c.as_py(), t) for c, t in zip(row, "qqB", strict=True))
+                often = counts * max_common >= total
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes[often]), pa.array(counts[often]), pa.array(levels[often].astype(np.int16))],
+                    ["word", "count", "level"])
+
+    return run
 
 
 @dataclass
-class Model:
-    """What scoring needs on every worker, and the exact word counts as a table."""
+class Words:
+    """What every worker needs: the size of the corpus, and its common words by hash with their counts and levels."""
 
-    words: CountFilter
-    pairs: CountFilter
     total: int
     distinct: int
     common: np.ndarray
-    common_counts: np.ndarray
-    word_counts: DataFrame | None
+    counts: np.ndarray
+    levels: np.ndarray
 
+    def places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each word is common, and where the common ones are."""
+        at = np.searchsorted(self.common, hashes)
+        known = at < len(self.common)
+        known[known] = self.common[at[known]] == hashes[known]
+        return known, at[known]
 
-def train(texts: DataFrame, max_filter_bytes: int = 256 << 20, max_common: int = 4_000_000) -> Model:
+
+@dataclass
+class Model:
+    """The corpus's words, and the table of filter segments and exact word counts by bucket."""
+
+    words: Words
+    buckets: DataFrame
+    bucket_bits: int
+
+
+def train(texts: DataFrame, max_common: int = 4_000_000) -> Model:
     """Count the ``text`` column of all rows and build the filter.
 
     At most ``max_common`` words can each make up 1/``max_common`` of all
-    tokens; these are the ones whose exact counts are broadcast.
+    tokens; these are the ones whose counts are broadcast.
     """
     bits = bucket_bits(texts)
-    summed = stored(
-        texts.select("text").mapInArrow(_count_ngrams(bits), PACKED).groupBy("bucket", "kind")
-        .applyInPandas(_sum_bucket, "bucket int, kind tinyint, segment binary, hashes binary, counts binary"),
-        "ngram-counts")
-    word_counts = stored(summed.where(F.col("kind") == WORD).select("hashes", "counts")
-                         .mapInArrow(_unpack_counts, "word bigint, count bigint"), "word-counts")
-    sums = word_counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
-    common = word_counts.where(F.col("count") * max_common >= sums["n"]).toPandas()
-    order = np.argsort(common["word"].to_numpy().view(np.uint64))
-    segments: dict[int, dict[int, bytes]] = {WORD: {}, PAIR: {}}
-    for row in summed.select("bucket", "kind", "segment").toLocalIterator():
-        segments[row["kind"]][row["bucket"]] = bytes(row["segment"])
-    return Model(CountFilter.join(segments[WORD], bits, 1, max_filter_bytes // 4),
-                 CountFilter.join(segments[PAIR], bits, LEAST_PAIR, max_filter_bytes * 3 // 4),
-                 int(sums["n"]), int(sums["v"]), common["word"].to_numpy().view(np.uint64)[order],
-                 common["count"].to_numpy()[order], word_counts)
+    buckets = stored(texts.select("text").mapInArrow(_count_ngrams(bits), PACKED).groupBy("bucket", "kind")
+                     .applyInPandas(_sum_bucket, COUNTED), "ngram-counts")
+    words = buckets.where(F.col("kind") == WORD)
+    total, distinct = (int(n or 0) for n in words.agg(F.sum("total"), F.sum(F.octet_length("hashes")) / 8).first())
+    common = (words.select("hashes", "counts", "levels")
+              .mapInArrow(_frequent(total, max_common), "word bigint, count bigint, level smallint").toPandas())
+    hashes = common["word"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    return Model(Words(total, distinct, hashes[order], common["count"].to_numpy(np.int64)[order],
+                       common["level"].to_numpy(np.uint8)[order]), buckets, bits)
 
 
 # Scoring -------------------------------------------------------------------
 
 
-def _score_texts(shared, smoothing: float):
-    """Rows (row, text) to each text's sums over common words, its other words, and its model score."""
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (row, text) to chunks: the rows, the texts' lengths in words, all words as numbers, and the words' hashes.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model: Model = shared.value
-        scale = model.total + 0.5 * (model.distinct + 1)
-        ids, known = WordIds(), np.empty((0, 4))
-
-        def look_up(hashes: np.ndarray) -> np.ndarray:
-            """For new words: whether common, the baseline's term, the smoothed share, the filter's count."""
-            at = np.searchsorted(model.common, hashes)
-            at[at == len(model.common)] = 0
-            common = model.common[at] == hashes if len(model.common) else np.zeros(len(hashes), dtype=bool)
-            exact = np.where(common, model.common_counts[at], 0) if len(model.common) else np.zeros(len(hashes))
-            rough = model.words.counts(hashes)
-            return np.stack([common, np.where(common, np.log10((exact + 0.5) / scale), 0.0),
-                             (rough + 0.5) / scale, rough], axis=1)
-
-        def score_part(rows: pa.Array, numbers: list[np.ndarray]) -> pa.RecordBatch:
-            nonlocal known
-            known = np.concatenate([known, look_up(ids.hashes(slice(len(known), None)))])
-            lengths = np.array([len(n) for n in numbers])
-            starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
-            word = np.concatenate(numbers)
-            before = np.concatenate([[0], word[:-1]])
-            before[starts] = ids[END]
-            common, base, share, _ = known[word].T
-            seen = known[before, 3]
-            paired = np.minimum(model.pairs.counts(pair_hashes(ids.hashes(before), ids.hashes(word))), seen)
-            scores = np.log10((paired + smoothing * share) / (seen + smoothing))
-            # Every other word of a text once, with the times it occurs there.
-            rest = np.flatnonzero(common == 0)
-            keys, times = np.unique(np.repeat(np.arange(len(numbers)), lengths)[rest] * len(ids) + word[rest],
-                                    return_counts=True)
-            offsets = pa.array(np.searchsorted(keys, np.arange(len(numbers) + 1) * len(ids)), pa.int32())
-            return pa.RecordBatch.from_arrays(
-                [rows, pa.array(lengths), pa.array(np.add.reduceat(common, starts).astype(np.int64)),
-                 pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(scores, starts)),
-                 pa.ListArray.from_arrays(offsets, pa.array(ids.hashes(keys % len(ids)).view(np.int64))),
-                 pa.ListArray.from_arrays(offsets, pa.array(times.astype(np.int64)))],
-                ["row", "n_tokens", "n_common", "common_score", "score", "words", "times"])
+    Word 0 of each chunk is the end token.
+    """
+    for batch in batches:
+        ids, numbers, first, held = WordIds(), [], 0, 0
+        for i, text in enumerate(batch.column(1)):
+            if not numbers:
+                ids.number([END])
+            numbers.append(ids.number(tokens(text.as_py())))
+            held += len(numbers[-1])
+            if held >= CHUNK_WORDS or i == batch.num_rows - 1:
+                packed = (np.array([len(n) for n in numbers]), np.concatenate(numbers).astype(np.int32), ids.hashes())
+                rows = pa.ListArray.from_arrays(pa.array([0, len(numbers)], pa.int32()),
+                                                batch.column(0).slice(first, len(numbers)))
+                yield pa.RecordBatch.from_arrays([rows, *(pa.array([p.tobytes()], pa.binary()) for p in packed)],
+                                                 ["rows", "lengths", "numbers", "hashes"])
+                ids, numbers, first, held = WordIds(), [], i + 1, 0
+
+
+def _unpacked_chunk(lengths: bytes, numbers: bytes, hashes: bytes) -> tuple[np.ndarray, ...]:
+    """A chunk's text lengths and starts, its words' hashes, and at each place the word, the one before and the pair."""
+    lengths, word, hashes = (np.frombuffer(*p) for p in ((lengths, np.int64), (numbers, np.int32), (hashes, np.uint64)))
+    starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
+    before = np.concatenate([[0], word[:-1]])
+    before[starts] = 0
+    return lengths, starts, hashes, word, before, pair_hashes(hashes[before], hashes[word])
+
+
+def _ask(shared, bits: int):
+    """Chunks to the n-grams whose counts they need, in order of their hashes and dealt into buckets."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbers, first, held = [], 0, 0
-            for i, text in enumerate(batch.column(1)):
-                numbers.append(ids.number(tokens(text.as_py())))
-                held += len(numbers[-1])
-                if held >= CHUNK_WORDS or i == batch.num_rows - 1:
-                    yield score_part(batch.column(0).slice(first, len(numbers)), numbers)
-                    numbers, first, held = [], i + 1, 0
-                    if ids.full:
-                        ids, known = WordIds(), np.empty((0, 4))
+            for chunk, *packed in zip(*batch.columns, strict=True):
+                _, _, hashes, _, _, pairs = _unpacked_chunk(*(p.as_py() for p in packed))
+                rare = hashes[~shared.value.places(hashes)[0]]
+                rows = [(bucket, kind, chunk.as_py(), keys[at].tobytes())
+                        for kind, keys in ((WORD, np.sort(rare)), (PAIR, np.unique(pairs))) if len(keys)
+                        for bucket, at in bucket_slices(keys, bits)]
+                kinds = (pa.int32(), pa.int8(), pa.int64(), pa.binary())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)],
+                    ["bucket", "kind", "chunk", "asked"])
+
+    return run
+
+
+def _answer(questions: pa.Table, owned: pa.Table) -> pa.Table:
+    """The levels and, for words, the exact counts of all n-grams asked for in one bucket."""
+    asked = questions["asked"].to_pylist()
+    hashes = np.frombuffer(b"".join(asked), np.uint64)
+    levels, counts = np.zeros(len(hashes), np.uint8), np.zeros(len(hashes), np.int64)
+    for own in owned.to_pylist():
+        levels = _held_levels(own["segment"], own["top"], hashes)
+        if own["kind"] == WORD:
+            known = np.frombuffer(own["hashes"], np.uint64)
+            at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+            counts = np.where(known[at] == hashes, np.frombuffer(own["counts"], np.int64)[at], 0)
+    ends = np.cumsum([len(a) // 8 for a in asked], dtype=np.int64)[:-1]
+    word = pa.compute.equal(questions["kind"], WORD).to_pylist()
+    return pa.table({
+        "chunk": questions["chunk"], "kind": questions["kind"], "bucket": questions["bucket"],
+        "levels": pa.array([p.tobytes() for p in np.split(levels, ends)][:len(asked)], pa.binary()),
+        "counts": pa.array([p.tobytes() if w else b"" for p, w in zip(np.split(counts, ends), word)], pa.binary())})
+
+
+def _score_chunk(shared, smoothing: float):
+    """A chunk and the answers to its questions to its texts' numbers of words and scores."""
+
+    def run(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        words: Words = shared.value
+        lengths, starts, hashes, word, before, pairs = _unpacked_chunk(
+            *(chunk[c][0].as_py() for c in ("lengths", "numbers", "hashes")))
+        answers = answers.sort_by("bucket")
+
+        def answered(kind: int, column: str, dtype: type) -> np.ndarray:
+            """Buckets are leading bits, so answers in their order are in the order of the hashes."""
+            return np.frombuffer(b"".join(answers.filter(pa.compute.equal(answers["kind"], kind))[column].to_pylist()), dtype)
+
+        common, at = words.places(hashes)
+        rare = np.flatnonzero(~common)
+        rare = rare[np.argsort(hashes[rare])]
+        exact, level = np.empty(len(hashes), np.int64), np.empty(len(hashes), np.int64)
+        exact[common], level[common] = words.counts[at], words.levels[at]
+        exact[rare], level[rare] = answered(WORD, "counts", np.int64), answered(WORD, "levels", np.uint8)
+
+        scale = words.total + 0.5 * (words.distinct + 1)
+        rough = _count_of(level, 1)
+        seen = rough[before]
+        pair_counts = _count_of(answered(PAIR, "levels", np.uint8), LEAST_PAIR)
+        paired = np.minimum(pair_counts[np.unique(pairs, return_inverse=True)[1]], seen)
+        sums = (lengths, np.add.reduceat((exact > 0).astype(np.int64)[word], starts),
+                np.add.reduceat(np.log10((exact + 0.5) / scale)[word], starts),
+                np.add.reduceat(np.log10((paired + smoothing * ((rough + 0.5) / scale)[word]) / (seen + smoothing)), starts))
+        return pa.table([chunk["chunk"], *(pa.array([s]) for s in sums)],
+                        ["chunk", "n_tokens", "n_known", "base_score", "score"])
 
     return run
 
@@ -305,27 +354,21 @@ def score(docs: DataFrame, model: Model, smoothing: float = 1000.0) -> DataFrame
     replaced, other columns pass through.
     """
     docs = docs.drop("n_tokens", "n_known", "train_tokens", "base_score", "score")
-    spark = docs.sparkSession
-    table, model.word_counts = model.word_counts, None
-    shared = spark.sparkContext.broadcast(model)
-    model.word_counts = table
+    shared = docs.sparkSession.sparkContext.broadcast(model.words)
     rows = docs.select(others(docs, "text").alias("row"), "text")
     row_type = rows.schema["row"].dataType.simpleString()
-    scored = rows.mapInArrow(_score_texts(shared, smoothing), f"row {row_type}, n_tokens bigint, n_common bigint, "
-                             "common_score double, score double, words array<bigint>, times array<bigint>")
-    # Stored, the row numbers stay what they are for both uses below.
-    scored = stored(scored.withColumn("row_no", F.monotonically_increasing_id()), "text-scores")
-
-    scale = model.total + 0.5 * (model.distinct + 1)
-    count = F.coalesce("count", F.lit(0))
-    rare = (scored.select("row_no", F.explode(F.arrays_zip("words", "times")).alias("w"))
-            .select("row_no", F.col("w.words").alias("word"), F.col("w.times").alias("times"))
-            .join(table, "word", "left")
-            .groupBy("row_no").agg(
-                F.sum(F.col("times") * F.log10((count + 0.5) / scale)).alias("rare_score"),
-                F.sum(F.when(count > 0, F.col("times")).otherwise(0)).alias("n_rare")))
-    return scored.join(rare, "row_no", "left").select(
-        *unpacked(docs.drop("text"), "row"), "n_tokens",
-        (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        F.lit(model.total).cast("long").alias("train_tokens"),
-        (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"), "score")
+    chunks = rows.mapInArrow(_chunks, f"rows array<{row_type}>, lengths binary, numbers binary, hashes binary")
+    # Stored, the chunk numbers stay what they are for all uses below.
+    chunks = stored(chunks.withColumn("chunk", F.monotonically_increasing_id()), "text-chunks")
+    packed = chunks.select("chunk", "lengths", "numbers", "hashes")
+
+    answers = (packed.mapInArrow(_ask(shared, model.bucket_bits), "bucket int, kind tinyint, chunk bigint, asked binary")
+               .groupBy("bucket", "kind").cogroup(model.buckets.groupBy("bucket", "kind"))
+               .applyInArrow(_answer, "chunk bigint, kind tinyint, bucket int, levels binary, counts binary"))
+    sums = packed.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+        _score_chunk(shared, smoothing), "chunk bigint, n_tokens array<bigint>, n_known array<bigint>, "
+        "base_score array<double>, score array<double>")
+    scored = chunks.select("chunk", "rows").join(sums, "chunk").select(
+        F.inline(F.arrays_zip("rows", "n_tokens", "n_known", "base_score", "score")))
+    return scored.select(*unpacked(docs.drop("text"), "rows"), "n_tokens", "n_known",
+                         F.lit(model.words.total).cast("long").alias("train_tokens"), "base_score", "score")

@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from petmart.llm import language_id, lm_scoring, quality
@@ -97,3 +98,18 @@ def test_word_order_that_was_learned_is_likelier(spark):
     scores = {r.doc_id: (r.score, r.base_score) for r in lm_scoring.score(asked, model).collect()}
     assert scores[1][0] > scores[2][0]
     assert scores[1][1] == pytest.approx(scores[2][1])
+
+
+def test_a_full_filter_segment_gives_no_level_above_the_highest_entered():
+    hashes = np.arange(1, 1000, dtype=np.uint64) << np.uint64(40)
+    assert set(lm_scoring._held_levels(b"\xff" * 64, 5, hashes)) == {5}
+
+
+def test_filter_segments_grow_with_the_ngrams_and_tell_seen_from_unseen():
+    hashes = lm_scoring.mix(np.arange(400_000, dtype=np.uint64))
+    seen, unseen = np.split(hashes, 2)
+    levels = np.arange(len(seen)) % 4 + 1
+    segment = lm_scoring._segment(seen, levels).tobytes()
+    found = lm_scoring._held_levels(segment, 4, seen)
+    assert (found >= levels).all() and (found == levels).mean() > 0.98
+    assert (lm_scoring._held_levels(segment, 4, unseen) == 0).mean() > 0.98
