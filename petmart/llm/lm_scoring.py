@@ -40,8 +40,6 @@ WORD, PAIR = 0, 1
 
 #: Filter bits for each entered level, hash functions, and growth of the count from one level to the next.
 BITS_PER_ENTRY, PROBES, STEP = 12, 6, 1.5
-#: Pairs seen less often are left to the smoothing.
-LEAST_PAIR = 2
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -53,13 +51,13 @@ def pair_hashes(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(0x9FB21C651E98DF25) + word)
 
 
-def _level(counts: np.ndarray, least: int) -> np.ndarray:
-    return 1 + np.floor(np.log(counts / least) / np.log(STEP) + 1e-9).astype(np.int64)
+def _level(counts: np.ndarray) -> np.ndarray:
+    return 1 + np.floor(np.log(counts) / np.log(STEP) + 1e-9).astype(np.int64)
 
 
-def _count_of(level: np.ndarray, least: int) -> np.ndarray:
+def _count_of(level: np.ndarray) -> np.ndarray:
     """The smallest count of a level; 0 for level 0."""
-    return np.where(level > 0, least * STEP ** (level - 1.0), 0.0)
+    return np.where(level > 0, STEP ** (level - 1.0), 0.0)
 
 
 def _probes(hashes: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
@@ -166,10 +164,8 @@ def _sum_bucket(rows: pd.DataFrame) -> pd.DataFrame:
     """One bucket's filter segment with its highest level and, for words, their exact counts and levels."""
     kind, bucket = int(rows["kind"].iloc[0]), int(rows["bucket"].iloc[0])
     hashes, counts = _total(rows)
-    least = LEAST_PAIR if kind == PAIR else 1
-    enough = counts >= least
-    levels = _level(counts[enough], least)
-    segment, top = _segment(hashes[enough], levels).tobytes(), int(levels.max(initial=0))
+    levels = _level(counts)
+    segment, top = _segment(hashes, levels).tobytes(), int(levels.max(initial=0))
     exact = (b"", b"", b"")
     if kind == WORD:
         exact = hashes.tobytes(), counts.tobytes(), _held_levels(segment, top, hashes).tobytes()
@@ -330,9 +326,9 @@ def _score_chunk(shared, smoothing: float):
         exact[rare], level[rare] = answered(WORD, "counts", np.int64), answered(WORD, "levels", np.uint8)
 
         scale = words.total + 0.5 * (words.distinct + 1)
-        rough = _count_of(level, 1)
+        rough = _count_of(level)
         seen = rough[before]
-        pair_counts = _count_of(answered(PAIR, "levels", np.uint8), LEAST_PAIR)
+        pair_counts = _count_of(answered(PAIR, "levels", np.uint8))
         paired = np.minimum(pair_counts[np.unique(pairs, return_inverse=True)[1]], seen)
         sums = (lengths, np.add.reduceat((exact > 0).astype(np.int64)[word], starts),
                 np.add.reduceat(np.log10((exact + 0.5) / scale)[word], starts),

@@ -113,3 +113,12 @@ def test_filter_segments_grow_with_the_ngrams_and_tell_seen_from_unseen():
     found = lm_scoring._held_levels(segment, 4, seen)
     assert (found >= levels).all() and (found == levels).mean() > 0.98
     assert (lm_scoring._held_levels(segment, 4, unseen) == 0).mean() > 0.98
+
+
+def test_a_pair_seen_once_is_likelier_than_one_never_seen(spark):
+    model = lm_scoring.train(documents(spark, [(1, "red fox"), (2, "blue owl")]))
+    scores = {r.doc_id: r.score for r in lm_scoring.score(
+        documents(spark, [(1, "red fox"), (2, "red owl")]), model, smoothing=1.0).collect()}
+    # The texts differ in one pair, and all words but the end token occur once among 6 tokens.
+    share = 1.5 / (6 + 0.5 * 6)
+    assert scores[1] - scores[2] == pytest.approx(math.log10((1 + share) / share))
