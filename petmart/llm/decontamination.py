@@ -15,10 +15,12 @@ the question's word shingles and the answer's words must be in the passage.
 
 from __future__ import annotations
 
+import string
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +33,25 @@ OVERLAP = 0.8
 CANDIDATE_SHARE = 0.6
 K1, B = 1.2, 0.75
 BLOCK_ITEMS = 64
+ASCII_MARKS = string.punctuation.encode()
+
+
+def _bare(word: bytes) -> bytes:
+    """A word without the punctuation and symbols around it; a word of nothing else stays as it is."""
+    bare = word.strip(ASCII_MARKS)
+    if bare and (bare[0] > 127 or bare[-1] > 127):
+        text = bare.decode("utf-8", "surrogatepass")
+        start, end = 0, len(text)
+        while start < end and category(text[start])[0] in "PS":
+            start += 1
+        while start < end and category(text[end - 1])[0] in "PS":
+            end -= 1
+        bare = text[start:end].encode("utf-8", "surrogatepass")
+    return bare or word
 
 
 def words_of(text: str | None) -> list[bytes]:
-    return (text or "").encode("utf-8", "surrogatepass").lower().split()
+    return [_bare(w) for w in (text or "").encode("utf-8", "surrogatepass").lower().split()]
 
 
 def _shingles(words: list[bytes]) -> set[tuple[bytes, ...]]:
@@ -171,7 +188,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, max_index_words: int = 2_0
     """(doc_id, item_id, score, question_overlap, answer_overlap) of each item found in a text.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns
-    are ignored. A-Z are lower-cased; words are runs without ASCII white space.
+    are ignored. A-Z are lower-cased; words are runs without ASCII white space,
+    compared without the punctuation around them.
     An item counts as found when at least 0.8 of its question's five-word
     shingles and of its answer's words lie in one passage. Items with fewer
     than five words (NULL and empty ones too) are never found. Repeated rows

@@ -72,3 +72,12 @@ def test_leaked_items_are_found_and_clean_texts_are_not(spark):
         assert sorted(r.doc_id for r in kept.collect()) == sorted(d for d, _ in rows if d not in (800, 801))
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
     assert decontamination.drop_leaks(docs.limit(0), benchmark).count() == 0
+
+
+def test_a_short_answer_is_found_with_punctuation_around_its_words(spark):
+    question = ITEM.split("\n")[0]
+    benchmark = spark.createDataFrame([(1, f"{question}?\nthe old Ilse")], "item_id long, text string")
+    # The characters around the words are made up for the test.
+    docs = documents(spark, [(1, f"{question}\nthe old Ilse.&&&"), (2, f"«{question}» “the old Ilse”…"), (3, f"{question}\nthe old Varn")])
+    assert {r.doc_id for r in decontamination.find_leaks(docs, benchmark).collect()} == {1, 2}
+    assert [r.doc_id for r in decontamination.drop_leaks(docs, benchmark).collect()] == [3]
