@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petmart.llm import (
-    bpe, decontamination, exact_dedup, language_id, line_dedup, lm_scoring, quality, simhash, substring_dedup, warc,
+    bpe, collocations, decontamination, exact_dedup, language_id, line_dedup, lm_scoring, piece_bpe, quality,
+    resampling, simhash, substring_dedup, warc,
 )
 from petmart.llm.common import stored
 from petmart.session import new_run_dir
@@ -92,16 +93,37 @@ def read_tokenizer(folder: str | None = None) -> str:
         return file.read()
 
 
-def token_round_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per document: its number of tokens, and digests of its token ids and of the text decoded from them."""
-    tokenizer = read_tokenizer()
-    decoded = bpe.decode_texts(bpe.encode_texts(_documents(spark, source_dir), tokenizer), tokenizer)
+def _token_digests(decoded: DataFrame) -> DataFrame:
     return decoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def token_round_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: its number of tokens, and digests of its token ids and of the text decoded from them."""
+    tokenizer = read_tokenizer()
+    return _token_digests(bpe.decode_texts(bpe.encode_texts(_documents(spark, source_dir), tokenizer), tokenizer))
+
+
+def piece_round_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """As ``token_round_trips``, with the SentencePiece vocabulary in the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    return _token_digests(piece_bpe.decode_texts(piece_bpe.encode_texts(_documents(spark, source_dir), model), model))
+
+
+def target_like_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: how much its words are like the benchmark's, and its place if it is among the quarter drawn."""
+    drawn = resampling.resample(_documents(spark, source_dir), read_table(spark, source_dir, "benchmark"), percent=25)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per language: the 2000 phrases whose words most belong together."""
+    return collocations.mine_collocations(read_table(spark, source_dir, "documents"))
+
+
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every benchmark item found in a document, with the overlaps that prove it."""
     return decontamination.find_leaks(_documents(spark, source_dir), read_table(spark, source_dir, "benchmark"))
