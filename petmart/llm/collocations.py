@@ -8,26 +8,29 @@ in the text. An interval also lies inside that of the same phrase without its
 last word, so one index serves extensions to the left and to the right.
 
 Phrases end at punctuation and are at most a few words long, so the rows are
-sorted by that many words only. Counts are summed across shards by Spark; a
-shard sends each phrase once, however often it occurs there.
+sorted by that many words only. A shard sends each phrase once, and Spark sums
+the counts across shards. Phrases of three words and more are enumerated only
+where both shorter phrases in them turned out frequent over all shards, since no
+other can be: each shard gets the numbers of its own intervals back.
 """
 
 from __future__ import annotations
 
 import string
-from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from petmart.llm.common import stored
 
 #: Words of text that one index covers.
-SHARD_WORDS = 4_000_000
+SHARD_WORDS = 2_000_000
 #: Phrases in one answer of a worker.
 ANSWER_ROWS = 200_000
 #: Phrases do not reach over these.
@@ -45,32 +48,41 @@ def stable_order(values: np.ndarray) -> np.ndarray:
     return (packed & 0xFFFFFFFF).astype(np.int32)
 
 
+def transform(words: np.ndarray, depth: int) -> np.ndarray:
+    """The word before each suffix of ``words``, the suffixes sorted by their first ``depth`` words."""
+    rows = np.arange(len(words), dtype=np.int32)
+    for ahead in reversed(range(depth)):
+        rows = rows[stable_order(np.roll(words, -ahead)[rows])]
+    return words[rows - 1]
+
+
 class PhraseIndex:
-    """An FM-index over numbered words, in which ``_BREAK`` ends a stretch of text."""
-
-    def __init__(self, words: np.ndarray, depth: int):
-        self.depth = depth
-        rows = np.arange(len(words), dtype=np.int32)
-        for ahead in reversed(range(depth)):
-            rows = rows[stable_order(np.roll(words, -ahead)[rows])]
-        self.transform = words[rows - 1]  # the word before each row's suffix
-
-    def phrases(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """For each length up to the depth: first words, the phrases (of the length before) that follow
-        them, counts, and which of the phrases hold no break."""
+    """Enumerates the phrases of an indexed text from its transform."""
+
+    def __init__(self, transformed: np.ndarray):
         # Row j continues in row follow[j]: the rows before which one word stands keep their order.
-        follow = stable_order(self.transform)
-        first = self.transform[follow]
-        rest = np.zeros(len(first), np.int32)
-        whole = np.ones(1, bool)
-        for _ in range(self.depth):
-            rest = rest[follow]
-            new = np.ones(len(first), bool)
-            new[1:] = (first[1:] != first[:-1]) | (rest[1:] != rest[:-1])
-            starts = np.flatnonzero(new)
-            whole = whole[rest[starts]] & (first[starts] != _BREAK)
-            yield first[starts], rest[starts], np.diff(starts, append=len(first)), whole
-            rest = np.cumsum(new, dtype=np.int32) - 1
+        self.follow = stable_order(transformed)
+        self.first = transformed[self.follow]
+
+    def phrases(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """All runs of ``length`` words: first row, numbers of the runs without the last and without the
+        first word (among the runs of that length), count."""
+        run = np.zeros(len(self.first), np.int32)
+        for _ in range(length):
+            without_last, without_first = run, run[self.follow]
+            new = np.ones(len(run), bool)
+            new[1:] = (self.first[1:] != self.first[:-1]) | (without_first[1:] != without_first[:-1])
+            run = np.cumsum(new, dtype=np.int32) - 1
+        starts = np.flatnonzero(new)
+        return starts, without_last[starts], without_first[starts], np.diff(starts, append=len(run))
+
+    def words_from(self, rows: np.ndarray, length: int) -> list[np.ndarray]:
+        """The first, second, ... word of the runs that start in ``rows``."""
+        found = []
+        for _ in range(length):
+            found.append(self.first[rows])
+            rows = self.follow[rows]
+        return found
 
 
 class _Numbers(dict):
@@ -103,46 +115,98 @@ class _Shard:
         self.texts.append(numbered[numbered >= 0])
         self.size += len(self.texts[-1])
 
-    def counts(self, depth: int) -> Iterator[pa.RecordBatch]:
-        """Each phrase of the shard once, and for each language the empty phrase, found at every word."""
-        words, langs = pa.array(self.words, pa.binary()).cast(pa.string()), pa.array(self.langs, pa.string())
-        phrases = None
-        for length, (first, rest, counts, whole) in enumerate(
-                PhraseIndex(np.concatenate(self.texts), depth).phrases(), start=1):
-            head = words.take(pa.array(first))
-            phrases = head if phrases is None else pc.binary_join_element_wise(head, phrases.take(pa.array(rest)), " ")
-            found = pa.table({"lang": langs.take(pa.array(first)), "phrase": phrases,
-                              "words": np.full(len(first), length, np.int32), "n": counts}).filter(pa.array(whole))
-            if length == 1:
-                total = found.group_by("lang").aggregate([("n", "sum")])
-                yield from pa.table({"lang": total["lang"], "phrase": [""] * len(total),
-                                     "words": np.zeros(len(total), np.int32), "n": total["n_sum"]}).to_batches()
-            yield from found.to_batches(ANSWER_ROWS)
+    def indexed(self, number: int, depth: int) -> pa.RecordBatch:
+        packed = transform(np.concatenate(self.texts), depth).tobytes()
+        return pa.RecordBatch.from_arrays(
+            [pa.array([number]), pa.array([self.langs]), pa.array([self.words], pa.list_(pa.binary())).cast(pa.list_(pa.string())),
+             pa.array([packed], pa.binary())], ["shard", "langs", "names", "packed"])
 
 
-def count_phrases(docs: DataFrame, max_words: int, least: int) -> DataFrame:
-    """(lang, phrase, words, n) of all phrases of up to ``max_words`` words found ``least`` times in a language.
-
-    The phrase of no words stands for all word occurrences.
-    """
+def index_shards(docs: DataFrame, depth: int) -> DataFrame:
+    """One row per shard of texts: its words, their languages and the transform."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
         shard = _Shard()
         for batch in batches:
             for text, lang in zip(batch.column("text"), batch.column("lang"), strict=True):
                 shard.add(text.as_py() or "", lang.as_py())
                 if shard.size >= SHARD_WORDS:
-                    yield from shard.counts(max_words)
-                    shard = _Shard()
+                    yield shard.indexed(number, depth)
+                    shard, number = _Shard(), number + 1
         if shard.texts:
-            yield from shard.counts(max_words)
+            yield shard.indexed(number, depth)
 
     known = docs.select("text", F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"))
-    counted = known.mapInArrow(run, "lang string, phrase string, words int, n long")
-    # A shard holds no phrase twice, so summing before the shuffle would find nothing to sum.
-    dealt = counted.repartition("lang", "phrase")
-    return (dealt.groupBy("lang", "phrase").agg(F.first("words").alias("words"), F.sum("n").alias("n"))
-            .where((F.col("n") >= least) | (F.col("words") == 0)))
+    return known.mapInArrow(run, "shard long, langs array<string>, names array<string>, packed binary")
+
+
+_COUNTS = "shard long, number int, lang string, phrase string, words int, n long"
+
+
+def _counts(shard: int, numbers: np.ndarray, langs: pa.Array, phrases: pa.Array, words: int, n: np.ndarray) -> pa.Table:
+    size = len(numbers)
+    return pa.table({"shard": np.full(size, shard), "number": numbers.astype(np.int32), "lang": langs, "phrase": phrases,
+                     "words": np.full(size, words, np.int32), "n": n.astype(np.int64)})
+
+
+def shard_phrases(shard: dict, length: int, frequent: np.ndarray | None = None) -> pa.Table:
+    """The phrases of ``length`` words in a shard; with ``frequent``, those whose parts of one word less all
+    have their numbers in it. The phrase of no words occurs at every word of a language."""
+    names, langs = (pa.array(shard[c], pa.string()) for c in ("names", "langs"))
+    index = PhraseIndex(np.frombuffer(shard["packed"], np.int32))
+    starts, without_last, without_first, n = index.phrases(max(length, 1))
+    numbers = np.arange(len(starts))
+    if frequent is not None:
+        known = np.zeros(len(index.first), bool)
+        known[frequent] = True
+        numbers = numbers[known[without_last] & known[without_first]]
+    words = index.words_from(starts[numbers], max(length, 1))
+    unbroken = np.all([w != _BREAK for w in words], axis=0)
+    numbers, words = numbers[unbroken], [w[unbroken] for w in words]
+    lang_of = langs.take(pa.array(words[0]))
+    if length == 0:
+        total = pa.table({"lang": lang_of, "n": n[numbers]}).group_by("lang").aggregate([("n", "sum")])
+        return _counts(shard["shard"], np.zeros(len(total)), total["lang"], pa.array([""] * len(total), pa.string()), 0,
+                       total["n_sum"].to_numpy())
+    phrases = pc.binary_join_element_wise(*[names.take(pa.array(w)) for w in words], " ")
+    return _counts(shard["shard"], numbers, lang_of, phrases, length, n[numbers])
+
+
+def count_phrases(docs: DataFrame, max_words: int, least: int) -> DataFrame:
+    """(lang, phrase, words, n) of all phrases of up to ``max_words`` words found ``least`` times in a language.
+
+    The phrase of no words stands for all word occurrences.
+    """
+    shards = stored(index_shards(docs, max_words), "phrase-indexes")
+
+    def short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                shard = batch.slice(row, 1).to_pylist()[0]
+                for length in range(min(max_words, 2) + 1):
+                    yield from shard_phrases(shard, length).to_batches(ANSWER_ROWS)
+
+    def longer(length: int):
+        def run(shard: pa.Table, frequent: pa.Table) -> pa.Table:
+            if not len(shard) or not len(frequent):
+                return _counts(0, np.empty(0), pa.array([], pa.string()), pa.array([], pa.string()), length, np.empty(0))
+            return shard_phrases(shard.to_pylist()[0], length, frequent["number"].to_numpy())
+        return run
+
+    # A shard has a phrase in one row at most, so one phrase brings no more rows than there are shards.
+    everywhere = Window.partitionBy("lang", "phrase")
+    enough = (F.col("total") >= least) | (F.col("words") == 0)
+
+    def summed(counts: DataFrame) -> DataFrame:
+        return stored(counts.withColumn("total", F.sum("n").over(everywhere)).where(enough), "phrase-counts")
+
+    levels = [summed(shards.mapInArrow(short, _COUNTS))]
+    for length in range(3, max_words + 1):
+        frequent = levels[-1].where(F.col("words") == length - 1).select("shard", "number")
+        pairs = shards.groupBy("shard").cogroup(frequent.groupBy("shard"))
+        levels.append(summed(pairs.applyInArrow(longer(length), _COUNTS)))
+    return reduce(DataFrame.unionByName, levels).groupBy("lang", "phrase", "words").agg(F.first("total").alias("n"))
 
 
 def _part(start: F.Column, words: F.Column) -> F.Column:
@@ -163,7 +227,7 @@ def mine_collocations(docs: DataFrame, max_words: int = 3, least: int = 10, cove
     score; ties go to the greater ``a``, then to the smaller phrase in byte
     order. NULL and empty texts hold no phrases; repeated rows count each time.
     """
-    counts = stored(count_phrases(docs, max_words, least), "phrase-counts")
+    counts = stored(count_phrases(docs, max_words, least), "frequent-phrases")
     found = counts.where("words >= 2").select("lang", "phrase", "words", F.col("n").alias("a"))
 
     # A longer phrase covers every run of its words; it is enough to look at those one word shorter and

@@ -20,7 +20,6 @@ import re
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -37,7 +36,7 @@ SPACE = "▁"
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 WORD = re.compile(f"{SPACE}*(?:[{_LETTERS}]+|[^{_LETTERS}{SPACE}\n]+)|{SPACE}+|\n")
 #: Words, and pairs of pieces, whose results a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 #: Texts in one answer of a worker; ids take more room than their text.
 ANSWER_ROWS = 1000
 
@@ -88,9 +87,15 @@ class PieceCodec:
             self.shorter[i] = next((s for s in starts if s is not None), -1)
         self.matches.make_automaton()
 
-        self.agree = Remembered(lambda pieces: self.merged("".join(self.text_of[i] for i in pieces)) == pieces)
+        #: Whether two pieces, numbered as one (``before * len(ids) + piece``), stay as they are side by side.
+        self.agree = Remembered(lambda pair: self._stays(*divmod(pair, len(ids))))
+        #: Whether a piece stays as it is by itself.
+        self.stays = Remembered(lambda piece: self._stays(piece))
         self.ids_of_word = Remembered(self._encode_word)
 
+    def _stays(self, *pieces: int) -> bool:
+        return self.merged("".join(self.text_of[i] for i in pieces)) == pieces
+
     def merged(self, text: str) -> tuple[int, ...]:
         """The encoding of a short text by its definition: merge the best-scored neighbours, the leftmost
         of equals, until none can be merged."""
@@ -112,13 +117,15 @@ class PieceCodec:
         longest = array("i", bytes(4 * size))
         for end, piece in self.matches.iter(text):
             longest[end + 1 - self.length[piece]] = piece  # longer matches end later
+        vocabulary = len(self.text_of)
         dead = bytearray(size // 8 + 1)  # one bit per position from which no encoding goes on
         ids: list[int] = []
         at = 0
         piece = longest[0] if size else -1
         while at < size:
             end = at + self.length[piece]
-            if not dead[end >> 3] >> (end & 7) & 1 and self.agree[(ids[-1], piece) if ids else (piece,)]:
+            if not dead[end >> 3] >> (end & 7) & 1 and (
+                    self.agree[ids[-1] * vocabulary + piece] if ids else self.stays[piece]):
                 ids.append(piece)
                 at = end
                 piece = longest[at] if at < size else -1
@@ -131,7 +138,7 @@ class PieceCodec:
                 piece = self.shorter[last]
         return ids
 
-    def _encode_word(self, word: str) -> tuple[int, ...]:
+    def _encode_word(self, word: str) -> bytes:
         ids: list[int] = []
         start = 0
         for i, char in enumerate(word):
@@ -139,13 +146,13 @@ class PieceCodec:
                 ids += self._encode_known(word[start:i])
                 ids += map(self.byte_id.__getitem__, char.encode("utf-8", "replace"))
                 start = i + 1
-        return tuple(ids + self._encode_known(word[start:]))
+        return array("i", ids + self._encode_known(word[start:])).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         if not text:
             return np.empty(0, np.int32)
         words = WORD.findall(SPACE + text.replace(" ", SPACE))
-        return np.fromiter(chain.from_iterable(map(self.ids_of_word.__getitem__, words)), np.int32)
+        return np.frombuffer(b"".join(map(self.ids_of_word.__getitem__, words)), np.int32)
 
     def decode(self, ids: list[int]) -> str:
         text = b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")

@@ -113,8 +113,10 @@ def test_an_index_counts_phrases_of_any_depth():
     words[-1] = 0
     expected = Counter(tuple(words[i:i + k].tolist()) for k in range(1, 6) for i in range(len(words) - k + 1)
                        if 0 not in words[i:i + k])
-    got, before = {}, [()]
-    for first, rest, counts, whole in collocations.PhraseIndex(words, 5).phrases():
-        before = [(int(f), *before[r]) for f, r in zip(first, rest, strict=True)]
-        got |= {p: int(n) for p, n, w in zip(before, counts, whole, strict=True) if w}
+    index = collocations.PhraseIndex(collocations.transform(words, 5))
+    got = {}
+    for length in range(1, 6):
+        starts, _, _, counts = index.phrases(length)
+        runs = zip(*(w.tolist() for w in index.words_from(starts, length)), strict=True)
+        got |= {run: n for run, n in zip(runs, counts.tolist(), strict=True) if 0 not in run}
     assert got == expected
