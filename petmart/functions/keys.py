@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from petmart.functions.text import q
@@ -16,3 +17,8 @@ def hashed_key_sql(parts: Sequence[str]) -> str:
     """
     joined = ", ".join(f"coalesce(CAST({q(p)} AS STRING), '')" for p in parts)
     return f"sha2(concat_ws('{KEY_SEPARATOR}', {joined}), 256)"
+
+
+def empty_key(parts: Sequence[str]) -> str:
+    """The natural key that all rows share whose ``parts`` are all NULL."""
+    return hashlib.sha256(KEY_SEPARATOR.join("" for _ in parts).encode()).hexdigest()

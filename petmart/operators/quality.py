@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from petmart.functions.money import money_sum, out, round_money, to_fine
+from petmart.functions.money import money_sum, out, round_money, to_fine, to_money
 from petmart.functions.text import malformed_sql, q
 from petmart.model import RAW_COLUMNS, RAW_KIND, ROW_ID
 from petmart.session import checkpoint_dir
@@ -18,10 +18,13 @@ def total_mismatch(staged: DataFrame) -> DataFrame:
     """
     checked = staged.where(F.col("sale_quantity").isNotNull() & F.col("product_price").isNotNull()
                            & F.col("sale_total_price").isNotNull())
+    # 27 digits times a quantity is as much as a decimal holds; a price beyond them has no such fine decimals.
+    exact_price = F.col("product_price").try_cast("decimal(27,16)")
     checked = checked.select(
         "product_category",
-        F.round(to_fine("product_price") * F.col("sale_quantity"), 2).alias("_expected"),
-        F.round(to_fine("sale_total_price"), 2).alias("_actual"))
+        F.coalesce(F.round(exact_price * F.col("sale_quantity"), 2),
+                   F.round(to_fine("product_price") * F.col("sale_quantity"), 2)).alias("_expected"),
+        to_money("sale_total_price").alias("_actual"))
     under = F.col("_actual") < F.col("_expected")
     return checked.groupBy("product_category").agg(
         F.count(F.lit(1)).alias("rows_checked"),

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from petmart.functions.money import out, round_ratio, to_fine, to_money
+from petmart.functions.money import out, round_ratio, to_money
 from petmart.model import ROW_ID
 from petmart.operators.keys import number_by_key
 
@@ -67,8 +67,8 @@ def dim_stores(keyed: DataFrame) -> DataFrame:
 
 
 def _mean2(c: str) -> F.Column:
-    # Exact mean of the non-NULL values, rounded half up to 2 places; NULL if none.
-    return out(round_ratio(F.sum(to_fine(c)), F.count(c)))
+    # Exact mean of the non-NULL values, rounded half up to 2 places once; NULL if none.
+    return out(round_ratio(F.sum(F.col(c).cast("decimal(38,18)")), F.count(c), in_scale=18))
 
 
 def _first_present(c: str) -> F.Column:
@@ -101,6 +101,11 @@ def dim_products(keyed: DataFrame) -> DataFrame:
         "product_rating", "product_reviews", "product_release_date", "product_expiry_date")
 
 
+#: What builds the dimension of each entity.
+DIMENSIONS = {"customer": dim_customers, "seller": dim_sellers, "supplier": dim_suppliers, "store": dim_stores,
+              "product": dim_products}
+
+
 def dim_dates(keyed: DataFrame) -> DataFrame:
     """Calendar attributes of every observed sale date; dates without sales are absent.
 
@@ -121,6 +126,11 @@ ENTITY_KEYS = (("customer_nk", "customer_key"), ("seller_nk", "seller_key"),
                ("product_nk", "product_key"))
 
 
+def sale_amount() -> F.Column:
+    """What a sale brought in, to the cent; 0 where the total is missing."""
+    return out(F.coalesce(to_money("sale_total_price"), F.lit(0).cast("decimal(18,2)")))
+
+
 def fact_sales(keyed: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """One row per raw row: six foreign keys and four measures.
 
@@ -139,7 +149,7 @@ def fact_sales(keyed: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
         "date_key", "sale_date", "customer_key", "seller_key", "supplier_key", "store_key",
         "product_key",
         F.coalesce(F.col("sale_quantity"), F.lit(0)).alias("sale_quantity"),
-        out(F.coalesce(to_money("sale_total_price"), F.lit(0).cast("decimal(18,2)"))).alias("sale_total_price"),
+        sale_amount().alias("sale_total_price"),
         out(F.coalesce(to_money("product_price"), F.lit(0).cast("decimal(18,2)"))).alias("product_unit_price"),
         F.lit(1).alias("order_count"),
     )
@@ -173,9 +183,7 @@ STAR_TABLES = ("dim_customers", "dim_sellers", "dim_suppliers", "dim_stores", "d
 
 
 def build_star(keyed: DataFrame) -> Star:
-    dims = {"customer": dim_customers(keyed), "seller": dim_sellers(keyed),
-            "supplier": dim_suppliers(keyed), "store": dim_stores(keyed),
-            "product": dim_products(keyed)}
+    dims = {entity: build(keyed) for entity, build in DIMENSIONS.items()}
     return Star(dims["customer"], dims["seller"], dims["supplier"], dims["store"], dims["product"],
                 dim_dates(keyed), fact_sales(keyed, dims))
 

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from petmart.functions.money import money_sum, out, round_money
 from petmart.model import ROW_ID
+from petmart.operators import changes
 from petmart.operators import marts as mart_ops
 from petmart.operators import star as star_ops
 from petmart.operators.keys import add_natural_keys
@@ -69,13 +70,10 @@ def write_star(store: TableStore, keyed: DataFrame, built_from: str | None = Non
     version = new_version()
     paths = {"staged_sales": store.write("staged_sales", keyed, version=version)}
     staged = spark.read.parquet(paths["staged_sales"])
-    dims = {"customer": star_ops.dim_customers(staged), "seller": star_ops.dim_sellers(staged),
-            "supplier": star_ops.dim_suppliers(staged), "store": star_ops.dim_stores(staged),
-            "product": star_ops.dim_products(staged)}
     stored_dims = {}
-    for entity, dim in dims.items():
+    for entity, build in star_ops.DIMENSIONS.items():
         name = f"dim_{entity}s"
-        paths[name] = store.write(name, dim, version=version)
+        paths[name] = store.write(name, build(staged), version=version)
         stored_dims[entity] = spark.read.parquet(paths[name])
     paths["dim_dates"] = store.write("dim_dates", star_ops.dim_dates(staged), version=version)
     paths["fact_sales"] = store.write("fact_sales", star_ops.fact_sales(staged, stored_dims), version=version)
@@ -318,6 +316,12 @@ def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return _counts(spark, {"raw_rows": raw_rows, **star.tables()})
 
 
+def star_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What a rebuild over newly landed files changes in the dimensions of the star."""
+    warehouse_refresh(spark, source_dir)
+    return changes.star_changes(ensure_star(spark, source_dir), published_star(store_for(spark, source_dir, "refreshed")))
+
+
 # From delivered files to marts.
 
 def build_landed_star(spark: SparkSession, source_dir: str) -> Star:

@@ -27,8 +27,8 @@ def landing_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return spread(read_table(spark, source_dir, "landing_lines"))
 
 
-def _parse_once(lines: DataFrame) -> DataFrame:
-    # Parsed records are stored in a fresh folder: loading reads them several times.
+def parse_once(lines: DataFrame) -> DataFrame:
+    """Parsed records, stored in a fresh folder because loading reads them several times."""
     path = new_run_dir(lines.sparkSession, "parsed")
     parsed = landing.parsed_records(lines)
     parsed.withColumn("text", F.when(~F.col("well_formed"), F.col("text"))).write.parquet(path)
@@ -43,7 +43,7 @@ def load_landing(lines: DataFrame, strict: bool = True,
     the load before anything is published. With a store, both tables are
     published in it together, replacing the earlier ones, and read back.
     """
-    raw, bad = landing.split_records(_parse_once(lines))
+    raw, bad = landing.split_records(parse_once(lines))
     if strict:
         first = bad.orderBy("file_name", "first_line").select("file_name", "first_line").limit(1).collect()
         if first:
@@ -101,7 +101,7 @@ def load_remaining(store: TableStore, lines: DataFrame, attempts: DataFrame) ->
     files = files_to_load(lines, attempts)
     if earlier:
         files = files.join(store.read(LOAD_LOG).select("file_name"), "file_name", "left_anti")
-    parsed = _parse_once(lines.join(files.select("file_name"), "file_name", "left_semi"))
+    parsed = parse_once(lines.join(files.select("file_name"), "file_name", "left_semi"))
     raw, bad = landing.split_records(parsed)
     if earlier:
         top = store.read(RAW_TABLE).agg(F.coalesce(F.max(ROW_ID), F.lit(0)).alias("_top"))

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petmart.operators import analytics, estimates, graph, history, models
+from petmart.functions.keys import empty_key
+from petmart.model import NATURAL_KEYS
+from petmart.operators import affinity, analytics, estimates, graph, history, models
 from petmart.operators import star as star_ops
 from petmart.operators.keys import add_natural_keys
 from petmart.operators.staging import staged_columns_sql
@@ -62,3 +64,18 @@ def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.customer_history(keyed_sales(spark, source_dir))
+
+
+def sales_by_address_at_sale(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.sales_by_address(keyed_sales(spark, source_dir))
+
+
+def also_bought(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """Companions of each product; sales whose buyer or product is unknown are left out."""
+    star = star_from_source(spark, source_dir)
+    purchases = star.dated_fact().select("customer_key", "product_key")
+    for entity, dimension in (("customer", star.dim_customers), ("product", star.dim_products)):
+        nk, key = f"{entity}_nk", f"{entity}_key"
+        unknown = dimension.where(F.col(nk) == empty_key(NATURAL_KEYS[nk])).select(key)  # one member at most
+        purchases = purchases.join(F.broadcast(unknown), key, "left_anti")
+    return affinity.also_bought(purchases, k)

@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from petmart.operators import star as star_ops
-from petmart.operators.keys import add_natural_keys
 from petmart.operators.staging import stage
 from petmart.operators.star import Star
 from petmart.plans.build import ensure_star
+from petmart.sinks.store import store_for
 from petmart.sources.tables import read_raw_sales
 
 
-def keyed_sales(spark: SparkSession, source_dir: str, strict: bool = True) -> DataFrame:
-    """Staged raw sales with natural keys."""
-    return add_natural_keys(stage(read_raw_sales(spark, source_dir), strict=strict))
+def keyed_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged raw sales with natural keys, as stored with the star."""
+    ensure_star(spark, source_dir)
+    return store_for(spark, source_dir, "warehouse").read("staged_sales")
 
 
 def star_from_source(spark: SparkSession, source_dir: str) -> Star:

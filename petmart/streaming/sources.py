@@ -23,6 +23,15 @@ LINES_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+PARTS_SCHEMA = T.StructType([
+    T.StructField("part_id", T.LongType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("part_no", T.LongType()),
+    T.StructField("is_last", T.BooleanType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("text", T.StringType()),
+])
+
 
 def _stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
@@ -39,3 +48,8 @@ def raw_sales_stream(spark: SparkSession, folder: str, files_per_batch: int | No
 def landed_lines_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Delivered CSV lines (file_name, arrived_at, line_no, line) as they land in ``folder``."""
     return _stream(spark, folder, LINES_SCHEMA, files_per_batch)
+
+
+def upload_parts_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Received parts of uploaded files (part_id, file_name, part_no, is_last, received_at, text) as they land."""
+    return _stream(spark, folder, PARTS_SCHEMA, files_per_batch)
