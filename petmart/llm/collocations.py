@@ -32,7 +32,7 @@ from petmart.llm.common import stored
 #: Words of text that one index covers.
 SHARD_WORDS = 2_000_000
 #: Phrases in one answer of a worker.
-ANSWER_ROWS = 200_000
+ANSWER_ROWS = 100_000
 #: Phrases do not reach over these.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 _BREAK = 0
@@ -116,7 +116,8 @@ class _Shard:
         self.size += len(self.texts[-1])
 
     def indexed(self, number: int, depth: int) -> pa.RecordBatch:
-        packed = transform(np.concatenate(self.texts), depth).tobytes()
+        words, self.texts = np.concatenate(self.texts), []
+        packed = transform(words, depth).tobytes()
         return pa.RecordBatch.from_arrays(
             [pa.array([number]), pa.array([self.langs]), pa.array([self.words], pa.list_(pa.binary())).cast(pa.list_(pa.string())),
              pa.array([packed], pa.binary())], ["shard", "langs", "names", "packed"])
@@ -126,7 +127,7 @@ def index_shards(docs: DataFrame, depth: int) -> DataFrame:
     """One row per shard of texts: its words, their languages and the transform."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
+        number = TaskContext.get().partitionId() << 12
         shard = _Shard()
         for batch in batches:
             for text, lang in zip(batch.column("text"), batch.column("lang"), strict=True):
@@ -134,6 +135,7 @@ def index_shards(docs: DataFrame, depth: int) -> DataFrame:
                 if shard.size >= SHARD_WORDS:
                     yield shard.indexed(number, depth)
                     shard, number = _Shard(), number + 1
+                    pa.default_memory_pool().release_unused()
         if shard.texts:
             yield shard.indexed(number, depth)
 
@@ -141,36 +143,45 @@ def index_shards(docs: DataFrame, depth: int) -> DataFrame:
     return known.mapInArrow(run, "shard long, langs array<string>, names array<string>, packed binary")
 
 
-_COUNTS = "shard long, number int, lang string, phrase string, words int, n long"
+#: ``key`` is the phrase, a line feed and the language; ``place`` the shard and the number of its interval.
+#: Three narrow columns: these are the rows that are shuffled in bulk.
+_COUNTS = "key string, place long, n long"
+_NUMBER_BITS = 31
 
 
-def _counts(shard: int, numbers: np.ndarray, langs: pa.Array, phrases: pa.Array, words: int, n: np.ndarray) -> pa.Table:
-    size = len(numbers)
-    return pa.table({"shard": np.full(size, shard), "number": numbers.astype(np.int32), "lang": langs, "phrase": phrases,
-                     "words": np.full(size, words, np.int32), "n": n.astype(np.int64)})
+def _counts(shard: int, numbers: np.ndarray, phrases: list[pa.Array], langs: pa.Array, n: np.ndarray) -> pa.Table:
+    phrase = pc.binary_join_element_wise(*phrases, " ")
+    return pa.table({"key": pc.binary_join_element_wise(phrase, langs, "\n"),
+                     "place": (shard << _NUMBER_BITS) + numbers.astype(np.int64), "n": n.astype(np.int64)})
 
 
-def shard_phrases(shard: dict, length: int, frequent: np.ndarray | None = None) -> pa.Table:
+def shard_phrases(shard: pa.RecordBatch, length: int, frequent: np.ndarray | None = None) -> Iterator[pa.Table]:
     """The phrases of ``length`` words in a shard; with ``frequent``, those whose parts of one word less all
     have their numbers in it. The phrase of no words occurs at every word of a language."""
-    names, langs = (pa.array(shard[c], pa.string()) for c in ("names", "langs"))
-    index = PhraseIndex(np.frombuffer(shard["packed"], np.int32))
+    number, langs, names, packed = (column[0] for column in shard.columns)
+    number, langs, names = number.as_py(), langs.values, names.values
+    index = PhraseIndex(np.frombuffer(packed.as_buffer(), np.int32))
     starts, without_last, without_first, n = index.phrases(max(length, 1))
     numbers = np.arange(len(starts))
     if frequent is not None:
         known = np.zeros(len(index.first), bool)
         known[frequent] = True
         numbers = numbers[known[without_last] & known[without_first]]
-    words = index.words_from(starts[numbers], max(length, 1))
-    unbroken = np.all([w != _BREAK for w in words], axis=0)
-    numbers, words = numbers[unbroken], [w[unbroken] for w in words]
-    lang_of = langs.take(pa.array(words[0]))
-    if length == 0:
-        total = pa.table({"lang": lang_of, "n": n[numbers]}).group_by("lang").aggregate([("n", "sum")])
-        return _counts(shard["shard"], np.zeros(len(total)), total["lang"], pa.array([""] * len(total), pa.string()), 0,
-                       total["n_sum"].to_numpy())
-    phrases = pc.binary_join_element_wise(*[names.take(pa.array(w)) for w in words], " ")
-    return _counts(shard["shard"], numbers, lang_of, phrases, length, n[numbers])
+    totals = []
+    for at in range(0, len(numbers), ANSWER_ROWS):  # texts of many phrases at a time, not of all
+        part = numbers[at:at + ANSWER_ROWS]
+        words = index.words_from(starts[part], max(length, 1))
+        unbroken = np.all([w != _BREAK for w in words], axis=0)
+        part, words = part[unbroken], [w[unbroken] for w in words]
+        lang_of = langs.take(pa.array(words[0]))
+        if length:
+            yield _counts(number, part, [names.take(pa.array(w)) for w in words], lang_of, n[part])
+        else:
+            totals.append(pa.table({"lang": lang_of, "n": n[part]}).group_by("lang").aggregate([("n", "sum")]))
+    if totals:
+        total = pa.concat_tables(totals).group_by("lang").aggregate([("n_sum", "sum")]).combine_chunks()
+        empty = pa.array([""] * len(total), pa.string())
+        yield _counts(number, np.zeros(len(total)), [empty], total["lang"], total["n_sum_sum"].to_numpy())
 
 
 def count_phrases(docs: DataFrame, max_words: int, least: int) -> DataFrame:
@@ -183,30 +194,38 @@ def count_phrases(docs: DataFrame, max_words: int, least: int) -> DataFrame:
     def short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                shard = batch.slice(row, 1).to_pylist()[0]
                 for length in range(min(max_words, 2) + 1):
-                    yield from shard_phrases(shard, length).to_batches(ANSWER_ROWS)
+                    for table in shard_phrases(batch.slice(row, 1), length):
+                        yield from table.to_batches()
+                pa.default_memory_pool().release_unused()
 
     def longer(length: int):
         def run(shard: pa.Table, frequent: pa.Table) -> pa.Table:
-            if not len(shard) or not len(frequent):
-                return _counts(0, np.empty(0), pa.array([], pa.string()), pa.array([], pa.string()), length, np.empty(0))
-            return shard_phrases(shard.to_pylist()[0], length, frequent["number"].to_numpy())
+            none = pa.array([], pa.string())
+            found = [_counts(0, np.empty(0), [none], none, np.empty(0))]
+            if len(shard) and len(frequent):
+                found += shard_phrases(shard.to_batches()[0], length, frequent["number"].to_numpy())
+            pa.default_memory_pool().release_unused()
+            return pa.concat_tables(found)
         return run
 
     # A shard has a phrase in one row at most, so one phrase brings no more rows than there are shards.
-    everywhere = Window.partitionBy("lang", "phrase")
-    enough = (F.col("total") >= least) | (F.col("words") == 0)
+    total = F.sum("n").over(Window.partitionBy("key"))
 
     def summed(counts: DataFrame) -> DataFrame:
-        return stored(counts.withColumn("total", F.sum("n").over(everywhere)).where(enough), "phrase-counts")
+        frequent = counts.withColumn("n", total).where((F.col("n") >= least) | F.col("key").startswith("\n"))
+        return stored(frequent.select(
+            F.expr("substr(key, instr(key, '\n') + 1)").alias("lang"), F.substring_index("key", "\n", 1).alias("phrase"),
+            F.shiftright("place", _NUMBER_BITS).alias("shard"),
+            F.col("place").bitwiseAND((1 << _NUMBER_BITS) - 1).cast("int").alias("number"), "n",
+        ).withColumn("words", F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))), "phrase-counts")
 
     levels = [summed(shards.mapInArrow(short, _COUNTS))]
     for length in range(3, max_words + 1):
         frequent = levels[-1].where(F.col("words") == length - 1).select("shard", "number")
         pairs = shards.groupBy("shard").cogroup(frequent.groupBy("shard"))
         levels.append(summed(pairs.applyInArrow(longer(length), _COUNTS)))
-    return reduce(DataFrame.unionByName, levels).groupBy("lang", "phrase", "words").agg(F.first("total").alias("n"))
+    return reduce(DataFrame.unionByName, levels).select("lang", "phrase", "words", "n").distinct()
 
 
 def _part(start: F.Column, words: F.Column) -> F.Column:
