@@ -24,6 +24,7 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,22 +37,26 @@ SPACE = "▁"
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 WORD = re.compile(f"{SPACE}*(?:[{_LETTERS}]+|[^{_LETTERS}{SPACE}\n]+)|{SPACE}+|\n")
 #: Words, and pairs of pieces, whose results a worker remembers.
-REMEMBERED = 200_000
+REMEMBERED = 300_000
 #: Texts in one answer of a worker; ids take more room than their text.
 ANSWER_ROWS = 1000
 
 
 class Remembered(dict):
-    """Results of ``find`` by argument; starts anew when full."""
+    """Results of ``find`` by argument. When full it starts anew, but takes back what is asked for again."""
 
     def __init__(self, find: Callable):
         super().__init__()
-        self.find = find
+        self.find, self.before = find, {}
 
     def __missing__(self, key):
-        if len(self) >= REMEMBERED:
+        if len(self) >= REMEMBERED // 2:
+            self.before = dict(self)
             self.clear()
-        found = self[key] = self.find(key)
+        found = self.before.get(key)
+        if found is None:
+            found = self.find(key)
+        self[key] = found
         return found
 
 
@@ -74,9 +79,10 @@ class PieceCodec:
             raise ValueError("only models whose pieces lie within words and whose characters are pieces are supported")
 
         self.byte_id = {int(self.text_of[i][1:-1], 16): i for i in bytes_}
-        self.bytes_of = [b"" if i in unwritten else self.text_of[i].replace(SPACE, " ").encode() for i in ids]
+        written = [b"" if i in unwritten else self.text_of[i].replace(SPACE, " ").encode() for i in ids]
         for byte, i in self.byte_id.items():
-            self.bytes_of[i] = bytes([byte])
+            written[i] = bytes([byte])
+        self.bytes_of = pa.array(written, pa.binary())
 
         self.length = [len(piece) for piece in self.text_of]
         self.shorter = [-1] * len(ids)  # the next shorter piece that starts a piece
@@ -113,22 +119,19 @@ class PieceCodec:
 
     def _encode_known(self, text: str) -> list[int]:
         """The encoding of a text whose characters are all in the vocabulary."""
-        size = len(text)
-        longest = array("i", bytes(4 * size))
+        size, length, agree, vocabulary = len(text), self.length, self.agree, len(self.text_of)
+        longest = [-1] * (size + 1)
         for end, piece in self.matches.iter(text):
-            longest[end + 1 - self.length[piece]] = piece  # longer matches end later
-        vocabulary = len(self.text_of)
+            longest[end + 1 - length[piece]] = piece  # longer matches end later
         dead = bytearray(size // 8 + 1)  # one bit per position from which no encoding goes on
         ids: list[int] = []
-        at = 0
-        piece = longest[0] if size else -1
+        at, piece = 0, longest[0]
         while at < size:
-            end = at + self.length[piece]
+            end = at + length[piece]
             if not dead[end >> 3] >> (end & 7) & 1 and (
-                    self.agree[ids[-1] * vocabulary + piece] if ids else self.stays[piece]):
+                    agree[ids[-1] * vocabulary + piece] if ids else self.stays[piece]):
                 ids.append(piece)
-                at = end
-                piece = longest[at] if at < size else -1
+                at, piece = end, longest[end]
                 continue
             piece = self.shorter[piece]
             while piece < 0:
@@ -139,6 +142,8 @@ class PieceCodec:
         return ids
 
     def _encode_word(self, word: str) -> bytes:
+        if self.id_of.keys() >= set(word):
+            return array("i", self._encode_known(word)).tobytes()
         ids: list[int] = []
         start = 0
         for i, char in enumerate(word):
@@ -154,9 +159,11 @@ class PieceCodec:
         words = WORD.findall(SPACE + text.replace(" ", SPACE))
         return np.frombuffer(b"".join(map(self.ids_of_word.__getitem__, words)), np.int32)
 
-    def decode(self, ids: list[int]) -> str:
-        text = b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
-        return text.removeprefix(" ")
+    def decode(self, ids: pa.ListArray) -> list[str]:
+        """The text of each list of ids."""
+        offsets = pc.subtract(ids.offsets, ids.offsets[0])
+        written = pc.binary_join(pa.ListArray.from_arrays(offsets, self.bytes_of.take(ids.flatten())), b"")
+        return [text.decode("utf-8", "replace").removeprefix(" ") for text in written.to_pylist()]
 
 
 @lru_cache(maxsize=1)
@@ -198,8 +205,10 @@ def decode_texts(encoded: DataFrame, model: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_of(model)
         for batch in batches:
-            texts = [codec.decode(ids.as_py() or []) for ids in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["row", "ids", "decoded"])
+            for start in range(0, batch.num_rows, ANSWER_ROWS):
+                part = batch.slice(start, ANSWER_ROWS)
+                texts = codec.decode(pc.fill_null(part.column("ids"), []))
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["row", "ids", "decoded"])
 
     rows = encoded.select(others(encoded, "ids").alias("row"), "ids")
     decoded = rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, ids array<int>, decoded string")
