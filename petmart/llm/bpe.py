@@ -17,6 +17,7 @@ pre-tokens.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +30,8 @@ from petmart.llm.common import mix, others, unpacked
 
 #: The split pattern of byte-level tokenizers.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space so long that matching the pattern over it would run out of stack.
+LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 #: One place in so many is picked, by the hash of its last 16 bytes.
 CHUNK_BYTES = 512
 #: Text a task remembers chunks of, in bytes.
@@ -78,12 +81,23 @@ class Codec:
         cuts = [0, *np.unique(around).tolist(), len(text)]
         return [text[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
 
+    def _encode_piece(self, text: str) -> list[int]:
+        """The ids of a text; long white space, which the pattern takes as one but for the character before a word, apart."""
+        ids: list[int] = []
+        start = 0
+        for blank in LONG_BLANK.finditer(text):
+            end = blank.end() - (blank.end() < len(text))
+            ids += self.encoding.encode(text[start:blank.start()], allowed_special="all")
+            ids += self.encoding._encode_single_piece(text[blank.start():end])
+            start = end
+        return ids + self.encoding.encode(text[start:], allowed_special="all")
+
     def encode(self, text: str) -> np.ndarray:
         ids = []
         for piece in self.pieces(text.encode("utf-8", "replace")):
             known = self.remembered.get(piece)
             if known is None:
-                known = self.encoding.encode_to_numpy(piece.decode(), allowed_special="all").astype(np.int32)
+                known = np.array(self._encode_piece(piece.decode()), np.int32)
                 if self.held > REMEMBERED:
                     self.remembered, self.held = {}, 0
                 self.remembered[piece] = known

@@ -327,7 +327,8 @@ def _score_chunk(shared, smoothing: float):
 
         scale = words.total + 0.5 * (words.distinct + 1)
         rough = _count_of(level)
-        seen = rough[before]
+        # The upper edge of the context's level: its followers' counts never add up to more.
+        seen = np.where(level > 0, _count_of(level + 1), 0.0)[before]
         pair_counts = _count_of(answered(PAIR, "levels", np.uint8))
         paired = np.minimum(pair_counts[np.unique(pairs, return_inverse=True)[1]], seen)
         sums = (lengths, np.add.reduceat((exact > 0).astype(np.int64)[word], starts),

@@ -37,7 +37,8 @@ def test_empty_archives_can_be_read(spark, scratch):
 
 def test_tokens_agree_with_encoding_the_whole_text(spark):
     passage = " ".join(f"word{i % 97} it's {i * 7919} ..." for i in range(900))
-    rows = [*random_rows(5), (900, passage), (901, "before " + passage), (902, passage.replace(" ", "  ")),
+    rows = [*random_rows(5), (905, "a" + "\n" * 1_200_000),
+            (906, " " * 30_000 + "b" + "\n \t" * 9000 + "c\n" + "\u3000" * 12_000 + " d"), (900, passage), (901, "before " + passage), (902, passage.replace(" ", "  ")),
             (903, "<|endoftext|> and " + "no-space" * 500), (904, "  \n\n \t x 👩‍💻 é ")]
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.no_truncation()
