@@ -10,26 +10,57 @@ dimension and undated rows are filtered out first.
 Money is summed exactly as decimals, ranks compare the rounded values, and
 the outputs are doubles. Each aggregated base is checkpointed once so the
 ranks and subtotals read it back instead of re-aggregating the fact.
+
+All six follow from a few sums per key (``SALES_TOTALS``) and the dimensions.
+Stored sums can take the place of the fact, and the sums of new sales can be
+added to them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from petmart.functions.money import money_sum, out, pct_change, round_money, round_ratio, to_fine
+from petmart.model import SUM_TYPE
 from petmart.operators.keys import asc, dense_rank, desc
 from petmart.operators.metrics import correlation_row, with_group_total
 from petmart.operators.star import Star
 from petmart.session import checkpoint_dir
 
 
-def _sales_totals(fact: DataFrame, key: str, units: bool = False) -> DataFrame:
-    measures = [money_sum("sale_total_price").alias("_revenue"),
-                F.count(F.lit(1)).alias("total_orders")]
-    if units:
-        measures.insert(1, F.sum("sale_quantity").cast("bigint").alias("total_units_sold"))
-    return fact.groupBy(key).agg(*measures)
+#: Sums of the dated sales that the marts are made from, and the keys of each.
+SALES_TOTALS: dict[str, tuple[str, ...]] = {
+    "product_totals": ("product_key",),
+    "customer_totals": ("customer_key",),
+    "month_totals": ("month_start",),
+    "store_totals": ("store_key",),
+    "supplier_totals": ("supplier_key",),
+    "supplier_product_totals": ("supplier_key", "product_key"),
+}
+
+
+def sales_totals(star: Star, name: str) -> DataFrame:
+    """Revenue, units and orders of the dated sales per key of ``name``."""
+    sales = star.dated_fact().withColumn("month_start", F.trunc("sale_date", "month"))
+    return sales.groupBy(*SALES_TOTALS[name]).agg(
+        money_sum("sale_total_price").alias("_revenue"),
+        F.sum("sale_quantity").cast("bigint").alias("total_units_sold"),
+        F.count(F.lit(1)).alias("total_orders"))
+
+
+def add_totals(name: str, earlier: DataFrame, new: DataFrame) -> DataFrame:
+    """The totals ``name`` of two sets of sales taken together."""
+    return earlier.unionByName(new).groupBy(*SALES_TOTALS[name]).agg(
+        F.sum("_revenue").cast(SUM_TYPE).alias("_revenue"),
+        F.sum("total_units_sold").alias("total_units_sold"),
+        F.sum("total_orders").alias("total_orders"))
+
+
+def _totals(star: Star, stored: Mapping[str, DataFrame] | None, name: str) -> DataFrame:
+    return sales_totals(star, name) if stored is None else stored[name]
 
 
 def _materialise(df: DataFrame) -> DataFrame:
@@ -37,8 +68,8 @@ def _materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def report_product_sales(star: Star) -> DataFrame:
-    totals = _sales_totals(star.dated_fact(), "product_key", units=True)
+def report_product_sales(star: Star, stored: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    totals = _totals(star, stored, "product_totals")
     base = totals.join(star.dim_products.select(
         "product_key", "product_name", "product_category", "product_brand", "product_color",
         "product_size", "product_rating", "product_reviews"), "product_key")
@@ -59,8 +90,8 @@ def report_product_sales(star: Star) -> DataFrame:
         "product_rank_by_units")
 
 
-def report_customer_sales(star: Star) -> DataFrame:
-    totals = _sales_totals(star.dated_fact(), "customer_key")
+def report_customer_sales(star: Star, stored: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    totals = _totals(star, stored, "customer_totals")
     base = totals.join(star.dim_customers.select("customer_key", "customer_full_name", "customer_country"),
                        "customer_key")
     base = _materialise(base.select(
@@ -73,16 +104,14 @@ def report_customer_sales(star: Star) -> DataFrame:
                          "total_orders", "avg_check", "country_customer_count", "customer_rank_by_spend")
 
 
-def report_time_sales(star: Star) -> DataFrame:
+def report_time_sales(star: Star, stored: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Revenue per month with change from the previous month that had sales.
 
     The month series holds one row per calendar month with sales, a number
     bounded by the calendar span rather than the data volume, so its
     ordered windows are cheap.
     """
-    fact = star.dated_fact().withColumn("month_start", F.trunc("sale_date", "month"))
-    months = fact.groupBy("month_start").agg(money_sum("sale_total_price").alias("_revenue"),
-                                             F.count(F.lit(1)).alias("total_orders"))
+    months = _totals(star, stored, "month_totals")
     series = Window.orderBy("month_start")
     year = Window.partitionBy("calendar_year")
     months = (months
@@ -100,8 +129,8 @@ def report_time_sales(star: Star) -> DataFrame:
         out(round_money("_year_revenue")).alias("calendar_year_revenue"))
 
 
-def report_store_sales(star: Star) -> DataFrame:
-    totals = _sales_totals(star.dated_fact(), "store_key")
+def report_store_sales(star: Star, stored: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    totals = _totals(star, stored, "store_totals")
     base = totals.join(star.dim_stores.select("store_key", "store_name", "store_city", "store_country"),
                        "store_key")
     base = _materialise(base.select(
@@ -116,19 +145,19 @@ def report_store_sales(star: Star) -> DataFrame:
                          "store_rank_by_revenue")
 
 
-def supplier_avg_price(star: Star) -> DataFrame:
+def supplier_avg_price(star: Star, stored: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Mean dimension price of the distinct products each supplier sold (volume does not weight it)."""
-    pairs = star.dated_fact().select("supplier_key", "product_key").distinct()
+    pairs = _totals(star, stored, "supplier_product_totals").select("supplier_key", "product_key")
     priced = pairs.join(star.dim_products.select("product_key", "product_price"), "product_key")
     return priced.groupBy("supplier_key").agg(
         out(round_ratio(F.sum(to_fine("product_price")), F.count("product_price"))).alias("avg_product_price"))
 
 
-def report_supplier_sales(star: Star) -> DataFrame:
-    totals = _sales_totals(star.dated_fact(), "supplier_key", units=True)
+def report_supplier_sales(star: Star, stored: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    totals = _totals(star, stored, "supplier_totals")
     base = (totals
             .join(star.dim_suppliers.select("supplier_key", "supplier_name", "supplier_country"), "supplier_key")
-            .join(supplier_avg_price(star), "supplier_key", "left"))
+            .join(supplier_avg_price(star, stored), "supplier_key", "left"))
     base = _materialise(base.select(
         "supplier_key", "supplier_name", "supplier_country", "_revenue", "total_units_sold",
         "total_orders", "avg_product_price"))
@@ -178,13 +207,14 @@ MART_SORT_KEYS: dict[str, tuple[str, ...]] = {
 }
 
 
-def build_marts(star: Star) -> dict[str, DataFrame]:
-    product_sales = report_product_sales(star)
+def build_marts(star: Star, stored: Mapping[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """The six marts; with all ``SALES_TOTALS`` given as ``stored``, the fact is not read."""
+    product_sales = report_product_sales(star, stored)
     return {
         "report_product_sales": product_sales,
-        "report_customer_sales": report_customer_sales(star),
-        "report_time_sales": report_time_sales(star),
-        "report_store_sales": report_store_sales(star),
-        "report_supplier_sales": report_supplier_sales(star),
+        "report_customer_sales": report_customer_sales(star, stored),
+        "report_time_sales": report_time_sales(star, stored),
+        "report_store_sales": report_store_sales(star, stored),
+        "report_supplier_sales": report_supplier_sales(star, stored),
         "report_product_quality": report_product_quality(product_sales),
     }

@@ -21,18 +21,22 @@ from pyspark.sql import types as T
 
 from petmart.functions.money import money_sum, out, round_money
 from petmart.model import ROW_ID
-from petmart.operators import changes
+from petmart.operators import changes, layout
 from petmart.operators import marts as mart_ops
 from petmart.operators import star as star_ops
 from petmart.operators.keys import add_natural_keys
 from petmart.operators.staging import stage
 from petmart.operators.star import STAR_TABLES, Star
 from petmart.plans.ingest import RAW_TABLE, landing_lines, load_landing
+from petmart.session import checkpoint_dir
 from petmart.sinks.store import TableStore, new_version, store_for
 from petmart.sources.tables import read_raw_sales, table_version
 
 MART_TABLES = tuple(mart_ops.MART_SORT_KEYS)
 
+#: The column that holds each mart's revenue.
+MART_REVENUE = {**dict.fromkeys(MART_TABLES, "total_revenue"), "report_customer_sales": "total_spent"}
+
 # Scalar column types a published table may hold.
 ALLOWED_TYPES = (T.StringType, T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.DoubleType,
                  T.FloatType, T.DecimalType, T.DateType, T.TimestampType, T.BooleanType)
@@ -138,9 +142,12 @@ def check_contract(tables: Mapping[str, DataFrame], sort_keys: Mapping[str, Sequ
 
 
 def publish_sorted_tables(store: TableStore, tables: Mapping[str, DataFrame],
-                          sort_keys: Mapping[str, Sequence[str]], built_from: str | None = None) -> dict[str, str]:
+                          sort_keys: Mapping[str, Sequence[str]], built_from: str | None = None,
+                          beside: Mapping[str, str] | None = None) -> dict[str, str]:
     """Write each table sorted by its key, check it, then commit them all together.
 
+    ``beside`` names folders of further tables, already written, for the same commit.
+
     Column types are checked from the schemas before anything is written. The
     NULL-key check then runs over the written, not yet committed copies, so
     each table is computed once; when a table fails nothing is committed and
@@ -155,7 +162,7 @@ def publish_sorted_tables(store: TableStore, tables: Mapping[str, DataFrame],
     paths = {name: store.write(name, df, sort_key=sort_keys[name], version=version)
              for name, df in tables.items()}
     check_contract({name: store.spark.read.parquet(path) for name, path in paths.items()}, sort_keys)
-    store.commit(paths, sort_keys, built_from=built_from)
+    store.commit({**paths, **(beside or {})}, sort_keys, built_from=built_from)
     return paths
 
 
@@ -351,8 +358,7 @@ def landing_to_marts(spark: SparkSession, source_dir: str) -> DataFrame:
                           store=store_for(spark, source_dir, "landing"))
     star = build_landed_star(spark, source_dir)
     marts = build_landed_marts(spark, source_dir)
-    revenue_columns = {"fact_sales": "sale_total_price", **dict.fromkeys(MART_TABLES, "total_revenue"),
-                       "report_customer_sales": "total_spent"}
+    revenue_columns = {"fact_sales": "sale_total_price", **MART_REVENUE}
     result = None
     for name, df in {RAW_TABLE: raw, **star.tables(), **marts}.items():
         revenue = F.lit(None)
@@ -383,3 +389,13 @@ def fact_by_year_layout(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_for_year(spark: SparkSession, path: str, year: int) -> DataFrame:
     """One year of a fact stored by ``fact_by_year_layout``; only that partition is read."""
     return spark.read.parquet(path).where(F.col("sale_year") == year)
+
+
+def fact_clustered_layout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the fact clustered by date, store and product; the files a filter on each of them reads."""
+    columns = ("sale_date", "store_key", "product_key")
+    store = store_for(spark, source_dir, "layout")
+    name = "fact_sales_clustered"
+    store.commit({name: store.write(name, layout.clustered(ensure_star(spark, source_dir).fact_sales, columns, "sale_key"))})
+    checkpoint_dir(spark)
+    return layout.files_read_per_value(store.read(name), columns)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from petmart.functions.keys import empty_key
 from petmart.model import NATURAL_KEYS
-from petmart.operators import affinity, analytics, estimates, graph, history, models
+from petmart.operators import affinity, analytics, estimates, graph, history, models, spelling
 from petmart.operators import star as star_ops
 from petmart.operators.keys import add_natural_keys
 from petmart.operators.staging import staged_columns_sql
@@ -79,3 +79,7 @@ def also_bought(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
         unknown = dimension.where(F.col(nk) == empty_key(NATURAL_KEYS[nk])).select(key)  # one member at most
         purchases = purchases.join(F.broadcast(unknown), key, "left_anti")
     return affinity.also_bought(purchases, k)
+
+
+def similar_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return spelling.similar_customers(star_from_source(spark, source_dir).dim_customers)

@@ -11,7 +11,7 @@ from petmart.operators.changes import member_changes
 from petmart.operators.keys import add_natural_keys
 from petmart.operators.quality import total_mismatch
 from petmart.operators.staging import stage
-from petmart.plans import append, build
+from petmart.plans import append, build, refresh
 from petmart.sinks.store import TableStore
 from tests.rows import golden, raw_rows
 
@@ -65,6 +65,30 @@ def test_delivered_sales_join_the_stored_star(spark, scratch, monkeypatch):
     assert build.ensure_star(spark, scratch).fact_sales.count() == 6
 
 
+def test_refreshed_marts_equal_marts_of_the_whole_star(spark, scratch, monkeypatch):
+    def marts(store):
+        return {name: sorted(map(str, store.read(name).collect())) for name in build.MART_TABLES}
+
+    golden(spark).write.parquet(f"{scratch}/mock_data.parquet")
+    undated = {**NEW, "customer_first_name": "Una", "sale_date": ""}
+    deliver(spark, scratch, "in/a.csv", [KNOWN, NEW, undated, {**NEW, "supplier_name": "Alder", "sale_total_price": "0.005"}])
+    store = refresh.growing_marts(spark, scratch)
+    first = marts(store)
+    with monkeypatch.context() as broken:
+        broken.setattr(refresh, "publish_sorted_tables", lambda *_, **__: pytest.fail("stopped before the commit"))
+        with pytest.raises(BaseException, match="stopped"):
+            refresh.mart_refresh(spark, scratch)
+    assert marts(store) == first
+
+    sizes = refresh.mart_refresh(spark, scratch).collect()
+    assert len(sizes) == 6 and len({r.revenue_after for r in sizes}) == 1
+    assert all(r.revenue_after > r.revenue_before for r in sizes)
+    whole = build.mart_ops.build_marts(build.published_star(append.grown_star(spark, scratch)))
+    assert marts(store) == {name: sorted(map(str, mart.collect())) for name, mart in whole.items()}
+    again = refresh.mart_refresh(spark, scratch).collect()
+    assert all(r.rows_before == r.rows_after and r.revenue_before == r.revenue_after for r in again)
+
+
 def test_changed_members_are_listed_with_their_columns(spark):
     schema = "nk string, key int, b string, a int"
     old = spark.createDataFrame([("same", 1, None, 1), ("gone", 2, "x", 1), ("other", 3, "x", None)], schema)
