@@ -25,6 +25,7 @@ from unicodedata import category
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_type
 
 SHINGLE_WORDS = 5
 OVERLAP = 0.8
@@ -202,12 +203,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, max_index_words: int = 2_0
     schema = (f"doc_id {id_types[0]}, item_id {id_types[1]}, score double, question_overlap double, "
               "answer_overlap double")
     spark, result = docs.sparkSession, None
+    item_type = to_arrow_type(benchmark.schema["item_id"].dataType)
     for items in _item_groups(benchmark, max_index_words):
         shared = spark.sparkContext.broadcast(items)
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             index = Index(shared.value)
-            item_type = pa.array([i.item_id for i in shared.value]).type
             for batch in batches:
                 rows, leaks = [], []
                 for n, text in enumerate(batch.column(1)):

@@ -28,6 +28,9 @@ CHUNK_BYTES = 1 << 20
 #: Smaller payloads are always archived whole.
 LEAST_REVISIT_BYTES = 100
 
+#: What a revisit record says about itself: its payload is the same as that of an earlier record.
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
+
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
 
@@ -70,10 +73,12 @@ def write_archives(records: DataFrame, path: str, chunk_bytes: int = CHUNK_BYTES
         _header("WARC-Type", F.when(revisit, "revisit").when(first, "response").otherwise("continuation")),
         _header("WARC-Record-ID", F.concat(F.lit("<urn:page:"), name, F.when(first, ">").otherwise(
             F.concat(F.lit(":"), "chunk", F.lit(">"))))),
-        _header("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        _header("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()),
+                                           "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         _header("WARC-Target-URI", F.col("url")),
         _header("WARC-Payload-Digest", F.when(first, F.concat(F.lit("sha256:"), "payload_digest"))),
         _header("WARC-Refers-To", F.concat(F.lit("<urn:page:"), F.col("refers_to").cast("string"), F.lit(">"))),
+        _header("WARC-Profile", F.when(revisit, REVISIT_PROFILE)),
         _header("WARC-Segment-Number", F.when(several, F.col("chunk"))),
         _header("WARC-Segment-Origin-ID", F.when(~first, F.concat(F.lit("<urn:page:"), name, F.lit(">")))),
         _header("WARC-Segment-Total-Length", F.when(several & (F.col("chunk") == F.col("n_chunks")),
@@ -190,11 +195,13 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """One row per archived page: page_id, payload_bytes, payload_digest, record_type, refers_to.
 
     Length and digest are those of the full payload; a revisit takes its length
-    from the response it refers to.
+    from the response it refers to. Where pages share a page_id, that is the one
+    with the revisit's digest.
     """
     records = read_archives(spark, path).where("is_last").drop("data", "chunk", "is_last")
     stored_bytes = (records.where(F.col("record_type") == "response")
-                    .groupBy(F.col("page_id").alias("refers_to")).agg(F.max("payload_bytes").alias("full_bytes")))
-    return (records.join(stored_bytes, "refers_to", "left")
+                    .groupBy(F.col("page_id").alias("refers_to"), "payload_digest")
+                    .agg(F.max("payload_bytes").alias("full_bytes")))
+    return (records.join(stored_bytes, ["refers_to", "payload_digest"], "left")
             .select("page_id", F.coalesce("full_bytes", "payload_bytes").alias("payload_bytes"), "payload_digest",
                     "record_type", "refers_to"))

@@ -29,6 +29,16 @@ def test_archives_give_back_every_payload(spark, scratch, chunk_bytes):
         assert b"".join(chunks[str(i)][c] for c in sorted(chunks[str(i)])).decode() == html[i]
 
 
+def test_pages_that_share_an_id_keep_their_own_lengths(spark, scratch):
+    rows = [(1, "a" * 200), (1, "b" * 300), (2, "a" * 200), (3, "b" * 300), (1, "a" * 200)]
+    pages = spark.createDataFrame([(i, None, h) for i, h in rows], "page_id int, url string, html string")
+    warc.write_archives(warc.with_revisits(pages), f"{scratch}/shared")
+    found = sorted((r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in warc.read_records(spark, f"{scratch}/shared").collect())
+    assert found == [("1", 200, "response", None)] * 2 + [("1", 300, "response", None), ("2", 200, "revisit", "1"), ("3", 300, "revisit", "1")]
+    heads = [r.value for r in spark.read.text(f"{scratch}/shared").collect()]
+    assert sum(h.startswith("WARC-Profile: ") for h in heads) == 2
+
+
 def test_empty_archives_can_be_read(spark, scratch):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     warc.write_archives(warc.with_revisits(pages), f"{scratch}/none")
@@ -77,7 +87,7 @@ def test_leaked_items_are_found_and_clean_texts_are_not(spark):
 
 def test_a_short_answer_is_found_with_punctuation_around_its_words(spark):
     question = ITEM.split("\n")[0]
-    benchmark = spark.createDataFrame([(1, f"{question}?\nthe old Ilse")], "item_id long, text string")
+    benchmark = spark.createDataFrame([(1, f"{question}?\nthe old Ilse")], "item_id int, text string")
     # The characters around the words are made up for the test.
     docs = documents(spark, [(1, f"{question}\nthe old Ilse.&&&"), (2, f"«{question}» “the old Ilse”…"), (3, f"{question}\nthe old Varn")])
     assert {r.doc_id for r in decontamination.find_leaks(docs, benchmark).collect()} == {1, 2}
