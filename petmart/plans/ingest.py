@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petmart.model import RAW_COLUMNS, ROW_ID
+from petmart.operators import deliveries
 from petmart.operators.staging import malformed_values, stage
 from petmart.session import new_run_dir
 from petmart.sinks.store import TableStore, store_for
@@ -134,6 +135,11 @@ def resume_load(spark: SparkSession, source_dir: str) -> DataFrame:
                           read_table(spark, source_dir, "load_attempts"))[1]
 
 
+def delivery_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What became of each delivered file, against the log of earlier loads."""
+    return deliveries.delivery_audit(landing_lines(spark, source_dir), read_table(spark, source_dir, "load_attempts"))
+
+
 def files_to_load(lines: DataFrame, attempts: DataFrame) -> DataFrame:
     """One row per delivered file name with no attempt whose status is 'loaded'.
 
