@@ -13,15 +13,21 @@ Each source folder gets its own store under the session's work folder.
 
 from __future__ import annotations
 
+import hashlib
+import inspect
 from collections.abc import Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from petmart import model
+from petmart.functions import keys as key_functions
+from petmart.functions import money, text
 from petmart.functions.money import money_sum, out, round_money
 from petmart.model import ROW_ID
-from petmart.operators import changes, layout
+from petmart.operators import changes, keys, layout, metrics, staging
 from petmart.operators import marts as mart_ops
 from petmart.operators import star as star_ops
 from petmart.operators.keys import add_natural_keys
@@ -61,8 +67,19 @@ def _counts(spark: SparkSession, tables: Mapping[str, DataFrame], name_col: str
     return result
 
 
+def _code_version(*modules: ModuleType) -> str:
+    """A digest of the modules' source: tables stored by other code count as out of date."""
+    return hashlib.sha1("".join(map(inspect.getsource, modules)).encode()).hexdigest()[:12]
+
+
 # The first job: the star schema.
 
+def _star_source(spark: SparkSession, source_dir: str) -> str:
+    """What the star is built from: the raw table's files and the code that makes the star of them."""
+    code = _code_version(model, text, money, key_functions, staging, keys, star_ops)
+    return f"{table_version(spark, source_dir, 'mock_data')}-{code}"
+
+
 def write_star(store: TableStore, keyed: DataFrame, built_from: str | None = None) -> dict[str, str]:
     """Store the keyed staging table, then the five entity dimensions, calendar and fact.
 
@@ -92,7 +109,7 @@ def published_star(store: TableStore) -> Star:
 def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and publish the seven star tables; one row count per table plus the raw table."""
     store = store_for(spark, source_dir, "warehouse")
-    built_from = table_version(spark, source_dir, "mock_data")
+    built_from = _star_source(spark, source_dir)
     raw = read_raw_sales(spark, source_dir)
     write_star(store, add_natural_keys(stage(raw)), built_from)
     star = published_star(store)
@@ -100,9 +117,9 @@ def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ensure_star(spark: SparkSession, source_dir: str) -> Star:
-    """The published star of ``source_dir``, built anew if there is none or its raw table has changed."""
+    """The published star of ``source_dir``, built anew if there is none or its raw table or code has changed."""
     store = store_for(spark, source_dir, "warehouse")
-    built_from = table_version(spark, source_dir, "mock_data")
+    built_from = _star_source(spark, source_dir)
     if not store.has(STAR_TABLES, built_from):
         write_star(store, add_natural_keys(stage(read_raw_sales(spark, source_dir))), built_from)
     return published_star(store)
@@ -166,15 +183,17 @@ def publish_sorted_tables(store: TableStore, tables: Mapping[str, DataFrame],
     return paths
 
 
-def _star_version(spark: SparkSession, source_dir: str) -> str:
-    return store_for(spark, source_dir, "warehouse").published()["fact_sales"].paths[0]
+def marts_source(spark: SparkSession, source_dir: str) -> str:
+    """What the marts are built from: the published star and the code that makes the marts of it."""
+    star = store_for(spark, source_dir, "warehouse").published()["fact_sales"].paths[0]
+    return f"{star}#{_code_version(mart_ops, metrics, keys, money)}"
 
 
 def write_marts(spark: SparkSession, source_dir: str) -> TableStore:
     star = ensure_star(spark, source_dir)
     store = store_for(spark, source_dir, "marts")
     publish_sorted_tables(store, mart_ops.build_marts(star), mart_ops.MART_SORT_KEYS,
-                          built_from=_star_version(spark, source_dir))
+                          built_from=marts_source(spark, source_dir))
     return store
 
 
@@ -193,7 +212,7 @@ def published_marts(spark: SparkSession, source_dir: str) -> dict[str, DataFrame
     ensure_star(spark, source_dir)
     store = store_for(spark, source_dir, "marts")
     versions = {mart.built_from for mart in store.published().values()}
-    if versions != {_star_version(spark, source_dir)}:
+    if versions != {marts_source(spark, source_dir)}:
         write_marts(spark, source_dir)
     return dict(zip(MART_TABLES, store.read_all(MART_TABLES)))
 

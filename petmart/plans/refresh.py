@@ -17,7 +17,7 @@ from petmart.operators import marts as mart_ops
 from petmart.operators.marts import SALES_TOTALS
 from petmart.operators.star import STAR_TABLES, Star
 from petmart.plans.append import append_deliveries, grown_star
-from petmart.plans.build import MART_REVENUE, MART_TABLES, ensure_star, publish_sorted_tables, published_marts
+from petmart.plans.build import MART_REVENUE, MART_TABLES, ensure_star, marts_source, publish_sorted_tables, published_marts
 from petmart.plans.ingest import landing_lines
 from petmart.sinks.store import TableStore, new_version, store_for
 
@@ -32,17 +32,18 @@ def _write_summed(store: TableStore, paths: list[str], version: str) -> str:
 def growing_marts(spark: SparkSession, source_dir: str) -> TableStore:
     """The store of the marts that follow the growing star; at first they are those of the raw sales."""
     star = ensure_star(spark, source_dir)
-    base = store_for(spark, source_dir, "warehouse").published()["fact_sales"].paths[0]
+    built_from = marts_source(spark, source_dir)
     store = store_for(spark, source_dir, "grown-marts")
-    if not store.has([*MART_TABLES, *SALES_TOTALS, SUMMED], base):
+    if not store.has([*MART_TABLES, *SALES_TOTALS, SUMMED], built_from):
         published_marts(spark, source_dir)
         first = store_for(spark, source_dir, "marts").published()
         version = new_version()
         paths = {name: first[name].paths[0] for name in MART_TABLES}
         for name in SALES_TOTALS:
             paths[name] = store.write(name, mart_ops.sales_totals(star, name), version=version)
-        paths[SUMMED] = _write_summed(store, [base], version)
-        store.commit(paths, mart_ops.MART_SORT_KEYS, built_from=base)
+        facts = store_for(spark, source_dir, "warehouse").published()["fact_sales"].paths
+        paths[SUMMED] = _write_summed(store, list(facts), version)
+        store.commit(paths, mart_ops.MART_SORT_KEYS, built_from=built_from)
     return store
 
 

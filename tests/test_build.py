@@ -124,3 +124,15 @@ def test_delivered_files_reach_the_marts(spark, source):
     assert len(got) == 14
     assert got["raw_sales"] == (2, None) and got["fact_sales"] == (2, 0.0)
     assert got["dim_customers"] == (2, None) and got["report_customer_sales"] == (0, 0.0)
+
+
+def test_tables_stored_by_other_code_are_built_anew(spark, scratch, monkeypatch):
+    golden(spark).write.parquet(f"{scratch}/mock_data.parquet")
+    build.ensure_star(spark, scratch)
+    store = build.store_for(spark, scratch, "warehouse")
+    first = store.published()["fact_sales"].paths
+    build.ensure_star(spark, scratch)
+    assert store.published()["fact_sales"].paths == first
+    monkeypatch.setattr(build, "_code_version", lambda *modules: "changed")
+    build.ensure_star(spark, scratch)
+    assert store.published()["fact_sales"].paths != first
