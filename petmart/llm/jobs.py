@@ -56,8 +56,7 @@ def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document: its log10 probability under a model of four fifths of the corpus, and a unigram baseline."""
     docs = _documents(spark, source_dir).withColumn("held_out", _held_out(5, 1))
-    model = lm_scoring.train(docs.where(~F.col("held_out")))
-    return lm_scoring.score(docs, model)
+    return lm_scoring.score(docs, ~F.col("held_out"))
 
 
 def text_quality(spark: SparkSession, source_dir: str) -> DataFrame:

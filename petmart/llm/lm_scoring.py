@@ -1,42 +1,45 @@
 """Language-model scores from a log-frequency Bloom filter of n-gram counts.
 
-Training counts the words and word pairs of the corpus. Counts are quantised
-to levels on a logarithmic scale, and an n-gram of level q is entered into a
-Bloom filter q times, once per level. Probing level 1, 2, ... until one is
-missing gives the level back; a false hit can only raise it. A text's
-probability comes from such probes: a pair's share of its first word's count,
-smoothed by the share of the second word.
-
-Tasks count n-grams in chunks of words and ship them packed, dealt into buckets
-by the leading bits of their hashes. The owner of a bucket adds up the counts
-and builds the bucket's own segment of the filter, as large as its n-grams
-need. The filter grows with the corpus, so no worker holds all of it: texts are
-scored in chunks that send each distinct n-gram once to the owner of its
-bucket, which probes its segment and sends the levels back.
-
-The unigram baseline uses exact counts, which the owners send along. Words that
-make up a large enough share of the corpus are broadcast instead (there can
-only be a bounded number of these).
+Learning counts the words and word pairs of the texts that are learned from.
+Counts are quantised to levels on a logarithmic scale, and an n-gram of level q
+is entered into a Bloom filter q times, once per level. Probing level 1, 2, ...
+until one is missing gives the level back; a false hit can only raise it. A
+text's probability comes from such probes: a pair's share of its first word's
+count, smoothed by the share of the second word.
+
+The filter grows with the corpus, so no worker holds all of it. Texts are cut
+into chunks of about a million words. Each chunk sends every distinct n-gram it
+holds once, packed, with its count in the texts to learn from, to the owner of
+a bucket of hashes. The owner adds up the counts, builds the bucket's own
+segment of the filter, probes it and sends the levels back to the chunks. The
+number of buckets follows the number of chunks, so a bucket stays small.
+
+The unigram baseline uses exact counts, which the owners send along.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from petmart.llm.common import WordIds, bucket_bits, bucket_slices, mix, others, stored, unpacked
+from petmart.llm.common import WordIds, bucket_slices, mix, others, stored, unpacked
 
 CHUNK_WORDS = 1 << 20
 #: Stands for the end of a text and, before its first word, for its start.
 END = b" "
 WORD, PAIR = 0, 1
+#: Bytes sent of each hash. A pair's bucket stands for its leading bits, and the filter forgives a rare clash.
+WIDTH = {WORD: 8, PAIR: 6}
+#: N-grams that a bucket receives on average, at most.
+BUCKET_NGRAMS = 1 << 21
+
+SCORES = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 #: Filter bits for each entered level, hash functions, and growth of the count from one level to the next.
 BITS_PER_ENTRY, PROBES, STEP = 12, 6, 1.5
@@ -93,279 +96,174 @@ def _held_levels(segment: bytes, top: int, hashes: np.ndarray) -> np.ndarray:
     return found
 
 
-# Counting ------------------------------------------------------------------
-
-PACKED = "bucket int, kind tinyint, hashes binary, counts binary"
-
-
-def _count_ngrams(bits: int):
-    """Texts to packed counts of the words and word pairs in each chunk."""
-
-    def packed(ids: WordIds, numbers: np.ndarray, starts: np.ndarray) -> Iterator[tuple]:
-        hashes = ids.hashes()
-        count = np.bincount(numbers, minlength=len(hashes))
-        seen = np.flatnonzero(count)
-        before = np.empty(len(numbers), dtype=np.uint64)
-        before[1:] = hashes[numbers[:-1]]
-        before[starts] = hashes[ids[END]]
-        pairs = np.sort(pair_hashes(before, hashes[numbers]))
-        first = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]]))
-        for kind, keys, n in ((WORD, hashes[seen], count[seen]), (PAIR, pairs[first], np.diff(first, append=len(pairs)))):
-            for bucket, at in bucket_slices(keys, bits):
-                # Only counts over one are written: these n-grams come first.
-                at = at[np.argsort(n[at] == 1, kind="stable")]
-                yield bucket, kind, keys[at].tobytes(), n[at][n[at] > 1].astype(np.uint32).tobytes()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, parts, held = WordIds(), [], 0
-
-        def flush() -> pa.RecordBatch:
-            starts = np.concatenate([[0], np.cumsum([len(p) for p in parts])[:-1]]).astype(np.int64)
-            columns = zip(*packed(ids, np.concatenate(parts), starts), strict=True)
-            kinds = (pa.int32(), pa.int8(), pa.binary(), pa.binary())
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)],
-                                              ["bucket", "kind", "hashes", "counts"])
-
-        for batch in batches:
-            for text in batch.column(0):
-                numbers = ids.number(tokens(text.as_py()))
-                parts.append(numbers)
-                held += len(numbers)
-                if held >= CHUNK_WORDS:
-                    yield flush()
-                    parts, held = [], 0
-                    if ids.full:
-                        ids = WordIds()
-        if parts:
-            yield flush()
-
-    return run
-
-
-def _total(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct hashes of packed rows and their summed counts."""
-    hashes, counts = [], []
-    for h, c in zip(rows["hashes"], rows["counts"], strict=True):
-        hashes.append(np.frombuffer(h, dtype=np.uint64))
-        over_one = np.frombuffer(c, dtype=np.uint32)
-        counts.append(np.concatenate([over_one, np.ones(len(hashes[-1]) - len(over_one), dtype=np.uint32)]))
-    hashes, counts = np.concatenate(hashes), np.concatenate(counts).astype(np.int64)
-    order = np.argsort(hashes)
-    hashes, counts = hashes[order], counts[order]
-    first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
-    return hashes[first], np.add.reduceat(counts, first)
-
-
-COUNTED = ("bucket int, kind tinyint, segment binary, top int, total bigint, "
-           "hashes binary, counts binary, levels binary")
-
-
-def _sum_bucket(rows: pd.DataFrame) -> pd.DataFrame:
-    """One bucket's filter segment with its highest level and, for words, their exact counts and levels."""
-    kind, bucket = int(rows["kind"].iloc[0]), int(rows["bucket"].iloc[0])
-    hashes, counts = _total(rows)
-    levels = _level(counts)
-    segment, top = _segment(hashes, levels).tobytes(), int(levels.max(initial=0))
-    exact = (b"", b"", b"")
-    if kind == WORD:
-        exact = hashes.tobytes(), counts.tobytes(), _held_levels(segment, top, hashes).tobytes()
-    return pd.DataFrame([(bucket, kind, segment, top, counts.sum(), *exact)],
-                        columns=["bucket", "kind", "segment", "top", "total", "hashes", "counts", "levels"])
-
-
-def _frequent(total: int, max_common: int):
-    """Packed word counts to the words that each make up 1/``max_common`` of all tokens."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in zip(*batch.columns, strict=True):
-                hashes, counts, levels = (np.frombuffer(c.as_py(), t) for c, t in zip(row, "qqB", strict=True))
-                often = counts * max_common >= total
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes[often]), pa.array(counts[often]), pa.array(levels[often].astype(np.int16))],
-                    ["word", "count", "level"])
-
-    return run
-
-
-@dataclass
-class Words:
-    """What every worker needs: the size of the corpus, and its common words by hash with their counts and levels."""
-
-    total: int
-    distinct: int
-    common: np.ndarray
-    counts: np.ndarray
-    levels: np.ndarray
-
-    def places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each word is common, and where the common ones are."""
-        at = np.searchsorted(self.common, hashes)
-        known = at < len(self.common)
-        known[known] = self.common[at[known]] == hashes[known]
-        return known, at[known]
-
-
-@dataclass
-class Model:
-    """The corpus's words, and the table of filter segments and exact word counts by bucket."""
-
-    words: Words
-    buckets: DataFrame
-    bucket_bits: int
+# Chunks --------------------------------------------------------------------
 
-
-def train(texts: DataFrame, max_common: int = 4_000_000) -> Model:
-    """Count the ``text`` column of all rows and build the filter.
-
-    At most ``max_common`` words can each make up 1/``max_common`` of all
-    tokens; these are the ones whose counts are broadcast.
-    """
-    bits = bucket_bits(texts)
-    buckets = stored(texts.select("text").mapInArrow(_count_ngrams(bits), PACKED).groupBy("bucket", "kind")
-                     .applyInPandas(_sum_bucket, COUNTED), "ngram-counts")
-    words = buckets.where(F.col("kind") == WORD)
-    total, distinct = (int(n or 0) for n in words.agg(F.sum("total"), F.sum(F.octet_length("hashes")) / 8).first())
-    common = (words.select("hashes", "counts", "levels")
-              .mapInArrow(_frequent(total, max_common), "word bigint, count bigint, level smallint").toPandas())
-    hashes = common["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    return Model(Words(total, distinct, hashes[order], common["count"].to_numpy(np.int64)[order],
-                       common["level"].to_numpy(np.uint8)[order]), buckets, bits)
-
-
-# Scoring -------------------------------------------------------------------
+CHUNK = "lengths binary, learned binary, numbers binary, hashes binary"
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (row, text) to chunks: the rows, the texts' lengths in words, all words as numbers, and the words' hashes.
+    """Rows (row, text, learned) to chunks: the rows, then packed what ``_unpacked_chunk`` needs.
 
     Word 0 of each chunk is the end token.
     """
     for batch in batches:
         ids, numbers, first, held = WordIds(), [], 0, 0
+        learned = np.array(batch.column(2).to_pylist(), dtype=bool)
         for i, text in enumerate(batch.column(1)):
             if not numbers:
                 ids.number([END])
             numbers.append(ids.number(tokens(text.as_py())))
             held += len(numbers[-1])
             if held >= CHUNK_WORDS or i == batch.num_rows - 1:
-                packed = (np.array([len(n) for n in numbers]), np.concatenate(numbers).astype(np.int32), ids.hashes())
+                packed = (np.array([len(n) for n in numbers]), learned[first:i + 1],
+                          np.concatenate(numbers).astype(np.int32), ids.hashes())
                 rows = pa.ListArray.from_arrays(pa.array([0, len(numbers)], pa.int32()),
                                                 batch.column(0).slice(first, len(numbers)))
                 yield pa.RecordBatch.from_arrays([rows, *(pa.array([p.tobytes()], pa.binary()) for p in packed)],
-                                                 ["rows", "lengths", "numbers", "hashes"])
+                                                 ["rows", "lengths", "learned", "numbers", "hashes"])
                 ids, numbers, first, held = WordIds(), [], i + 1, 0
 
 
-def _unpacked_chunk(lengths: bytes, numbers: bytes, hashes: bytes) -> tuple[np.ndarray, ...]:
-    """A chunk's text lengths and starts, its words' hashes, and at each place the word, the one before and the pair."""
-    lengths, word, hashes = (np.frombuffer(*p) for p in ((lengths, np.int64), (numbers, np.int32), (hashes, np.uint64)))
-    starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
+def _unpacked_chunk(*packed: bytes) -> tuple[np.ndarray, ...]:
+    """A chunk's text lengths, which texts are learned from, its words' hashes, and at each place the word, the one before and the pair."""
+    lengths, learned, word, hashes = map(np.frombuffer, packed, (np.int64, bool, np.int32, np.uint64))
     before = np.concatenate([[0], word[:-1]])
-    before[starts] = 0
-    return lengths, starts, hashes, word, before, pair_hashes(hashes[before], hashes[word])
+    before[_starts(lengths)] = 0
+    return lengths, learned, hashes, word, before, pair_hashes(hashes[before], hashes[word])
+
 
+def _starts(lengths: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(lengths)[:-1]])
 
-def _ask(shared, bits: int):
-    """Chunks to the n-grams whose counts they need, in order of their hashes and dealt into buckets."""
+
+# Buckets -------------------------------------------------------------------
+
+NGRAMS = "bucket int, kind tinyint, chunk bigint, hashes binary, counts binary, large binary"
+LEVELS = "chunk bigint, kind tinyint, bucket int, levels binary, counts binary, total bigint, words bigint"
+#: Counts are sent in one byte; this one says that the count is among the large ones.
+LARGE = 255
+
+
+def _ngrams(bits: int):
+    """Chunks to their distinct words and pairs with their learned counts, in order of hashes and dealt into buckets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk, *packed in zip(*batch.columns, strict=True):
-                _, _, hashes, _, _, pairs = _unpacked_chunk(*(p.as_py() for p in packed))
-                rare = hashes[~shared.value.places(hashes)[0]]
-                rows = [(bucket, kind, chunk.as_py(), keys[at].tobytes())
-                        for kind, keys in ((WORD, np.sort(rare)), (PAIR, np.unique(pairs))) if len(keys)
-                        for bucket, at in bucket_slices(keys, bits)]
-                kinds = (pa.int32(), pa.int8(), pa.int64(), pa.binary())
+                lengths, learned, hashes, word, _, pairs = _unpacked_chunk(*(p.as_py() for p in packed))
+                counted = np.repeat(learned, lengths)
+                rows = []
+                for kind, at_each_place in ((WORD, hashes[word]), (PAIR, pairs)):
+                    keys, place = np.unique(at_each_place, return_inverse=True)
+                    n = np.bincount(place[counted], minlength=len(keys))
+                    sent = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :WIDTH[kind]]
+                    for bucket, at in bucket_slices(keys, bits):
+                        own = n[at]
+                        rows.append((bucket, kind, chunk.as_py(), sent[at].tobytes(),
+                                     np.minimum(own, LARGE).astype(np.uint8).tobytes(),
+                                     own[own >= LARGE].astype(np.uint32).tobytes()))
+                kinds = (pa.int32(), pa.int8(), pa.int64(), pa.binary(), pa.binary(), pa.binary())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)],
-                    ["bucket", "kind", "chunk", "asked"])
+                    ["bucket", "kind", "chunk", "hashes", "counts", "large"])
 
     return run
 
 
-def _answer(questions: pa.Table, owned: pa.Table) -> pa.Table:
-    """The levels and, for words, the exact counts of all n-grams asked for in one bucket."""
-    asked = questions["asked"].to_pylist()
-    hashes = np.frombuffer(b"".join(asked), np.uint64)
-    levels, counts = np.zeros(len(hashes), np.uint8), np.zeros(len(hashes), np.int64)
-    for own in owned.to_pylist():
-        levels = _held_levels(own["segment"], own["top"], hashes)
-        if own["kind"] == WORD:
-            known = np.frombuffer(own["hashes"], np.uint64)
-            at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-            counts = np.where(known[at] == hashes, np.frombuffer(own["counts"], np.int64)[at], 0)
-    ends = np.cumsum([len(a) // 8 for a in asked], dtype=np.int64)[:-1]
-    word = pa.compute.equal(questions["kind"], WORD).to_pylist()
+def _joined(table: pa.Table, column: str, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(table[column].to_pylist()), dtype)
+
+
+def _own_bucket(sent: pa.Table) -> pa.Table:
+    """What all chunks sent to one bucket to the levels and, for words, the exact counts of these n-grams.
+
+    The first row also holds how many tokens and distinct words were learned here.
+    """
+    kind = sent["kind"][0].as_py()
+    hashes = np.zeros((sum(len(c) for c in sent["counts"].to_pylist()), 8), np.uint8)
+    hashes[:, :WIDTH[kind]] = _joined(sent, "hashes", np.uint8).reshape(-1, WIDTH[kind])
+    counts = _joined(sent, "counts", np.uint8).astype(np.int64)
+    counts[counts == LARGE] = _joined(sent, "large", np.uint32)
+    keys, place = np.unique(hashes.view("<u8").ravel(), return_inverse=True)
+    total = np.bincount(place, weights=counts).astype(np.int64)
+    learned = total > 0
+    entered = _level(total[learned])
+    segment = _segment(keys[learned], entered).tobytes()
+    levels = _held_levels(segment, int(entered.max(initial=0)), keys)[place]
+    ends = np.cumsum([len(c) for c in sent["counts"].to_pylist()])[:-1]
+    exact = [c.tobytes() for c in np.split(total[place], ends)] if kind == WORD else [b""] * len(sent)
+    sums = [(int(total.sum()), int(learned.sum())) if kind == WORD else (0, 0)] + [(0, 0)] * (len(sent) - 1)
     return pa.table({
-        "chunk": questions["chunk"], "kind": questions["kind"], "bucket": questions["bucket"],
-        "levels": pa.array([p.tobytes() for p in np.split(levels, ends)][:len(asked)], pa.binary()),
-        "counts": pa.array([p.tobytes() if w else b"" for p, w in zip(np.split(counts, ends), word)], pa.binary())})
+        "chunk": sent["chunk"], "kind": sent["kind"], "bucket": sent["bucket"],
+        "levels": pa.array([p.tobytes() for p in np.split(levels, ends)], pa.binary()), "counts": pa.array(exact, pa.binary()),
+        "total": pa.array([s[0] for s in sums], pa.int64()), "words": pa.array([s[1] for s in sums], pa.int64())})
 
 
-def _score_chunk(shared, smoothing: float):
-    """A chunk and the answers to its questions to its texts' numbers of words and scores."""
+# Scores --------------------------------------------------------------------
 
-    def run(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        words: Words = shared.value
-        lengths, starts, hashes, word, before, pairs = _unpacked_chunk(
-            *(chunk[c][0].as_py() for c in ("lengths", "numbers", "hashes")))
-        answers = answers.sort_by("bucket")
 
-        def answered(kind: int, column: str, dtype: type) -> np.ndarray:
-            """Buckets are leading bits, so answers in their order are in the order of the hashes."""
-            return np.frombuffer(b"".join(answers.filter(pa.compute.equal(answers["kind"], kind))[column].to_pylist()), dtype)
+def _score_chunk(total: int, distinct: int, smoothing: float):
+    """A chunk and the levels and counts of its n-grams to its texts' numbers of words and scores."""
+    scale = total + 0.5 * (distinct + 1)
 
-        common, at = words.places(hashes)
-        rare = np.flatnonzero(~common)
-        rare = rare[np.argsort(hashes[rare])]
+    def run(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        lengths, _, hashes, word, before, pairs = _unpacked_chunk(
+            *(chunk[c][0].as_py() for c in ("lengths", "learned", "numbers", "hashes")))
+        answers = answers.sort_by("bucket")
+        # Buckets are leading bits, so answers in their order are in the order of the hashes.
+        words, paired = (answers.filter(pa.compute.equal(answers["kind"], kind)) for kind in (WORD, PAIR))
+        order = np.argsort(hashes)
         exact, level = np.empty(len(hashes), np.int64), np.empty(len(hashes), np.int64)
-        exact[common], level[common] = words.counts[at], words.levels[at]
-        exact[rare], level[rare] = answered(WORD, "counts", np.int64), answered(WORD, "levels", np.uint8)
+        exact[order], level[order] = _joined(words, "counts", np.int64), _joined(words, "levels", np.uint8)
 
-        scale = words.total + 0.5 * (words.distinct + 1)
         rough = _count_of(level)
         # The upper edge of the context's level: its followers' counts never add up to more.
         seen = np.where(level > 0, _count_of(level + 1), 0.0)[before]
-        pair_counts = _count_of(answered(PAIR, "levels", np.uint8))
-        paired = np.minimum(pair_counts[np.unique(pairs, return_inverse=True)[1]], seen)
+        pair_counts = _count_of(_joined(paired, "levels", np.uint8))
+        together = np.minimum(pair_counts[np.unique(pairs, return_inverse=True)[1]], seen)
+        starts = _starts(lengths)
         sums = (lengths, np.add.reduceat((exact > 0).astype(np.int64)[word], starts),
                 np.add.reduceat(np.log10((exact + 0.5) / scale)[word], starts),
-                np.add.reduceat(np.log10((paired + smoothing * ((rough + 0.5) / scale)[word]) / (seen + smoothing)), starts))
+                np.add.reduceat(np.log10((together + smoothing * ((rough + 0.5) / scale)[word]) / (seen + smoothing)), starts))
         return pa.table([chunk["chunk"], *(pa.array([s]) for s in sums)],
                         ["chunk", "n_tokens", "n_known", "base_score", "score"])
 
     return run
 
 
-def score(docs: DataFrame, model: Model, smoothing: float = 1000.0) -> DataFrame:
+def score(docs: DataFrame, learned: Column, smoothing: float = 1000.0) -> DataFrame:
     """``docs`` without ``text``, plus n_tokens, n_known, train_tokens, base_score and score.
 
-    ``docs`` has a ``text`` column; NULL and empty texts are just an end token.
-    base_score is the unigram log10 probability with half a count added to each
-    word; n_known counts tokens seen in training. ``score`` is the model's
-    log10 probability of the text; ``smoothing`` is the weight, in counts, of a
-    word's own frequency against the pair's. Earlier columns of these names are
-    replaced, other columns pass through.
+    The model learns from the texts of the rows where ``learned`` is true (NULL
+    counts as false) and scores the texts of all rows; put texts of other tables
+    beside them to have these scored too. NULL and empty texts are just an end
+    token. base_score is the unigram log10 probability with half a count added
+    to each word; n_known counts tokens seen in learning; train_tokens is how many
+    tokens were learned. ``score`` is the model's log10 probability of the text;
+    ``smoothing`` is the weight, in counts, of a word's own frequency against
+    the pair's. Earlier columns of these names are replaced, other columns pass
+    through.
     """
-    docs = docs.drop("n_tokens", "n_known", "train_tokens", "base_score", "score")
-    shared = docs.sparkSession.sparkContext.broadcast(model.words)
-    rows = docs.select(others(docs, "text").alias("row"), "text")
+    learned = F.coalesce(learned, F.lit(False)).alias("learned")
+    rows = docs.select(others(docs, "text", *SCORES).alias("row"), "text", learned)
     row_type = rows.schema["row"].dataType.simpleString()
-    chunks = rows.mapInArrow(_chunks, f"rows array<{row_type}>, lengths binary, numbers binary, hashes binary")
+    chunks = rows.mapInArrow(_chunks, f"rows array<{row_type}>, {CHUNK}")
     # Stored, the chunk numbers stay what they are for all uses below.
     chunks = stored(chunks.withColumn("chunk", F.monotonically_increasing_id()), "text-chunks")
-    packed = chunks.select("chunk", "lengths", "numbers", "hashes")
-
-    answers = (packed.mapInArrow(_ask(shared, model.bucket_bits), "bucket int, kind tinyint, chunk bigint, asked binary")
-               .groupBy("bucket", "kind").cogroup(model.buckets.groupBy("bucket", "kind"))
-               .applyInArrow(_answer, "chunk bigint, kind tinyint, bucket int, levels binary, counts binary"))
-    sums = packed.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
-        _score_chunk(shared, smoothing), "chunk bigint, n_tokens array<bigint>, n_known array<bigint>, "
+    packed = chunks.select("chunk", "lengths", "learned", "numbers", "hashes")
+
+    n_chunks = chunks.count()
+    bits = max(6, math.ceil(math.log2(max(1, n_chunks * CHUNK_WORDS / BUCKET_NGRAMS))))
+    levels = stored(packed.mapInArrow(_ngrams(bits), NGRAMS).repartition(1 << bits - 1, "bucket", "kind")
+                    .groupBy("bucket", "kind").applyInArrow(_own_bucket, LEVELS), "ngram-levels")
+    total, distinct = (int(n or 0) for n in levels.agg(F.sum("total"), F.sum("words")).first())
+
+    tasks = max(16, n_chunks // 8)
+    answers = levels.select("chunk", "kind", "bucket", "levels", "counts").repartition(tasks, "chunk")
+    sums = packed.repartition(tasks, "chunk").groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+        _score_chunk(total, distinct, smoothing), "chunk bigint, n_tokens array<bigint>, n_known array<bigint>, "
         "base_score array<double>, score array<double>")
     scored = chunks.select("chunk", "rows").join(sums, "chunk").select(
         F.inline(F.arrays_zip("rows", "n_tokens", "n_known", "base_score", "score")))
-    return scored.select(*unpacked(docs.drop("text"), "rows"), "n_tokens", "n_known",
-                         F.lit(model.words.total).cast("long").alias("train_tokens"), "base_score", "score")
+    return scored.select(*unpacked(docs.drop("text", *SCORES), "rows"), "n_tokens", "n_known",
+                         F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")

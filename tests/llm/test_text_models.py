@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from petmart.llm import language_id, lm_scoring, quality
 from petmart.llm.common import random_share
@@ -74,14 +75,13 @@ def split(text: str | None) -> list[str]:
     return [w.decode() for w in (text or "").encode().lower().split()] + ["<end>"]
 
 
-@pytest.mark.parametrize("max_common", [4_000_000, 10])
-def test_baseline_counts_are_exact(spark, max_common):
+@pytest.mark.parametrize("tasks", [1, 7])
+def test_baseline_counts_are_exact(spark, tasks):
     rows = random_rows(7)[:-1]
     learned = Counter(w for doc, text in rows if doc % 5 for w in split(text))
     total, distinct = sum(learned.values()), len(learned)
-    docs = documents(spark, rows)
-    model = lm_scoring.train(docs.where("doc_id % 5 != 0"), max_common=max_common)
-    found = {r.doc_id: r for r in lm_scoring.score(docs, model).collect()}
+    docs = documents(spark, rows).repartition(tasks)
+    found = {r.doc_id: r for r in lm_scoring.score(docs, F.expr("doc_id % 5 != 0")).collect()}
     assert len(found) == len(rows)
     for doc, text in rows:
         words, r = split(text), found[doc]
@@ -92,10 +92,9 @@ def test_baseline_counts_are_exact(spark, max_common):
 
 
 def test_word_order_that_was_learned_is_likelier(spark):
-    learned = documents(spark, [(i, "the cat sat on the mat and the dog lay by the door") for i in range(50)])
-    model = lm_scoring.train(learned)
-    asked = documents(spark, [(1, "the cat sat on the mat"), (2, "mat the on sat cat the")])
-    scores = {r.doc_id: (r.score, r.base_score) for r in lm_scoring.score(asked, model).collect()}
+    learned = [(i, "the cat sat on the mat and the dog lay by the door") for i in range(10, 400)]
+    docs = documents(spark, [*learned, (1, "the cat sat on the mat"), (2, "mat the on sat cat the")])
+    scores = {r.doc_id: (r.score, r.base_score) for r in lm_scoring.score(docs, F.col("doc_id") >= 10).collect()}
     assert scores[1][0] > scores[2][0]
     assert scores[1][1] == pytest.approx(scores[2][1])
 
@@ -116,9 +115,26 @@ def test_filter_segments_grow_with_the_ngrams_and_tell_seen_from_unseen():
 
 
 def test_a_pair_seen_once_is_likelier_than_one_never_seen(spark):
-    model = lm_scoring.train(documents(spark, [(1, "red fox"), (2, "blue owl")]))
-    scores = {r.doc_id: r.score for r in lm_scoring.score(
-        documents(spark, [(1, "red fox"), (2, "red owl")]), model, smoothing=1.0).collect()}
-    # The texts differ in one pair, and all words but the end token occur once among 6 tokens.
+    docs = documents(spark, [(1, "red fox"), (2, "blue owl"), (3, "red fox"), (4, "red owl")])
+    scores = {r.doc_id: r.score for r in lm_scoring.score(docs, F.col("doc_id") <= 2, smoothing=1.0).collect()}
+    # Texts 3 and 4 differ in one pair, and all words but the end token occur once among 6 tokens.
     share = 1.5 / (6 + 0.5 * 6)
-    assert scores[1] - scores[2] == pytest.approx(math.log10((1 + share) / share))
+    assert scores[3] - scores[4] == pytest.approx(math.log10((1 + share) / share))
+
+
+def test_probabilities_of_all_followers_sum_to_at_most_one(spark):
+    n = 3000
+    docs = documents(spark, [*((i, f"a w{i}") for i in range(n)), *((n + i, f"w{i}") for i in range(n))])
+    scores = {r.doc_id: r.score for r in lm_scoring.score(docs, F.col("doc_id") < n, smoothing=1.0).collect()}
+    # "a w" and "w" differ by the chance of w after "a", and by what may come first: always "a" in learning, never w.
+    level = lm_scoring._level(np.array(n))
+    often, context, scale = lm_scoring._count_of(level), lm_scoring._count_of(level + 1), 3 * n + 0.5 * (n + 3)
+    a_first, w_first = (often + (often + 0.5) / scale) / (context + 1), 1.5 / scale / (context + 1)
+    after_a = [10 ** (scores[i] - scores[n + i]) * w_first / a_first for i in range(n)]
+    assert 0.5 < sum(after_a) <= 1
+
+
+def test_nothing_learned_and_no_texts(spark):
+    found = lm_scoring.score(documents(spark, [(1, "a b"), (2, None)]), F.lit(None).cast("boolean")).collect()
+    assert {(r.doc_id, r.n_tokens, r.n_known, r.train_tokens) for r in found} == {(1, 3, 0, 0), (2, 1, 0, 0)}
+    assert lm_scoring.score(documents(spark, []), F.lit(True)).count() == 0
