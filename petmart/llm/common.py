@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import string
 from array import array
 from collections.abc import Iterator
@@ -93,16 +92,6 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def bucket_bits(df: DataFrame, least: int = 8) -> int:
-    """Leading hash bits that deal packed hashes into buckets.
-
-    Gives at least four buckets for each shuffle partition, so the setting that
-    sizes partitions for the data also bounds what one bucket holds.
-    """
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(least, math.ceil(math.log2(4 * partitions)))
-
-
 def bucket_slices(hashes: np.ndarray, bits: int) -> Iterator[tuple[int, np.ndarray]]:
     """For each bucket that has hashes: its number and where they are, in order."""
     buckets = (hashes >> np.uint64(64 - bits)).astype(np.uint16 if bits <= 16 else np.uint32)

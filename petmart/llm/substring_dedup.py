@@ -10,7 +10,8 @@ bits and ships one row per chunk and bucket, with eight to nine bytes for each
 window and none for its document or place. The task that owns a bucket finds
 the hashes it has more than once and answers each chunk with their places.
 Windows repeated inside a chunk are answered there and shipped once, so a
-phrase repeated a million times in one place is no load for a bucket.
+phrase repeated a million times in one place is no load for a bucket. The length
+of all texts sets the number of buckets and tasks, so these stay equally small.
 
 Equal windows always have equal hashes. Two different windows share a 64-bit
 hash with probability 2**-64.
@@ -18,6 +19,7 @@ hash with probability 2**-64.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,9 +29,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from petmart.llm.common import WordIds, bucket_bits, bucket_slices, mix, others, unpacked
+from petmart.llm.common import WordIds, bucket_slices, mix, others, unpacked
 
 CHUNK_WORDS = 1 << 20
+#: Windows that one task receives on average (about 36 MB), and the usual length of a word with its space.
+TASK_WINDOWS, WORD_BYTES = 1 << 22, 6
 BASE = 0x5851F42D4C957F2D  # odd, so it has an inverse modulo 2**64
 ANSWER, HASHES, PLACES = 0, 1, 2
 
@@ -178,10 +182,13 @@ def _spans_of_chunk(window: int):
 
 def repeated_spans(keyed: DataFrame, window: int) -> DataFrame:
     """(k1, k2, spans) of the texts with repeated windows; ``keyed`` has k1, k2 and text."""
-    bits = bucket_bits(keyed)
+    windows = (keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // WORD_BYTES
+    tasks = max(keyed.sparkSession.sparkContext.defaultParallelism, windows // TASK_WINDOWS)
+    bits = max(8, math.ceil(math.log2(4 * tasks)))
     hashed = keyed.select("k1", "k2", "text").mapInArrow(
         _hash_windows(window, bits), "bucket int, chunk bigint, kind tinyint, data binary, gaps binary")
-    answers = hashed.groupBy("bucket").applyInPandas(_answer_bucket, "chunk bigint, kind tinyint, data binary")
+    answers = hashed.repartition(tasks, "bucket").groupBy("bucket").applyInPandas(
+        _answer_bucket, "chunk bigint, kind tinyint, data binary")
     spans = answers.groupBy("chunk").applyInPandas(_spans_of_chunk(window), "k1 bigint, k2 bigint, spans binary")
     return spans.groupBy("k1", "k2").agg(F.collect_set("spans").alias("spans"))
 
