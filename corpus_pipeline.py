@@ -20,7 +20,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, source_dir: str) ->
     """Drop texts that are in no language; name the language where ``lang`` is missing."""
     network = language_id.train(docs)
     if network is None:
-        return docs  # no labelled text to learn from, so nothing can be rejected
+        return docs.where(F.col("text").rlike(r"\p{L}"))  # no labelled text to learn from: only letters can be asked for
     found = language_id.identify(docs.select(F.struct("*").alias("row"), "text"), network)
     kept = found.where(F.col("lang_pred") != language_id.UNKNOWN)
     return kept.select("row.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)

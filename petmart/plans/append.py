@@ -23,7 +23,7 @@ from petmart.plans.ingest import QUARANTINE, landing_lines, parse_once
 from petmart.sinks.store import TableStore, new_version, store_for
 from petmart.sources import landing
 
-#: Files whose sales the star holds: file_name, first_sale_key, last_sale_key.
+#: Files whose sales the star holds: file_name, records.
 APPENDED = "appended_files"
 
 
