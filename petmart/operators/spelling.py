@@ -47,6 +47,15 @@ def _match_keys() -> Column:
     return F.array_distinct(F.concat(F.array(*same_three), *one_each))
 
 
+def candidate_pairs(texts: DataFrame) -> DataFrame:
+    """(a, b) of the texts that share a key, the smaller text_id first."""
+    keys = texts.select("text_id", F.explode(_match_keys()).alias("key"))
+    # Spark takes the many keys of a text for one row, and would broadcast them all.
+    others = keys.withColumnRenamed("text_id", "b").hint("merge")
+    return (keys.withColumnRenamed("text_id", "a").join(others, "key")
+            .where(F.col("a") < F.col("b")).select("a", "b").distinct())
+
+
 def similar_customers(dim_customers: DataFrame) -> DataFrame:
     """Pairs of members whose names, address and pet are at most two edits apart, letter case aside.
 
@@ -62,9 +71,7 @@ def similar_customers(dim_customers: DataFrame) -> DataFrame:
         F.min_by(F.struct(*PARTS), "customer_key").alias("parts")).select("text", "text_id", "members", "parts.*")
     texts = texts.checkpoint(eager=True)
 
-    keys = texts.select("text_id", F.explode(_match_keys()).alias("key"))
-    pairs = (keys.withColumnRenamed("text_id", "a").join(keys.withColumnRenamed("text_id", "b"), "key")
-             .where(F.col("a") < F.col("b")).select("a", "b").distinct())
+    pairs = candidate_pairs(texts)
     wording = texts.select("text_id", "text")
     close = (pairs.join(wording.toDF("a", "text_a"), "a").join(wording.toDF("b", "text_b"), "b")
              .select("a", "b", F.levenshtein("text_a", "text_b", MAX_EDITS).alias("edits"))

@@ -4,7 +4,7 @@ import random
 from itertools import combinations
 
 from petmart.operators.layout import clustered, files_read_per_value
-from petmart.operators.spelling import DETAILS, NAMED, similar_customers
+from petmart.operators.spelling import DETAILS, NAMED, candidate_pairs, similar_customers
 
 
 def edits(a, b):
@@ -62,3 +62,12 @@ def test_a_filter_on_any_clustered_column_reads_few_files(spark, scratch):
         reads = sum(min(span) <= v <= max(span) for v in values for span in spans if span)
         assert tuple(got[column]) == (column, len(values), len(files), reads / len(values))
         assert reads / len(values) <= len(files) / 2
+
+
+def test_the_keys_of_texts_are_never_broadcast(spark, capsys):
+    texts = spark.sql("""SELECT * FROM VALUES (1, 'ann', 'lee', '123', 'x'), (2, 'ann', 'lee', '124', 'x'), (3, 'bob', 'ray', '9', 'y')
+        AS texts(text_id, customer_first_name, customer_last_name, customer_postal_code, details)""")
+    pairs = candidate_pairs(texts)
+    pairs.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert [tuple(r) for r in pairs.collect()] == [(1, 2)]
