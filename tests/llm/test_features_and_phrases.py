@@ -4,6 +4,7 @@ import hashlib
 import math
 import os
 import re
+import tracemalloc
 from collections import Counter
 from zlib import crc32
 
@@ -120,3 +121,13 @@ def test_an_index_counts_phrases_of_any_depth():
         runs = zip(*(w.tolist() for w in index.words_from(starts, length)), strict=True)
         got |= {run: n for run, n in zip(runs, counts.tolist(), strict=True) if 0 not in run}
     assert got == expected
+
+
+def test_ordering_holds_few_copies_of_the_words():
+    words = np.random.default_rng(2).integers(0, 1000, 200_000).astype(np.int32)
+    tracemalloc.start()
+    order = collocations.stable_order(words)
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert np.array_equal(order, np.argsort(words, kind="stable"))
+    assert most < 20 * len(words)
