@@ -24,7 +24,6 @@ from petmart.model import DATE, DOUBLE, INT, TEXT
 INT_PATTERN = r"^[+-]?[0-9]+\\z"
 DOUBLE_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\\z"
 DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\\z"
-DATE_FORMAT = "M/d/yyyy"
 
 
 def q(name: str) -> str:
@@ -37,31 +36,40 @@ def clean_sql(expr: str) -> str:
     return f"nullif(trim(BOTH ' ' FROM {expr}), '')"
 
 
-def try_parse_sql(cleaned: str, kind: str) -> str:
-    """The typed value of cleaned text, or NULL when it does not parse."""
+def read_sql(cleaned: str, kind: str) -> str:
+    """The typed value of cleaned text; NULL, or an infinite double, where it is malformed (see ``valid_sql``)."""
     if kind == INT:
         return f"CASE WHEN {cleaned} RLIKE '{INT_PATTERN}' THEN try_cast({cleaned} AS INT) END"
     if kind == DOUBLE:
-        v = f"try_cast({cleaned} AS DOUBLE)"
-        return (f"CASE WHEN {cleaned} RLIKE '{DOUBLE_PATTERN}' AND NOT isnan({v}) "
-                f"AND abs({v}) < double('Infinity') THEN {v} END")
+        return f"CASE WHEN {cleaned} RLIKE '{DOUBLE_PATTERN}' THEN try_cast({cleaned} AS DOUBLE) END"
     if kind == DATE:
-        # The pattern admits 1-2 digit month and day and a four-digit year;
-        # try_to_date then rejects dates that do not exist, such as 2/30/2021.
-        return f"CASE WHEN {cleaned} RLIKE '{DATE_PATTERN}' THEN try_to_date({cleaned}, '{DATE_FORMAT}') END"
+        # The pattern admits 1-2 digit month and day and a four-digit year. The cast of
+        # yyyy-M-d, much cheaper than parsing by a format, rejects days that do not exist.
+        year_first = f"concat(right({cleaned}, 4), '-', replace(left({cleaned}, length({cleaned}) - 5), '/', '-'))"
+        return f"CASE WHEN {cleaned} RLIKE '{DATE_PATTERN}' THEN try_cast({year_first} AS DATE) END"
     if kind == TEXT:
         return cleaned
     raise ValueError(f"unknown kind {kind}")
 
 
+def valid_sql(value: str, kind: str) -> str:
+    """True where ``value``, read by ``read_sql``, is a value of ``kind``; else false or NULL."""
+    return f"abs({value}) < double('Infinity')" if kind == DOUBLE else f"{value} IS NOT NULL"
+
+
+def checked_sql(value: str, cleaned: str, kind: str, strict: bool = True, label: str = "value") -> str:
+    """``value`` as read from ``cleaned``; a malformed one fails the job when ``strict``, else becomes NULL."""
+    if kind == TEXT or (not strict and kind != DOUBLE):
+        return value
+    failure = ""
+    if strict:
+        failure = f"WHEN {cleaned} IS NOT NULL THEN raise_error(concat('malformed {kind} in {label}: ', {cleaned})) "
+    return f"CASE WHEN {valid_sql(value, kind)} THEN {value} {failure}END"
+
+
 def parse_sql(cleaned: str, kind: str, strict: bool = True, label: str = "value") -> str:
-    """Type cleaned text; a malformed value fails the job when ``strict``, else becomes NULL."""
-    parsed = try_parse_sql(cleaned, kind)
-    if kind == TEXT or not strict:
-        return parsed
-    message = f"malformed {kind} in {label}: "
-    return (f"CASE WHEN {cleaned} IS NULL THEN NULL WHEN ({parsed}) IS NOT NULL THEN {parsed} "
-            f"ELSE raise_error(concat('{message}', {cleaned})) END")
+    """Type cleaned text in one expression; wide tables are typed by ``petmart.operators.staging``."""
+    return checked_sql(read_sql(cleaned, kind), cleaned, kind, strict, label)
 
 
 def malformed_sql(raw: str, kind: str) -> str:
@@ -69,7 +77,7 @@ def malformed_sql(raw: str, kind: str) -> str:
     if kind == TEXT:
         return "false"
     cleaned = clean_sql(raw)
-    return f"({cleaned} IS NOT NULL AND ({try_parse_sql(cleaned, kind)}) IS NULL)"
+    return f"({cleaned} IS NOT NULL AND NOT coalesce({valid_sql(f'({read_sql(cleaned, kind)})', kind)}, false))"
 
 
 def clean(c: Column | str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from petmart.functions.money import money_sum, out
 from petmart.functions.text import malformed_sql, q
 from petmart.model import RAW_COLUMNS, RAW_KIND, ROW_ID
-from petmart.operators.staging import CHECKED_COLUMNS, staged_columns_sql
+from petmart.operators.staging import CHECKED_COLUMNS, stage
 from petmart.operators.star import sale_amount
 from petmart.sources import landing
 
@@ -30,7 +30,7 @@ def file_contents(parsed: DataFrame) -> DataFrame:
     raw = parsed.select("file_name", "well_formed", F.col("record_no").alias(ROW_ID),
                         *[F.get(fields, F.lit(i)).alias(c) for i, c in enumerate(RAW_COLUMNS)])
     unparsed = " + ".join(f"CAST({malformed_sql(q(c), RAW_KIND[c])} AS INT)" for c in CHECKED_COLUMNS)
-    staged = raw.selectExpr("file_name", "well_formed", f"{unparsed} AS unparsed", *staged_columns_sql(strict=False))
+    staged = stage(raw.selectExpr("*", f"{unparsed} AS unparsed"), strict=False, keep=["file_name", "well_formed", "unparsed"])
     dated = F.col("sale_date").isNotNull()
     return staged.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("records"), F.count_if(~F.col("well_formed")).alias("quarantined"),

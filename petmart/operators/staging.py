@@ -2,29 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from petmart.functions.text import clean_sql, malformed_sql, parse_sql, q
+from petmart.functions.text import checked_sql, malformed_sql, q, read_sql
 from petmart.model import RAW_COLUMNS, RAW_KIND, ROW_ID, STAGED_SPEC, TEXT
 
 
-def staged_columns_sql(strict: bool = True) -> list[str]:
-    """The staged projection as SQL expressions over the raw columns."""
-    cols = [f"CAST({q(ROW_ID)} AS BIGINT) AS {q(ROW_ID)}"]
-    for staged, source, kind in STAGED_SPEC:
-        cols.append(f"{parse_sql(clean_sql(q(source)), kind, strict, source)} AS {q(staged)}")
-    return cols
-
-
-def stage(raw: DataFrame, strict: bool = True) -> DataFrame:
+def stage(raw: DataFrame, strict: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """One staged row per raw row, ``source_row_id`` kept.
 
     Text columns are cleaned; integers, doubles and dates are parsed. With
     ``strict`` a malformed value fails the job; otherwise it becomes NULL.
-    The ``sale_*_id`` source ids are dropped. One projection, so the step runs
-    inside a single generated-code stage next to the scan.
+    The ``sale_*_id`` source ids are dropped; ``keep`` names columns to carry
+    along as they are, after the staged ones.
+
+    Trimming, cleaning, reading and checking are projections of their own. Each
+    uses the values of the one before more than once, so Spark keeps them apart
+    and does every costly step once per value, inside a single generated-code
+    stage next to the scan.
     """
-    return raw.selectExpr(*staged_columns_sql(strict))
+    kept = [q(c) for c in keep]
+    text = {staged: q(f"_{staged}") for staged, _, _ in STAGED_SPEC}
+    trimmed = raw.selectExpr(f"CAST({q(ROW_ID)} AS BIGINT) AS {q(ROW_ID)}", *kept, *[
+        f"trim(BOTH ' ' FROM {q(source)}) AS {text[staged]}" for staged, source, _ in STAGED_SPEC])
+    cleaned = trimmed.selectExpr(q(ROW_ID), *kept, *[f"nullif({c}, '') AS {c}" for c in text.values()])
+    typed = cleaned.selectExpr(q(ROW_ID), *kept, *text.values(), *[
+        f"{read_sql(text[staged], kind)} AS {q(staged)}" for staged, _, kind in STAGED_SPEC if kind != TEXT])
+    return typed.selectExpr(q(ROW_ID), *[
+        f"{text[staged] if kind == TEXT else checked_sql(q(staged), text[staged], kind, strict, source)} AS {q(staged)}"
+        for staged, source, kind in STAGED_SPEC], *kept)
 
 
 CHECKED_COLUMNS: tuple[str, ...] = tuple(c for c in RAW_COLUMNS if RAW_KIND[c] != TEXT)

@@ -10,7 +10,7 @@ from petmart.model import NATURAL_KEYS
 from petmart.operators import affinity, analytics, estimates, graph, history, models, spelling
 from petmart.operators import star as star_ops
 from petmart.operators.keys import add_natural_keys
-from petmart.operators.staging import staged_columns_sql
+from petmart.operators.staging import stage
 from petmart.plans.warehouse import keyed_sales, star_from_source
 from petmart.sources.tables import read_raw_sales
 
@@ -42,8 +42,7 @@ def customer_product_components(spark: SparkSession, source_dir: str) -> DataFra
 def identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     # Staged and keyed in the same projection that keeps the raw source
     # customer id, so the id needs no join back to the raw rows.
-    raw = read_raw_sales(spark, source_dir)
-    keyed = add_natural_keys(raw.selectExpr(*staged_columns_sql(), "sale_customer_id"))
+    keyed = add_natural_keys(stage(read_raw_sales(spark, source_dir), keep=["sale_customer_id"]))
     return graph.identity_clusters(keyed.select("customer_nk", "customer_email", "sale_customer_id"))
 
 

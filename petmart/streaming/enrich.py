@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from petmart.model import RAW_COLUMNS, ROW_ID
 from petmart.operators.keys import add_natural_keys
-from petmart.operators.staging import staged_columns_sql
+from petmart.operators.staging import stage
 from petmart.operators.star import sale_amount
 from petmart.sinks.store import COMMITS, TableStore
 from petmart.streaming.ingest import LEDGER_SCHEMA, IngestFolders, ingest_batch
@@ -49,7 +49,7 @@ def dated_sales(records: DataFrame) -> DataFrame:
 
     Values that do not parse are NULL; measures follow the rules of the sales fact.
     """
-    staged = records.withColumn(ROW_ID, F.lit(0)).selectExpr("file_name", "record_no", *staged_columns_sql(strict=False))
+    staged = stage(records.withColumn(ROW_ID, F.lit(0)), strict=False, keep=["file_name", "record_no"])
     return add_natural_keys(staged.where(F.col("sale_date").isNotNull())).select(
         "file_name", "record_no", "sale_date", F.coalesce("sale_quantity", F.lit(0)).alias("sale_quantity"),
         sale_amount().alias("sale_total_price"), *[f"{entity}_nk" for entity in ATTRIBUTES])
