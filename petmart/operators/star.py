@@ -121,9 +121,9 @@ def dim_dates(keyed: DataFrame) -> DataFrame:
                     F.weekofyear(d).alias("week_of_year"), F.dayofmonth(d).alias("day_of_month")))
 
 
-ENTITY_KEYS = (("customer_nk", "customer_key"), ("seller_nk", "seller_key"),
-               ("supplier_nk", "supplier_key"), ("store_nk", "store_key"),
-               ("product_nk", "product_key"))
+# Fewest members first: see ``fact_sales``.
+ENTITY_KEYS = (("seller_nk", "seller_key"), ("store_nk", "store_key"), ("supplier_nk", "supplier_key"),
+               ("product_nk", "product_key"), ("customer_nk", "customer_key"))
 
 
 def sale_amount() -> F.Column:
@@ -136,8 +136,10 @@ def fact_sales(keyed: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 
     Natural keys are swapped for surrogate keys through narrow (nk, key) maps.
     Adaptive execution broadcasts a map when its measured size is small and
-    splits skewed join partitions otherwise. Revenue is the supplied total,
-    never quantity times price.
+    splits skewed join partitions otherwise. The entities with the fewest
+    members come first: their maps are broadcast, and the sales have lost those
+    long natural keys before a larger map makes them travel. Revenue is the
+    supplied total, never quantity times price.
     """
     fact = keyed.select(ROW_ID, "raw_id", "date_key", "sale_date", "sale_quantity",
                         "sale_total_price", "product_price", *[nk for nk, _ in ENTITY_KEYS])

@@ -43,3 +43,10 @@ def test_staging_refuses_values_beyond_their_type(spark, raw, column, value):
     assert {r[column] for r in stage(broken, strict=False).collect()} == {None}
     with pytest.raises(Exception, match=f"malformed {RAW_KIND[column]} in {column}"):
         stage(broken).collect()
+
+
+def test_the_largest_dimensions_are_joined_last(spark, raw):
+    keyed = add_natural_keys(stage(raw))
+    fact = star.fact_sales(keyed, {entity: build(keyed) for entity, build in star.DIMENSIONS.items()})
+    joined = re.findall(r"Join LeftOuter, \((\w+)_nk#", plan_of(spark, fact))
+    assert joined[:2] == ["customer", "product"]  # the plan is printed from its last step
