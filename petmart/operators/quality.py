@@ -90,29 +90,28 @@ def raw_profile(raw: DataFrame) -> DataFrame:
 
     The table is unpivoted to (column, value) pairs and reduced per distinct
     trimmed value first, so every count comes from two mergeable
-    aggregations instead of one distinct expansion per column.
+    aggregations instead of one distinct expansion per column. Whether a value
+    parses depends on its trimmed text alone, so each distinct one is parsed once.
     """
     cols = [c for c in RAW_COLUMNS]
     stack = ", ".join(f"'{c}', {q(c)}" for c in cols)
     pairs = raw.selectExpr(f"stack({len(cols)}, {stack}) AS (column_name, raw_value)")
     kind_cases = " ".join(
-        f"WHEN '{c}' THEN {malformed_sql('raw_value', RAW_KIND[c])}"
-        for c in cols if malformed_sql('raw_value', RAW_KIND[c]) != "false")
-    pairs = pairs.selectExpr(
-        "column_name", "raw_value", "trim(BOTH ' ' FROM raw_value) AS trimmed",
-        f"CASE column_name {kind_cases} ELSE false END AS invalid")
+        f"WHEN '{c}' THEN {malformed_sql('trimmed', RAW_KIND[c])}"
+        for c in cols if malformed_sql('trimmed', RAW_KIND[c]) != "false")
+    pairs = pairs.selectExpr("column_name", "raw_value", "trim(BOTH ' ' FROM raw_value) AS trimmed")
     per_value = pairs.groupBy("column_name", "trimmed").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.count(F.when(F.col("raw_value").isNull(), 1)).alias("_null"),
-        F.count(F.when((F.col("trimmed") != "") & (F.col("raw_value") != F.col("trimmed")), 1)).alias("_padded"),
-        F.count(F.when(F.col("invalid"), 1)).alias("_invalid"))
+        F.count(F.when((F.col("trimmed") != "") & (F.col("raw_value") != F.col("trimmed")), 1)).alias("_padded"))
+    invalid = F.expr(f"CASE column_name {kind_cases} ELSE false END")
     present = (F.col("trimmed") != "")
     profile = per_value.groupBy("column_name").agg(
         F.sum("_rows").cast("bigint").alias("total_rows"),
         F.sum("_null").cast("bigint").alias("null_count"),
         F.coalesce(F.sum(F.when(F.col("trimmed") == "", F.col("_rows"))), F.lit(0)).cast("bigint").alias("blank_count"),
         F.sum("_padded").cast("bigint").alias("padded_count"),
-        F.sum("_invalid").cast("bigint").alias("invalid_count"),
+        F.coalesce(F.sum(F.when(invalid, F.col("_rows"))), F.lit(0)).cast("bigint").alias("invalid_count"),
         F.count(F.when(present, 1)).cast("bigint").alias("distinct_count"))
     return profile.select("column_name", "total_rows", "null_count", "blank_count", "padded_count",
                           "invalid_count", "distinct_count")

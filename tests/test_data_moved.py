@@ -50,3 +50,10 @@ def test_the_largest_dimensions_are_joined_last(spark, raw):
     fact = star.fact_sales(keyed, {entity: build(keyed) for entity, build in star.DIMENSIONS.items()})
     joined = re.findall(r"Join LeftOuter, \((\w+)_nk#", plan_of(spark, fact))
     assert joined[:2] == ["customer", "product"]  # the plan is printed from its last step
+
+
+def test_profile_parses_distinct_values_only(spark, raw):
+    before_grouping = plan_of(spark, quality.raw_profile(raw)).split("Aggregate [column_name")[-1].split("\n", 1)[1]
+    assert "RLIKE" not in before_grouping
+    profile = {r["column_name"]: r for r in quality.raw_profile(raw.withColumn("sale_quantity", raw["customer_email"])).collect()}
+    assert profile["sale_quantity"]["invalid_count"] == 3 and profile["sale_date"]["invalid_count"] == 0
