@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from petmart.functions.keys import row_digest
 from petmart.functions.money import money_sum, out, round_money, to_fine, to_money
 from petmart.functions.text import malformed_sql, q
 from petmart.model import RAW_COLUMNS, RAW_KIND, ROW_ID
@@ -120,17 +121,10 @@ def raw_profile(raw: DataFrame) -> DataFrame:
 def raw_duplicate_rows(raw: DataFrame) -> DataFrame:
     """Groups of raw rows equal in all 50 columns except source_row_id (NULL equals NULL).
 
-    A narrow first pass groups a 64-bit hash of the row with its ids only;
-    just the rows whose hash repeats are then compared on the full text, so
-    the wide shuffle carries only candidate copies and a hash collision
-    cannot merge rows that differ.
+    Rows are compared by the SHA-256 of all their columns, so only digests and
+    ids travel, however wide the rows and however many of them are copies.
     """
-    row_hash = F.xxhash64(*[F.coalesce(F.col(c), F.lit("\u0000null")) for c in RAW_COLUMNS],
-                          *[F.col(c).isNull() for c in RAW_COLUMNS])
-    hashed = raw.select(ROW_ID, row_hash.alias("_h"))
-    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_h")
-    candidates = raw.select("*", row_hash.alias("_h")).join(repeated, "_h", "left_semi")
-    groups = candidates.groupBy(*RAW_COLUMNS).agg(
+    groups = raw.select(ROW_ID, row_digest().alias("_digest")).groupBy("_digest").agg(
         F.min(ROW_ID).alias("first_row_id"), F.count(F.lit(1)).alias("copies"),
         F.sort_array(F.collect_list(ROW_ID)).alias("row_ids"))
     return groups.where(F.col("copies") >= 2).select("first_row_id", "copies", "row_ids")

@@ -21,15 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from petmart.model import RAW_COLUMNS, ROW_ID
+from petmart.functions.keys import row_digest
+from petmart.model import ROW_ID
 from petmart.streaming.sinks import BATCH, batch_folder
 
 
-def row_digest() -> F.Column:
-    """SHA-256 of all 50 raw columns as 32 bytes; equal rows (NULL equal to NULL) share it."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*RAW_COLUMNS), {"ignoreNullFields": "false"}), 256))
-
-
 def copies_seen(raw: DataFrame) -> DataFrame:
     """Update-mode aggregation: per row digest, the smallest and largest source_row_id so far."""
     keyed = raw.select(F.col(ROW_ID).cast("long").alias(ROW_ID), row_digest().alias("row_key"))

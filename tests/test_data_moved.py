@@ -57,3 +57,9 @@ def test_profile_parses_distinct_values_only(spark, raw):
     assert "RLIKE" not in before_grouping
     profile = {r["column_name"]: r for r in quality.raw_profile(raw.withColumn("sale_quantity", raw["customer_email"])).collect()}
     assert profile["sale_quantity"]["invalid_count"] == 3 and profile["sale_date"]["invalid_count"] == 0
+
+
+def test_copies_are_found_without_sending_whole_rows(spark, raw):
+    copies = quality.raw_duplicate_rows(raw)
+    assert "Join" not in plan_of(spark, copies)
+    assert [tuple(r) for r in copies.collect()] == [(1, 2, [1, 3])]
