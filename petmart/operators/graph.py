@@ -6,8 +6,9 @@ itself and its neighbours and also passes that label on to the node its old
 label names, so a whole chain learns of a smaller label at once; then every
 node takes the label of its label. Labels only fall and always name a node of
 the same component, so at the fixed point every node carries its component's
-smallest id. Long paths settle in a logarithmic number of rounds whatever the
-order of their ids.
+smallest id. The rounds run on numbers given in the order of the ids, so long
+ids travel only when they are numbered and named again. Long paths settle in a
+logarithmic number of rounds whatever the order of their ids.
 
 Each round is a few joins and two grouped minimums; the minimums are combined
 map-side, so a node with millions of neighbours (a best-selling product, a
@@ -24,24 +25,36 @@ from pyspark.sql import functions as F
 
 from petmart.session import checkpoint_dir
 
+
 def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """(node, component) for every node, component = the smallest node id in its component.
 
-    ``edges`` has string columns ``src`` and ``dst`` (undirected; NULL ends
-    and self loops are ignored). ``nodes`` (column ``node``) adds isolated
+    ``edges`` has string columns ``src`` and ``dst`` (undirected, may repeat;
+    NULL ends and self loops are ignored). ``nodes`` (column ``node``) adds isolated
     nodes. Ids compare in binary string order.
     """
     checkpoint_dir(edges.sparkSession)
-    pairs = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
-    both = (pairs.select("src", "dst")
-            .unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .distinct()
-            .checkpoint())
-    ends = both.select(F.col("src").alias("node"))
+    pairs = (edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
+             .select("src", "dst").checkpoint())
+    ends = pairs.select(F.col("src").alias("node")).unionByName(pairs.select(F.col("dst").alias("node")))
     if nodes is not None:
         ends = ends.unionByName(nodes.select("node").where(F.col("node").isNotNull()))
-    labels = ends.distinct().select("node", F.col("node").alias("label")).checkpoint()
-
+    # Stored in order, so that the numbers ascend as the ids do and stay the same in every round.
+    names = ends.distinct().orderBy("node").checkpoint().select(
+        F.col("node").alias("name"), F.monotonically_increasing_id().alias("number"))
+    for end in ("src", "dst"):
+        pairs = pairs.join(names.select(F.col("name").alias(end), F.col("number").alias(f"{end}_number")), end).drop(end)
+    both = (pairs.select(F.inline(F.array(
+        F.struct(F.col("src_number").alias("src"), F.col("dst_number").alias("dst")),
+        F.struct(F.col("dst_number").alias("src"), F.col("src_number").alias("dst"))))).distinct().checkpoint())
+    labels = _smallest_reachable(both, names.select(F.col("number").alias("node"), F.col("number").alias("label")))
+    return (labels.join(names.select(F.col("number").alias("label"), F.col("name").alias("component")), "label")
+            .join(names.withColumnRenamed("number", "node"), "node")
+            .select(F.col("name").alias("node"), "component"))
+
+
+def _smallest_reachable(both: DataFrame, labels: DataFrame) -> DataFrame:
+    """(node, label) with the smallest node that each one reaches; ``both`` holds each edge in both directions."""
     while True:
         # Smallest label among each node's neighbours, combined map-side.
         offered = (both.join(labels.withColumnRenamed("node", "src"), "src")
@@ -51,7 +64,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
                            F.least("label", F.coalesce("offered", "label")).alias("label"))
                    .checkpoint())
         if stepped.where(F.col("label") != F.col("_before")).isEmpty():
-            return labels.withColumnRenamed("label", "component")
+            return labels
         # Hooking: the node named by an old label learns of the smaller one.
         hooks = (stepped.where(F.col("label") != F.col("_before"))
                  .groupBy(F.col("_before").alias("node")).agg(F.min("label").alias("_hook")))
@@ -86,7 +99,7 @@ def customer_product_components(keyed: DataFrame) -> DataFrame:
     Every staged row links its customer and product, dated or not.
     """
     links = keyed.select(F.concat(F.lit(CUSTOMER), "customer_nk").alias("src"),
-                         F.concat(F.lit(PRODUCT), "product_nk").alias("dst")).distinct()
+                         F.concat(F.lit(PRODUCT), "product_nk").alias("dst"))
     customers = keyed.select("customer_nk").distinct()
     return _customer_components(links, customers, "component_id", "component_customers")
 
@@ -106,6 +119,6 @@ def identity_clusters(keyed: DataFrame) -> DataFrame:
                 .select(customer.alias("src"), F.concat(F.lit(EMAIL), email).alias("dst")))
     by_id = (keyed.where(source_id.isNotNull() & (source_id != ""))
              .select(customer.alias("src"), F.concat(F.lit(SOURCE_ID), source_id).alias("dst")))
-    links = by_email.unionByName(by_id).distinct()
+    links = by_email.unionByName(by_id)
     customers = keyed.select("customer_nk").distinct()
     return _customer_components(links, customers, "cluster_id", "cluster_size")

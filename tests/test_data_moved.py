@@ -63,3 +63,13 @@ def test_copies_are_found_without_sending_whole_rows(spark, raw):
     copies = quality.raw_duplicate_rows(raw)
     assert "Join" not in plan_of(spark, copies)
     assert [tuple(r) for r in copies.collect()] == [(1, 2, [1, 3])]
+
+
+def test_components_are_searched_on_numbers(spark, monkeypatch):
+    seen = []
+    search = graph._smallest_reachable
+    monkeypatch.setattr(graph, "_smallest_reachable", lambda both, labels: seen.extend(both.dtypes) or search(both, labels))
+    edges = spark.createDataFrame([("b", "é"), ("é", "b"), ("b", "é"), ("é", "a"), ("z", "z"), (None, "q")], "src string, dst string")
+    nodes = spark.createDataFrame([("z",)], "node string")
+    assert {tuple(r) for r in graph.connected_components(edges, nodes).collect()} == {("a", "a"), ("b", "a"), ("é", "a"), ("z", "z")}
+    assert seen == [("src", "bigint"), ("dst", "bigint")]
