@@ -32,21 +32,23 @@ BUCKET_DIGITS = 3
 
 
 def number_by_key(df: DataFrame, key: str, out: str) -> DataFrame:
-    """Add ``out`` = 1..N in ascending binary order of the distinct hex ``key``.
+    """Add ``out`` = 1..N in ascending order of the distinct binary digests ``key``.
 
-    Rows are numbered within buckets given by the key's leading hex digits (an
-    order-preserving, uniformly filled split), then shifted by the row count
-    of all earlier buckets. One added key renumbers every key after it.
+    Digests are numbered within buckets given by their leading hex digits (an
+    order-preserving, uniformly filled split), then shifted by the number of
+    digests in all earlier buckets. One added key renumbers every key after it.
+    Only digests are dealt to the buckets; their numbers are joined to the rows.
+    Rows without a digest are left out.
     """
-    bucket = F.substring(F.col(key), 1, BUCKET_DIGITS)
-    local = df.withColumn("_bucket", bucket).withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(key)))
-    counts = df.groupBy(bucket.alias("_bucket")).agg(F.count(F.lit(1)).alias("_n"))
+    digests = df.where(F.col(key).isNotNull()).select(key, F.substring(F.hex(key), 1, BUCKET_DIGITS).alias("_bucket"))
+    local = digests.withColumn("_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(key)))
+    counts = digests.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    return (local.join(F.broadcast(offsets), "_bucket")
-            .withColumn(out, (F.col("_offset") + F.col("_local")).cast("int"))
-            .drop("_bucket", "_local", "_offset"))
+    # Every bucket has its offset; an inner join would only keep Spark from reading the digests once for both sides.
+    numbers = local.join(F.broadcast(offsets), "_bucket", "left").select(
+        key, (F.col("_offset") + F.col("_local")).cast("int").alias(out))
+    return df.join(numbers, key)
 
 
 @dataclass(frozen=True)

@@ -13,13 +13,24 @@ from petmart.model import ROW_ID
 from petmart.operators.keys import number_by_key
 
 
+def digest(nk: str) -> F.Column:
+    """A natural key as the 32 bytes that its 64 hex digits stand for, half as much to send."""
+    return F.unhex(nk).alias(nk)
+
+
+def _numbered(members: DataFrame, entity: str) -> DataFrame:
+    """Members, by the digests of their natural keys, with their surrogate keys and the natural keys as text."""
+    nk = f"{entity}_nk"
+    return number_by_key(members, nk, f"{entity}_key").withColumn(nk, F.lower(F.hex(nk)))
+
+
 def first_row_per_key(keyed: DataFrame, nk: str, cols: Sequence[str]) -> DataFrame:
     """One row per natural key: ``cols`` taken together from the member row with the smallest row id.
 
     ``min_by`` over a struct is a mergeable aggregate, so each task reduces its
     rows before the shuffle and a hot key costs no more than a cold one.
     """
-    return (keyed.groupBy(nk)
+    return (keyed.groupBy(digest(nk))
             .agg(F.min_by(F.struct(*[F.col(c) for c in cols]), F.col(ROW_ID)).alias("_first"))
             .select(nk, *[F.col(f"_first.{c}").alias(c) for c in cols]))
 
@@ -35,7 +46,7 @@ def dim_customers(keyed: DataFrame) -> DataFrame:
             "customer_pet_breed", "pet_category"]
     members = first_row_per_key(keyed, "customer_nk", cols)
     members = members.withColumn("customer_full_name", _full_name("customer_first_name", "customer_last_name"))
-    return number_by_key(members, "customer_nk", "customer_key").select(
+    return _numbered(members, "customer").select(
         "customer_key", "customer_nk", "customer_first_name", "customer_last_name",
         "customer_full_name", "customer_age", "customer_email", "customer_country",
         "customer_postal_code", "customer_pet_type", "customer_pet_name", "customer_pet_breed",
@@ -46,7 +57,7 @@ def dim_sellers(keyed: DataFrame) -> DataFrame:
     cols = ["seller_first_name", "seller_last_name", "seller_email", "seller_country", "seller_postal_code"]
     members = first_row_per_key(keyed, "seller_nk", cols)
     members = members.withColumn("seller_full_name", _full_name("seller_first_name", "seller_last_name"))
-    return number_by_key(members, "seller_nk", "seller_key").select(
+    return _numbered(members, "seller").select(
         "seller_key", "seller_nk", "seller_first_name", "seller_last_name", "seller_full_name",
         "seller_email", "seller_country", "seller_postal_code")
 
@@ -55,7 +66,7 @@ def dim_suppliers(keyed: DataFrame) -> DataFrame:
     cols = ["supplier_name", "supplier_contact", "supplier_email", "supplier_phone",
             "supplier_address", "supplier_city", "supplier_country"]
     members = first_row_per_key(keyed, "supplier_nk", cols)
-    return number_by_key(members, "supplier_nk", "supplier_key").select(
+    return _numbered(members, "supplier").select(
         "supplier_key", "supplier_nk", *cols)
 
 
@@ -63,7 +74,7 @@ def dim_stores(keyed: DataFrame) -> DataFrame:
     cols = ["store_name", "store_location", "store_city", "store_state", "store_country",
             "store_phone", "store_email"]
     members = first_row_per_key(keyed, "store_nk", cols)
-    return number_by_key(members, "store_nk", "store_key").select("store_key", "store_nk", *cols)
+    return _numbered(members, "store").select("store_key", "store_nk", *cols)
 
 
 def _mean2(c: str) -> F.Column:
@@ -78,7 +89,7 @@ def _first_present(c: str) -> F.Column:
 
 def dim_products(keyed: DataFrame) -> DataFrame:
     """One row per product, merged column by column from all of the product's rows."""
-    merged = keyed.groupBy("product_nk").agg(
+    merged = keyed.groupBy(digest("product_nk")).agg(
         F.min_by(F.struct("product_name", "product_category", "product_brand"), F.col(ROW_ID)).alias("_id"),
         _mean2("product_price").alias("product_price"),
         F.max("product_available_quantity").alias("product_available_quantity"),
@@ -94,7 +105,7 @@ def dim_products(keyed: DataFrame) -> DataFrame:
         F.max("product_expiry_date").alias("product_expiry_date"),
     )
     merged = merged.select("*", "_id.product_name", "_id.product_category", "_id.product_brand").drop("_id")
-    return number_by_key(merged, "product_nk", "product_key").select(
+    return _numbered(merged, "product").select(
         "product_key", "product_nk", "product_name", "product_category", "product_price",
         "product_available_quantity", "pet_category", "product_weight", "product_color",
         "product_size", "product_brand", "product_material", "product_description",
@@ -136,23 +147,25 @@ def fact_sales(keyed: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 
     Natural keys are swapped for surrogate keys through narrow (nk, key) maps.
     Adaptive execution broadcasts a map when its measured size is small and
-    splits skewed join partitions otherwise. The entities with the fewest
+    splits skewed join partitions otherwise. Keys travel as digests and money as
+    cents, which take less room than text and doubles. The entities with the fewest
     members come first: their maps are broadcast, and the sales have lost those
     long natural keys before a larger map makes them travel. Revenue is the
     supplied total, never quantity times price.
     """
     fact = keyed.select(ROW_ID, "raw_id", "date_key", "sale_date", "sale_quantity",
-                        "sale_total_price", "product_price", *[nk for nk, _ in ENTITY_KEYS])
+                        to_money("sale_total_price").alias("sale_total_price"),
+                        to_money("product_price").alias("product_price"), *[digest(nk) for nk, _ in ENTITY_KEYS])
     for nk, key in ENTITY_KEYS:
         dim = dims[key.replace("_key", "")]
-        fact = fact.join(dim.select(nk, key), nk, "left")
+        fact = fact.join(dim.select(digest(nk), key), nk, "left")
     return fact.select(
         F.col(ROW_ID).alias("sale_key"), F.col("raw_id").alias("source_sale_id"),
         "date_key", "sale_date", "customer_key", "seller_key", "supplier_key", "store_key",
         "product_key",
         F.coalesce(F.col("sale_quantity"), F.lit(0)).alias("sale_quantity"),
-        sale_amount().alias("sale_total_price"),
-        out(F.coalesce(to_money("product_price"), F.lit(0).cast("decimal(18,2)"))).alias("product_unit_price"),
+        out(F.coalesce("sale_total_price", F.lit(0))).alias("sale_total_price"),
+        out(F.coalesce("product_price", F.lit(0))).alias("product_unit_price"),
         F.lit(1).alias("order_count"),
     )
 

@@ -1,5 +1,6 @@
 """What the plans of the wide steps parse and send: each value once, and no more than the step needs."""
 
+import os
 import re
 
 import pytest
@@ -9,6 +10,7 @@ from petmart.model import RAW_KIND, ROW_ID, STAGED_SPEC, TEXT
 from petmart.operators import graph, quality, star
 from petmart.operators.keys import add_natural_keys
 from petmart.operators.staging import stage
+from petmart.sinks.store import TableStore
 
 from tests.rows import raw_rows
 
@@ -52,6 +54,34 @@ def test_the_largest_dimensions_are_joined_last(spark, raw):
     assert joined[:2] == ["customer", "product"]  # the plan is printed from its last step
 
 
+def test_only_digests_travel_to_be_numbered(spark, raw):
+    keyed = add_natural_keys(stage(raw))
+    below_window = plan_of(spark, star.dim_customers(keyed)).split("Window [row_number()")[1]
+    assert "min_by" not in next(line for line in below_window.split("\n") if "Aggregate [" in line)
+    members = {r["customer_nk"]: r["customer_key"] for r in star.dim_customers(keyed).collect()}
+    keys = sorted(r["customer_nk"] for r in keyed.select("customer_nk").distinct().collect())
+    assert members == {nk: number for number, nk in enumerate(keys, 1)}
+
+
+def test_sales_travel_by_digests_while_members_are_looked_up(spark, raw):
+    keyed = add_natural_keys(stage(raw))
+    dims = {entity: build(keyed).checkpoint() for entity, build in star.DIMENSIONS.items()}
+    fact = star.fact_sales(keyed, dims)
+    assert plan_of(spark, fact.select("customer_key")).count("unhex(customer_nk") == 2  # on both sides
+    assert [r["customer_key"] is not None for r in fact.collect()] == [True] * 3
+
+
+def test_stored_tables_are_packed_tightly(spark, scratch, raw):
+    path = TableStore(spark, scratch).write("sales", raw)
+    assert all(name.endswith(".zstd.parquet") for name in os.listdir(path) if name.startswith("part-"))
+
+
+def test_spaces_are_trimmed_without_a_set_of_characters(spark, raw):
+    trimmed = stage(raw.withColumn("customer_email", F.lit(" \ta b\u00a0  ")))
+    assert "BOTH" not in plan_of(spark, trimmed)
+    assert {r["customer_email"] for r in trimmed.collect()} == {"\ta b\u00a0"}
+
+
 def test_profile_parses_distinct_values_only(spark, raw):
     before_grouping = plan_of(spark, quality.raw_profile(raw)).split("Aggregate [column_name")[-1].split("\n", 1)[1]
     assert "RLIKE" not in before_grouping
