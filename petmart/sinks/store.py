@@ -79,7 +79,7 @@ class TableStore:
         if sort_key:
             keys = [F.col(k).asc_nulls_first() for k in sort_key]
             df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").option("compression", "zstd")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
