@@ -33,7 +33,7 @@ def q(name: str) -> str:
 
 def clean_sql(expr: str) -> str:
     """Trim U+0020 spaces at both ends; empty text becomes NULL."""
-    return f"nullif(trim(BOTH ' ' FROM {expr}), '')"
+    return f"nullif(trim({expr}), '')"
 
 
 def read_sql(cleaned: str, kind: str) -> str:

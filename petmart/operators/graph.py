@@ -113,7 +113,7 @@ def identity_clusters(keyed: DataFrame) -> DataFrame:
     cluster_id (smallest customer_nk in the cluster) and cluster_size.
     """
     email = F.lower("customer_email")
-    source_id = F.expr("trim(BOTH ' ' FROM sale_customer_id)")
+    source_id = F.trim("sale_customer_id")
     customer = F.concat(F.lit(CUSTOMER), "customer_nk")
     by_email = (keyed.where(email.isNotNull() & (email != ""))
                 .select(customer.alias("src"), F.concat(F.lit(EMAIL), email).alias("dst")))

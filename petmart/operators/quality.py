@@ -100,7 +100,7 @@ def raw_profile(raw: DataFrame) -> DataFrame:
     kind_cases = " ".join(
         f"WHEN '{c}' THEN {malformed_sql('trimmed', RAW_KIND[c])}"
         for c in cols if malformed_sql('trimmed', RAW_KIND[c]) != "false")
-    pairs = pairs.selectExpr("column_name", "raw_value", "trim(BOTH ' ' FROM raw_value) AS trimmed")
+    pairs = pairs.selectExpr("column_name", "raw_value", "trim(raw_value) AS trimmed")
     per_value = pairs.groupBy("column_name", "trimmed").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.count(F.when(F.col("raw_value").isNull(), 1)).alias("_null"),

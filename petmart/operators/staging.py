@@ -26,7 +26,7 @@ def stage(raw: DataFrame, strict: bool = True, keep: Sequence[str] = ()) -> Data
     kept = [q(c) for c in keep]
     text = {staged: q(f"_{staged}") for staged, _, _ in STAGED_SPEC}
     trimmed = raw.selectExpr(f"CAST({q(ROW_ID)} AS BIGINT) AS {q(ROW_ID)}", *kept, *[
-        f"trim(BOTH ' ' FROM {q(source)}) AS {text[staged]}" for staged, source, _ in STAGED_SPEC])
+        f"trim({q(source)}) AS {text[staged]}" for staged, source, _ in STAGED_SPEC])
     cleaned = trimmed.selectExpr(q(ROW_ID), *kept, *[f"nullif({c}, '') AS {c}" for c in text.values()])
     typed = cleaned.selectExpr(q(ROW_ID), *kept, *text.values(), *[
         f"{read_sql(text[staged], kind)} AS {q(staged)}" for staged, _, kind in STAGED_SPEC if kind != TEXT])
