@@ -9,6 +9,7 @@ from petmart.functions.keys import row_digest
 from petmart.functions.money import money_sum, out, round_money, to_fine, to_money
 from petmart.functions.text import malformed_sql, q
 from petmart.model import RAW_COLUMNS, RAW_KIND, ROW_ID
+from petmart.operators.star import digest
 from petmart.session import checkpoint_dir
 
 
@@ -57,7 +58,7 @@ def key_conflicts(keyed: DataFrame) -> DataFrame:
     parts = []
     for entity, attrs in CONFLICT_ATTRIBUTES.items():
         nk = f"{entity}_nk"
-        per_key = keyed.groupBy(nk).agg(*[
+        per_key = keyed.groupBy(digest(nk)).agg(*[
             (F.min(a) != F.max(a)).alias(a) for a in attrs])
         counts = per_key.agg(F.count(F.lit(1)).alias("keys_total"),
                              *[F.count(F.when(F.col(a), 1)).alias(a) for a in attrs])
