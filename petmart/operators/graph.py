@@ -20,7 +20,7 @@ a lost executor recomputes one round, not all of them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from petmart.session import checkpoint_dir
@@ -29,9 +29,9 @@ from petmart.session import checkpoint_dir
 def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """(node, component) for every node, component = the smallest node id in its component.
 
-    ``edges`` has string columns ``src`` and ``dst`` (undirected, may repeat;
-    NULL ends and self loops are ignored). ``nodes`` (column ``node``) adds isolated
-    nodes. Ids compare in binary string order.
+    ``edges`` has string or binary columns ``src`` and ``dst`` (undirected, may
+    repeat; NULL ends and self loops are ignored). ``nodes`` (column ``node``, may
+    repeat) adds isolated nodes. Ids compare in binary order.
     """
     checkpoint_dir(edges.sparkSession)
     pairs = (edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
@@ -79,16 +79,21 @@ def _smallest_reachable(both: DataFrame, labels: DataFrame) -> DataFrame:
 
 # Node ids are prefixed by their kind. Customers take the prefix that sorts
 # first, so the smallest id of any component that holds a customer is a customer.
+# Ids are binary, so that a natural key takes 32 bytes and not 64 hex digits.
 CUSTOMER, PRODUCT, EMAIL, SOURCE_ID = "c", "p", "e", "s"
 
 
-def _customer_components(links: DataFrame, customers: DataFrame, id_col: str, size_col: str) -> DataFrame:
-    nodes = customers.select(F.concat(F.lit(CUSTOMER), "customer_nk").alias("node"))
-    comps = connected_components(links, nodes).where(F.col("node").startswith(CUSTOMER))
-    comps = comps.select(F.expr("substring(node, 2)").alias("customer_nk"),
-                         F.expr("substring(component, 2)").alias(id_col))
-    sizes = comps.groupBy(id_col).agg(F.count(F.lit(1)).alias(size_col))
-    return comps.join(sizes, id_col).select("customer_nk", id_col, size_col)
+def _node(kind: str, value: Column) -> Column:
+    return F.concat(F.lit(kind).cast("binary"), value.cast("binary"))
+
+
+def _customer_components(links: DataFrame, keyed: DataFrame, id_col: str, size_col: str) -> DataFrame:
+    nodes = keyed.select(_node(CUSTOMER, F.unhex("customer_nk")).alias("node"))
+    comps = connected_components(links, nodes).where(F.col("node").startswith(F.lit(CUSTOMER).cast("binary")))
+    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias(size_col))
+    return comps.join(sizes, "component").select(
+        F.expr("lower(hex(substring(node, 2)))").alias("customer_nk"),
+        F.expr("lower(hex(substring(component, 2)))").alias(id_col), size_col)
 
 
 def customer_product_components(keyed: DataFrame) -> DataFrame:
@@ -98,10 +103,9 @@ def customer_product_components(keyed: DataFrame) -> DataFrame:
     customer_nk) and component_customers (customers in the component).
     Every staged row links its customer and product, dated or not.
     """
-    links = keyed.select(F.concat(F.lit(CUSTOMER), "customer_nk").alias("src"),
-                         F.concat(F.lit(PRODUCT), "product_nk").alias("dst"))
-    customers = keyed.select("customer_nk").distinct()
-    return _customer_components(links, customers, "component_id", "component_customers")
+    links = keyed.select(_node(CUSTOMER, F.unhex("customer_nk")).alias("src"),
+                         _node(PRODUCT, F.unhex("product_nk")).alias("dst"))
+    return _customer_components(links, keyed, "component_id", "component_customers")
 
 
 def identity_clusters(keyed: DataFrame) -> DataFrame:
@@ -114,11 +118,10 @@ def identity_clusters(keyed: DataFrame) -> DataFrame:
     """
     email = F.lower("customer_email")
     source_id = F.trim("sale_customer_id")
-    customer = F.concat(F.lit(CUSTOMER), "customer_nk")
+    customer = _node(CUSTOMER, F.unhex("customer_nk"))
     by_email = (keyed.where(email.isNotNull() & (email != ""))
-                .select(customer.alias("src"), F.concat(F.lit(EMAIL), email).alias("dst")))
+                .select(customer.alias("src"), _node(EMAIL, email).alias("dst")))
     by_id = (keyed.where(source_id.isNotNull() & (source_id != ""))
-             .select(customer.alias("src"), F.concat(F.lit(SOURCE_ID), source_id).alias("dst")))
+             .select(customer.alias("src"), _node(SOURCE_ID, source_id).alias("dst")))
     links = by_email.unionByName(by_id)
-    customers = keyed.select("customer_nk").distinct()
-    return _customer_components(links, customers, "cluster_id", "cluster_size")
+    return _customer_components(links, keyed, "cluster_id", "cluster_size")

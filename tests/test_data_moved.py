@@ -82,6 +82,23 @@ def test_spaces_are_trimmed_without_a_set_of_characters(spark, raw):
     assert {r["customer_email"] for r in trimmed.collect()} == {"\ta b\u00a0"}
 
 
+def test_conflicts_are_grouped_by_digests(spark, raw):
+    conflicts = quality.key_conflicts(add_natural_keys(stage(raw)))
+    assert len(re.findall(r"Aggregate \[unhex\(|Aggregate \[_groupingexpression", plan_of(spark, conflicts))) == 4
+    found = {(r["entity"], r["attribute"]): (r["keys_total"], r["keys_with_conflict"]) for r in conflicts.collect()}
+    assert found["customer", "customer_age"] == (2, 0)
+
+
+def test_customers_are_linked_by_digests(spark, raw, monkeypatch):
+    seen = []
+    search = graph.connected_components
+    monkeypatch.setattr(graph, "connected_components", lambda links, nodes: seen.extend(links.dtypes) or search(links, nodes))
+    keyed = add_natural_keys(stage(raw.withColumn("sale_customer_id", F.lit(" 7 ")), keep=["sale_customer_id"]))
+    keys = sorted(r["customer_nk"] for r in keyed.select("customer_nk").distinct().collect())
+    assert sorted(map(tuple, graph.identity_clusters(keyed).collect())) == [(nk, keys[0], 2) for nk in keys]
+    assert seen == [("src", "binary"), ("dst", "binary")]
+
+
 def test_profile_parses_distinct_values_only(spark, raw):
     before_grouping = plan_of(spark, quality.raw_profile(raw)).split("Aggregate [column_name")[-1].split("\n", 1)[1]
     assert "RLIKE" not in before_grouping
