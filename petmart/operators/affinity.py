@@ -5,27 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: About how many products of one customer are paired by one task at a time.
-BASKET_BLOCK = 200
+from petmart.session import checkpoint_dir
 
+#: About how many pairs of products one task counts.
+TASK_PAIRS = 4_000_000
 
-def common_customers(purchases: DataFrame, block: int = BASKET_BLOCK) -> DataFrame:
-    """(product_key, also_product_key, common_customers) for each pair of products, smaller key first.
 
-    ``purchases`` holds each (customer_key, product_key) once. A customer with
-    very many products would give one task all pairs of them. Their products
-    are dealt into blocks of about ``block``, and each pair of blocks is joined
-    under a key of its own, so such a customer is spread over many tasks.
+def common_customers(baskets: DataFrame, task_pairs: int = TASK_PAIRS) -> DataFrame:
+    """(share, product_key, also_product_key, common_customers) for each pair of products, both ways round.
+
+    ``baskets`` holds each customer_key once, with the ``basket`` of their different
+    products. Products are dealt into shares, one task to a share. A basket is sent
+    once to each share that one of its products belongs to and paired there, so the
+    pairs, whose number grows with the square of a basket, are counted where they
+    are made and never travel.
     """
-    baskets = purchases.groupBy("customer_key").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
-    dealt = purchases.join(baskets, "customer_key").select(
-        "customer_key", "product_key", "blocks", F.pmod(F.xxhash64("product_key"), "blocks").cast("int").alias("own"))
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    left = dealt.select("customer_key", "product_key", F.col("own").alias("row"), every.alias("column"))
-    right = dealt.select("customer_key", F.col("product_key").alias("also_product_key"),
-                         F.col("own").alias("column"), every.alias("row"))
-    pairs = left.join(right, ["customer_key", "row", "column"]).where("product_key < also_product_key")
-    return pairs.groupBy("product_key", "also_product_key").agg(F.count(F.lit(1)).alias("common_customers"))
+    baskets = baskets.where(F.col("customer_key").isNotNull() & (F.size("basket") > 1))
+    pairs = baskets.agg(F.sum(F.pow(F.size("basket"), F.lit(2)))).first()[0] or 0
+    shares = max(baskets.sparkSession.sparkContext.defaultParallelism, int(pairs // task_pairs) + 1)
+
+    def share_of(product: F.Column) -> F.Column:
+        return F.pmod(F.xxhash64(product), F.lit(shares)).cast("int")
+
+    sent = baskets.select("basket", F.explode(F.array_distinct(F.transform("basket", share_of))).alias("share"))
+    own = (sent.repartitionById(shares, "share").select("share", "basket", F.explode("basket").alias("product_key"))
+           .where(share_of(F.col("product_key")) == F.col("share")))
+    both = own.select("share", "product_key", F.explode("basket").alias("also_product_key"))
+    return (both.where("product_key != also_product_key").groupBy("share", "product_key", "also_product_key")
+            .agg(F.count(F.lit(1)).alias("common_customers")))
 
 
 def also_bought(purchases: DataFrame, k: int = 5) -> DataFrame:
@@ -37,20 +44,19 @@ def also_bought(purchases: DataFrame, k: int = 5) -> DataFrame:
     that exceeds the companion's share of all customers. Products that share no
     customer with another have no rows.
 
-    Spark keeps the best ``k`` of each product in every task before it brings a
-    product's companions together, so a best-seller costs little more than others.
+    All pairs of a product are counted in one task, which keeps the best ``k`` of them:
+    at most one for each sale to the product's buyers, so a best-seller adds no more
+    than the number of all sales.
     """
-    purchases = purchases.select("customer_key", "product_key").distinct()
-    pairs = common_customers(purchases)
-    both_ways = pairs.select(F.inline(F.array(
-        F.struct("product_key", "also_product_key", "common_customers"),
-        F.struct(F.col("also_product_key").alias("product_key"), F.col("product_key").alias("also_product_key"),
-                 "common_customers"))))
-    best = Window.partitionBy("product_key").orderBy(F.desc("common_customers"), "also_product_key")
-    top = both_ways.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k)
-
-    customers = purchases.groupBy("product_key").agg(F.count(F.lit(1)).alias("customers"))
-    everyone = purchases.agg(F.count_distinct("customer_key").alias("everyone"))
+    checkpoint_dir(purchases.sparkSession)
+    baskets = purchases.groupBy("customer_key").agg(F.collect_set("product_key").alias("basket")).checkpoint()
+    best = Window.partitionBy("share", "product_key").orderBy(F.desc("common_customers"), "also_product_key")
+    top = (common_customers(baskets).withColumn("place", F.row_number().over(best)).where(F.col("place") <= k)
+           .drop("share"))
+
+    customers = (baskets.select(F.explode("basket").alias("product_key"))
+                 .groupBy("product_key").agg(F.count(F.lit(1)).alias("customers")))
+    everyone = baskets.agg(F.count("customer_key").alias("everyone"))
     companions = customers.select(F.col("product_key").alias("also_product_key"), F.col("customers").alias("also_customers"))
     share = F.col("common_customers") / F.col("customers")
     return (top.join(customers, "product_key").join(companions, "also_product_key").crossJoin(F.broadcast(everyone))

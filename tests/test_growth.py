@@ -152,3 +152,12 @@ def test_companions_equal_a_plain_count(spark, monkeypatch, block):
     assert got == expected_companions(purchases, 4)
     plan = companions._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_pairs_of_products_are_counted_where_they_are_made(spark):
+    from petmart.operators import affinity
+    baskets = spark.createDataFrame([(1, [1, 2, 3]), (2, [2, 3]), (3, [3]), (4, []), (None, [1, 2])], "customer_key int, basket array<int>")
+    pairs = affinity.common_customers(baskets)
+    assert {tuple(r)[1:] for r in pairs.collect()} == {(1, 2, 1), (2, 1, 1), (1, 3, 1), (3, 1, 1), (2, 3, 2), (3, 2, 2)}
+    # Only baskets are sent: nothing is between making the pairs and counting them.
+    assert pairs._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange") == 1
