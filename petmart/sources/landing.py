@@ -36,25 +36,46 @@ FIELD_COUNT = len(RAW_COLUMNS)
 BLOCK_LINES = 100_000
 
 
+FILE = ("file_name", "arrived_at")
+BLOCK = (*FILE, "_block")
+
+
+def _with_block(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    return lines.withColumn("_block", F.floor(F.col("line_no") / block_lines))
+
+
+def _first_blocks(lines: DataFrame) -> DataFrame:
+    """The first deliveries' lines with their ``_block``, each block in one task.
+
+    Which blocks are wanted is told to the tasks that hold them, and later steps
+    work in the same blocks, so whole lines are sent only once.
+    """
+    lines = _with_block(lines)
+    first = lines.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
+    wanted = lines.select(*BLOCK).distinct().join(first, list(FILE), "left_semi")
+    return lines.repartition(*BLOCK).dropDuplicates([*BLOCK, "line_no"]).join(wanted, list(BLOCK), "left_semi")
+
+
 def first_deliveries(lines: DataFrame) -> DataFrame:
     """Lines of each file name's earliest delivery; later deliveries are ignored.
 
     Exact repeats of a (file_name, arrived_at, line_no) line are copies and
     kept once.
     """
-    lines = lines.dropDuplicates(["file_name", "arrived_at", "line_no"])
-    first = lines.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
-    return lines.join(first, ["file_name", "arrived_at"], "left_semi")
+    return _first_blocks(lines).select(*lines.columns)
 
 
 def records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """One row per CSV record of each file: file_name, arrived_at, record_index (0 = header),
     first_line, text."""
-    file, block = ["file_name", "arrived_at"], ["file_name", "arrived_at", "_block"]
+    return _block_records(_with_block(lines, block_lines))
+
+
+def _block_records(lines: DataFrame) -> DataFrame:
+    file, block = list(FILE), list(BLOCK)
     in_block = Window.partitionBy(*block).orderBy("line_no")
     quotes = F.coalesce(F.length("line") - F.length(F.regexp_replace("line", '"', "")), F.lit(0))
-    counted = (lines.withColumn("_block", F.floor(F.col("line_no") / block_lines))
-               .withColumn("_quotes", F.sum(quotes).over(in_block.rowsBetween(Window.unboundedPreceding, 0))))
+    counted = lines.withColumn("_quotes", F.sum(quotes).over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
 
     # How many records end in a block depends on whether it starts inside quotes.
     earlier = Window.partitionBy(*file).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
@@ -98,7 +119,7 @@ def parsed_records(lines: DataFrame) -> DataFrame:
     records, malformed ones counted), first_line, text, fields, field_count,
     well_formed.
     """
-    recs = tokenise(records(first_deliveries(lines)))
+    recs = tokenise(_block_records(_first_blocks(lines)))
     return (recs.where(F.col("record_index") > 0)
             .withColumn("record_no", F.col("record_index").cast("bigint"))
             .withColumn("well_formed", F.col("field_count") == FIELD_COUNT)
