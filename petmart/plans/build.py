@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import inspect
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,17 +87,17 @@ def write_star(store: TableStore, keyed: DataFrame, built_from: str | None = Non
     Dimensions and the fact are built from the stored staging table, and the
     fact from the stored dimensions, so no step recomputes the staging
     projection and every step restarts from stored files after a lost executor.
+    The dimensions do not need each other and are written side by side, so the
+    last tasks of one leave no core idle.
     """
     spark = store.spark
     version = new_version()
     paths = {"staged_sales": store.write("staged_sales", keyed, version=version)}
     staged = spark.read.parquet(paths["staged_sales"])
-    stored_dims = {}
-    for entity, build in star_ops.DIMENSIONS.items():
-        name = f"dim_{entity}s"
-        paths[name] = store.write(name, build(staged), version=version)
-        stored_dims[entity] = spark.read.parquet(paths[name])
-    paths["dim_dates"] = store.write("dim_dates", star_ops.dim_dates(staged), version=version)
+    builders = {**{f"dim_{entity}s": build for entity, build in star_ops.DIMENSIONS.items()}, "dim_dates": star_ops.dim_dates}
+    with ThreadPoolExecutor(len(builders)) as pool:
+        paths.update(zip(builders, pool.map(lambda name: store.write(name, builders[name](staged), version=version), builders)))
+    stored_dims = {entity: spark.read.parquet(paths[f"dim_{entity}s"]) for entity in star_ops.DIMENSIONS}
     paths["fact_sales"] = store.write("fact_sales", star_ops.fact_sales(staged, stored_dims), version=version)
     store.commit(paths, built_from=built_from)
     return paths

@@ -2,6 +2,7 @@
 
 import os
 import re
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,9 @@ from petmart.model import RAW_KIND, ROW_ID, STAGED_SPEC, TEXT
 from petmart.operators import graph, quality, star
 from petmart.operators.keys import add_natural_keys
 from petmart.operators.staging import stage
+from petmart.plans import build
 from petmart.sinks.store import TableStore
+from petmart.sources import landing
 
 from tests.rows import raw_rows
 
@@ -120,3 +123,25 @@ def test_components_are_searched_on_numbers(spark, monkeypatch):
     nodes = spark.createDataFrame([("z",)], "node string")
     assert {tuple(r) for r in graph.connected_components(edges, nodes).collect()} == {("a", "a"), ("b", "a"), ("é", "a"), ("z", "z")}
     assert seen == [("src", "bigint"), ("dst", "bigint")]
+
+
+def test_delivered_lines_are_sent_once_by_blocks(spark):
+    lines = spark.createDataFrame([], "file_name string, arrived_at timestamp, line_no long, line string")
+    plan = landing.parsed_records(lines)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Exchange hashpartitioning\([^)]*line_no", plan)
+    assert re.search(r"Exchange hashpartitioning\(file_name#\d+, arrived_at#\d+, _block#\d+L, \d+\), REPARTITION_BY_COL", plan)
+
+
+def test_dimensions_are_written_side_by_side(spark, scratch, raw, monkeypatch):
+    together, write = threading.Barrier(6, timeout=60), TableStore.write
+
+    def write_when_all_have_begun(store, name, *args, **options):
+        if name.startswith("dim_"):
+            together.wait()
+        return write(store, name, *args, **options)
+
+    monkeypatch.setattr(TableStore, "write", write_when_all_have_begun)
+    store = TableStore(spark, scratch)
+    build.write_star(store, add_natural_keys(stage(raw)))
+    assert {name: table.count() for name, table in build.published_star(store).tables().items()} == {
+        "dim_customers": 2, "dim_sellers": 1, "dim_suppliers": 1, "dim_stores": 1, "dim_products": 1, "dim_dates": 1, "fact_sales": 3}
